@@ -1,22 +1,27 @@
 """Runnable jobs: each takes a Spark session and the folder holding the
 input tables, and returns its result as a DataFrame.
 
-These are the entry points a scheduler calls. They read the tables, choose
-the run's parameters (all states, and the month range the claim files
-cover, measured from the data), build the label tables once and call the
-library operators. Jobs that write (landing, streams, CSV, incremental
-loads) keep their output under the session's checkpoint folder
-(``spark.checkpoint.dir``), a shared location that survives lost executors.
+These are the entry points a scheduler calls. They read the tables, fix the
+run's parameters (the processing window below, all states, and selections
+measured from the data where a job needs one), build the label tables once
+and call the library operators. Jobs that write (landing, streams, CSV,
+incremental loads) keep their output in a fresh folder under the session's
+checkpoint folder (``spark.checkpoint.dir``), a shared location that
+survives lost executors.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, StringType
 
-from ..functions.calendar import admission_columns, month_columns
+from ..functions.calendar import admission_columns, month_columns, padded_month
 from ..functions.cleaning import cast_measures as cast_measure_columns
-from ..functions.cleaning import rtrim_white_space, trim_all as trim_all_columns
+from ..functions.cleaning import rtrim_white_space
+from ..functions.cleaning import trim_all as trim_all_columns
 from ..functions.codes import code_label as label_column
 from ..functions.codes import municipality_code, procedure_segments, state_of_file
 from ..functions.enums import unknown_residence as residence_rule
@@ -31,12 +36,31 @@ from ..session import run_folder
 from ..sources import catalog as catalog_ops
 from ..sources import landing, sinks, snapshots
 from ..sources.tables import FAMILY_TABLES, read_table, stream_glob
-from ..specs import ADMISSION_COLUMNS, STATES
+from ..specs import ADMISSION_HEADERS, STATES
 from ..streaming.enrich import stream_enrich
 from ..streaming.landing import stream_land
 from . import dimensions, enrich, incremental, quality, reports
 from .labels import LabelTables
 
+log = logging.getLogger(__name__)
+
+# Processing window of the scheduled runs: the months whose claim files the
+# jobs select, inclusive.
+RUN_START, RUN_END = "202101", "202212"
+
+# The quarter the municipality slice lists.
+SLICE_START, SLICE_END = "202201", "202203"
+
+# Code table whose fixed-width lines the slicing job shows, and the member
+# whose decoded lines the line-scan job shows.
+SLICED_TABLE = "tb_grupo"
+SCANNED_MEMBER = "tb_procedimento.txt"
+
+# The scheduled reports label the whole window even though the published
+# snapshots include a month with a missing member; claims of that month keep
+# NULL labels and the gap is logged. Library callers fail by default.
+SCHEDULED_ON_INCOMPLETE = "warn"
+
 
 # Inputs and parameters -------------------------------------------------------
 
@@ -54,23 +78,30 @@ def claims(spark: SparkSession, folder: str, family: str) -> DataFrame:
     return read_table(spark, folder, FAMILY_TABLES[family])
 
 
-def claim_month_range(facts: DataFrame, family: str) -> tuple[str, str]:
-    """First and last month named by the family's claim files (one
-    aggregate over the file-name column)."""
-    month = reports.family_files(facts, family)[2]
-    row = facts.select(month.alias("ym")).agg(F.min("ym").alias("lo"), F.max("ym").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
-def snapshot_range(tables: LabelTables) -> tuple[str, str]:
-    versions = tables.catalog.versions()
-    return versions[0], versions[-1]
+def busiest(df: DataFrame, *columns: str, n: int = 1) -> list[tuple]:
+    """The ``n`` most frequent non-NULL value combinations of ``columns``,
+    ties broken by the values. One aggregate that combines map-side; only
+    ``n`` rows reach the driver."""
+    present = F.col(columns[0]).isNotNull()
+    for c in columns[1:]:
+        present = present & F.col(c).isNotNull()
+    rows = (
+        df.filter(present)
+        .groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .orderBy(F.col("_n").desc(), *[F.col(c).asc() for c in columns])
+        .limit(n)
+        .collect()
+    )
+    return [tuple(r[c] for c in columns) for r in rows]
 
 
 # Column rules --------------------------------------------------------------
 
 
 def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality codes cut to the 6-character claim form, and the state of
+    each row's file."""
     pa = claims(spark, folder, "PA")
     return pa.select(
         "PA_UFMUN",
@@ -82,16 +113,19 @@ def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def procedure_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Join segments and label prefixes of every distinct billed procedure."""
     codes = claims(spark, folder, "PA").select("PA_PROC_ID").distinct()
     return codes.select("PA_PROC_ID", *[c.alias(n) for n, c in procedure_segments("PA_PROC_ID").items()])
 
 
 def code_label(spark: SparkSession, folder: str) -> DataFrame:
+    """``CNES-trade name`` labels of the trade-name table."""
     names = read_table(spark, folder, "establishment_names")
     return names.select("CNES", "FANTASIA", label_column("CNES", rtrim_white_space("FANTASIA")).alias("label"))
 
 
 def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar columns of every outpatient service and processing month."""
     pa = claims(spark, folder, "PA")
     cols = {**month_columns("PA_CMP", "service"), **month_columns("PA_MVM", "processing")}
     order = [f"{p}_{s}" for p in ("service", "processing") for s in ("date", "year", "month", "ym", "my", "month_label")]
@@ -99,6 +133,8 @@ def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def admission_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Admission date of every professional-service row, with year and month
+    cut from the raw text."""
     sp = claims(spark, folder, "SP")
     cols = admission_columns("SP_DTINTER")
     order = ["admission_date", "admission_year", "admission_month", "admission_ym", "admission_my"]
@@ -106,34 +142,35 @@ def admission_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_enums(spark: SparkSession, folder: str) -> DataFrame:
+    """Value-type labels of every professional-service row."""
     sp = claims(spark, folder, "SP")
     return sp.select("SP_NAIH", "IN_TP_VAL", value_type("IN_TP_VAL").alias("value_type"))
 
 
 def first_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One trade-name row per establishment: smallest trade name, then
+    smallest legal name, NULLs last."""
     names = read_table(spark, folder, "establishment_names").select("CNES", "FANTASIA", "RAZ_SOCI")
     return first_row_per_key(names, ["CNES"], ["FANTASIA", "RAZ_SOCI"])
 
 
 def subfunding_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Sub-funding label of every procedure and snapshot month."""
     return label_tables(spark, folder).procedure_dimension.select("version", "procedure_code", "procedure_subfunding")
 
 
 def diagnosis_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis label of every approved admission in its processing month,
+    with the default label where the code has none."""
     tables = label_tables(spark, folder)
-    rd = claims(spark, folder, "RD").withColumn("_version", F.concat("ANO_CMPT", F.lit("")))
-    rd = rd.withColumn("_version", reports_version("ANO_CMPT", "MES_CMPT"))
+    rd = claims(spark, folder, "RD").withColumn("_version", padded_month("ANO_CMPT", "MES_CMPT"))
     labelled = enrich.join_diagnosis(rd, tables, "DIAG_PRINC", "_version")
     return labelled.select("N_AIH", "DIAG_PRINC", "diagnosis")
 
 
-def reports_version(year: str, month: str):
-    from ..functions.calendar import padded_month
-
-    return padded_month(year, month)
-
-
 def unknown_residence(spark: SparkSession, folder: str) -> DataFrame:
+    """Residence names of every outpatient row under the unknown-residence
+    rule."""
     tables = label_tables(spark, folder)
     pa = claims(spark, folder, "PA").select("PA_MUNPCN")
     joined = enrich.join_geography(pa, tables, "PA_MUNPCN", "PA_MUNPCN", provider_fields={})
@@ -143,9 +180,438 @@ def unknown_residence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade-name table with trailing white space removed everywhere."""
     return trim_all_columns(read_table(spark, folder, "establishment_names").select("CNES", "FANTASIA", "RAZ_SOCI"))
 
 
 def cast_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient quantities and values parsed from their text."""
     pa = claims(spark, folder, "PA").select("PA_QTDAPR", "PA_QTDPRO", "PA_VALAPR", "PA_VALPRO")
     return cast_measure_columns(pa, ["PA_QTDAPR", "PA_QTDPRO"], ["PA_VALAPR", "PA_VALPRO"])
+
+
+# Code-table snapshots and dimensions -----------------------------------------
+
+
+def scan_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded procedure-table lines of every counted snapshot month."""
+    return snapshots.scan_snapshot_lines(read_table(spark, folder, "code_table_lines"), SCANNED_MEMBER)
+
+
+def scan_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Field descriptions of every layout member of every counted month."""
+    return snapshots.scan_layout(read_table(spark, folder, "code_table_lines"))
+
+
+def scan_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
+    """The procedure-group table sliced by each month's own layout."""
+    return snapshots.scan_fixed_width(read_table(spark, folder, "code_table_lines"), SLICED_TABLE)
+
+
+def dim_procedure(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_procedure(read_table(spark, folder, "code_table_lines"))
+
+
+def dim_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_diagnosis(read_table(spark, folder, "code_table_lines"))
+
+
+def dim_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_occupation(read_table(spark, folder, "code_table_lines"))
+
+
+def dim_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_municipality(read_table(spark, folder, "municipalities"))
+
+
+def dim_establishment(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.dim_establishment(
+        read_table(spark, folder, "establishment_registry"), read_table(spark, folder, "establishment_names")
+    )
+
+
+def select_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot archives of the processing window."""
+    listing = read_table(spark, folder, "file_listing")
+    return catalog_ops.select_versions(listing, newer=False, start=RUN_START, end=RUN_END).select(
+        "version", "file_name"
+    )
+
+
+def snapshot_sync_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot months to load for the processing window, and stored months
+    outside it."""
+    listing = read_table(spark, folder, "file_listing")
+    stored = read_table(spark, folder, "code_table_lines").select(
+        snapshots.archive_version("archive").alias("version")
+    )
+    return catalog_ops.snapshot_sync_plan(listing, stored, newer=False, start=RUN_START, end=RUN_END)
+
+
+def incremental_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the procedure dimension for the processing window into a fresh
+    table in two increments (the window's first year, then the whole
+    window), so the second run adds only the months the first did not."""
+    lines = read_table(spark, folder, "code_table_lines")
+    listing = read_table(spark, folder, "file_listing")
+    target = f"{run_folder(spark, 'procedure_dimension')}/table"
+    catalog = snapshots.SnapshotCatalog.build(lines)
+    first_year_end = f"{RUN_START[:4]}12"
+    incremental.incremental_snapshot_load(
+        lines, listing, target, newer=False, start=RUN_START, end=first_year_end, catalog=catalog
+    )
+    return incremental.incremental_snapshot_load(
+        lines, listing, target, newer=False, start=RUN_START, end=RUN_END, catalog=catalog
+    )
+
+
+# Enrichment and lookups ------------------------------------------------------
+
+
+def enrich_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.enrich_outpatient(claims(spark, folder, "PA"), label_tables(spark, folder))
+
+
+def enrich_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.enrich_admissions(claims(spark, folder, "RD"), label_tables(spark, folder))
+
+
+def enrich_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.enrich_rejections(claims(spark, folder, "RJ"), label_tables(spark, folder))
+
+
+def enrich_services(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.enrich_services(claims(spark, folder, "SP"), label_tables(spark, folder))
+
+
+def join_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Residence and provider names of every approved admission (no rule for
+    the unknown-residence code)."""
+    rd = claims(spark, folder, "RD").select("N_AIH", "MUNIC_RES", "MUNIC_MOV")
+    return enrich.join_geography(rd, label_tables(spark, folder), "MUNIC_RES", "MUNIC_MOV")
+
+
+def join_versioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The procedure labels of every outpatient row's exact service month."""
+    pa = claims(spark, folder, "PA").select("PA_PROC_ID", "PA_CMP")
+    return enrich.join_procedure(pa, label_tables(spark, folder), "PA_PROC_ID", "PA_CMP", "procedure")
+
+
+def join_procedure_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Main and secondary procedure labels of every professional-service row."""
+    tables = label_tables(spark, folder)
+    sp = claims(spark, folder, "SP").select(
+        "SP_NAIH", "SP_PROCREA", "SP_ATOPROF", padded_month("SP_AA", "SP_MM").alias("version")
+    )
+    sp = enrich.join_procedure(sp, tables, "SP_PROCREA", "version", "procedure")
+    return enrich.join_procedure(sp, tables, "SP_ATOPROF", "version", "secondary")
+
+
+def join_establishment(spark: SparkSession, folder: str) -> DataFrame:
+    """The current establishment label of every outpatient row."""
+    pa = claims(spark, folder, "PA").select("PA_CODUNI", "PA_MVM")
+    return enrich.join_establishment(pa, label_tables(spark, folder), "PA_CODUNI")
+
+
+def scope_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient rows in scope when both the busiest provider municipality
+    (in its 7-digit form when the municipality list has it) and the busiest
+    establishment are requested: the municipality wins."""
+    pa = claims(spark, folder, "PA")
+    (muni,), = busiest(pa.select(municipality_code("PA_UFMUN").alias("m")), "m")
+    (estab,), = busiest(pa, "PA_CODUNI")
+    full = (
+        read_table(spark, folder, "municipalities")
+        .filter(F.substring(F.col("id").cast("string"), 1, 6) == muni)
+        .select(F.col("id").cast("string").alias("id"))
+        .limit(1)
+        .collect()
+    )
+    requested = full[0]["id"] if full else muni
+    rows = filter_scope(pa, "PA_UFMUN", "PA_CODUNI", [requested], [estab])
+    return rows.select("source_file", "PA_CODUNI", "PA_UFMUN", "PA_PROC_ID", "PA_MVM")
+
+
+def optional_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved admissions of the three busiest hospitals."""
+    rd = claims(spark, folder, "RD")
+    hospitals = [v for (v,) in busiest(rd, "CNES", n=3)]
+    return filter_optional(rd, "CNES", hospitals).select("source_file", "N_AIH", "CNES", "MUNIC_MOV")
+
+
+# Landing and streams ---------------------------------------------------------
+
+
+_LANDED_ID = {"PA": "PA_CODUNI", "RD": "N_AIH", "RJ": "N_AIH", "SP": "SP_NAIH"}
+
+
+def _land(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    target = f"{run_folder(spark, 'landed_' + family.lower())}/table"
+    landed = landing.land_claims(
+        claims(spark, folder, family),
+        family,
+        target,
+        states=None,
+        start=RUN_START,
+        end=RUN_END,
+        listing=read_table(spark, folder, "file_listing"),
+    )
+    return landed.select("uf", "ym", "source_file", _LANDED_ID[family])
+
+
+def land_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "PA")
+
+
+def land_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "RD")
+
+
+def land_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "RJ")
+
+
+def land_services(spark: SparkSession, folder: str) -> DataFrame:
+    return _land(spark, folder, "SP")
+
+
+def _stream_land(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    name = FAMILY_TABLES[family]
+    base = run_folder(spark, "stream_landed_" + family.lower())
+    schema = read_table(spark, folder, name).schema
+    streams = stream_land(
+        spark,
+        stream_glob(folder, name),
+        schema,
+        family,
+        f"{base}/table",
+        f"{base}/quarantine",
+        f"{base}/checkpoint",
+    )
+    streams.await_termination()
+    landed = spark.read.parquet(f"{base}/table")
+    return landed.select("uf", "ym", "source_file", _LANDED_ID[family])
+
+
+def stream_land_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_land(spark, folder, "PA")
+
+
+def stream_land_services(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_land(spark, folder, "SP")
+
+
+def stream_enrich_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Label approved admissions as a stream into a Parquet table, then read
+    the table back."""
+    name = FAMILY_TABLES["RD"]
+    base = run_folder(spark, "stream_enriched_rd")
+    schema = read_table(spark, folder, name).schema
+    query = stream_enrich(
+        spark, "RD", stream_glob(folder, name), schema, label_tables(spark, folder), f"{base}/table", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/table").select(*enrich.ADMISSION_COLUMNS)
+
+
+# Catalog and coverage ----------------------------------------------------------
+
+
+def load_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry rows of type ST, latest month, all states."""
+    rows = landing.load_registry(read_table(spark, folder, "establishment_registry"), "ST", "all", newer=True)
+    return rows.select("CNES", "COMPETEN", "CODUFMUN", "source_file")
+
+
+def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved and rejected admissions stacked by column name."""
+    stacked = landing.union_by_name(claims(spark, folder, "RD"), claims(spark, folder, "RJ"))
+    return stacked.select("source_file", "N_AIH", "CNES", "MES_CMPT", "VAL_TOT")
+
+
+def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient files of the processing window in the outpatient folder."""
+    listing = read_table(spark, folder, "file_listing")
+    return catalog_ops.file_catalog(listing, directory="sia/dados", types=["PA"], start=RUN_START, end=RUN_END)
+
+
+def missing_months(spark: SparkSession, folder: str) -> DataFrame:
+    """(state, month) pairs of the processing window with no outpatient file."""
+    listing = read_table(spark, folder, "file_listing")
+    return catalog_ops.missing_months(listing, "PA", list(STATES), RUN_START, RUN_END, by_state=True)
+
+
+def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Members missing from every snapshot month of the processing window."""
+    months = [f"{y}{m:02d}" for y in range(int(RUN_START[:4]), int(RUN_END[:4]) + 1) for m in range(1, 13)]
+    months = [m for m in months if RUN_START <= m <= RUN_END]
+    return snapshots.snapshot_completeness(read_table(spark, folder, "code_table_lines"), months)
+
+
+def registry_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return dimensions.registry_completeness(read_table(spark, folder, "establishment_registry"))
+
+
+def required_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot months the outpatient files of the window need."""
+    selected = reports.select_claims(claims(spark, folder, "PA"), "PA", list(STATES), RUN_START, RUN_END)
+    return reports.required_versions(selected, "PA")
+
+
+# Revoked codes and audits ----------------------------------------------------
+
+
+def _snapshot_window(tables: LabelTables) -> tuple[str, str]:
+    versions = tables.catalog.versions()
+    return versions[0], versions[-1]
+
+
+def unresolved_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    """Service procedure codes left without a label, per role."""
+    report = enrich.enrich_services(claims(spark, folder, "SP"), label_tables(spark, folder))
+    return unresolved(report, ("procedure", "secondary"))
+
+
+def recover_revoked(spark: SparkSession, folder: str) -> DataFrame:
+    """Unresolved approved admissions with procedure labels refilled from
+    the earliest published snapshot holding the code."""
+    tables = label_tables(spark, folder)
+    report = enrich.enrich_admissions(claims(spark, folder, "RD"), tables)
+    start, end = _snapshot_window(tables)
+    return recover(report, tables.procedure_dimension, start, end, "procedure")
+
+
+def recover_revoked_secondary(spark: SparkSession, folder: str) -> DataFrame:
+    """Service rows with an unresolved secondary procedure, refilled from the
+    earliest published snapshot holding the code."""
+    tables = label_tables(spark, folder)
+    report = enrich.enrich_services(claims(spark, folder, "SP"), tables)
+    start, end = _snapshot_window(tables)
+    return recover(report, tables.procedure_dimension, start, end, "secondary")
+
+
+def label_coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per family, rows of the processing window lacking each kind of label."""
+    tables = label_tables(spark, folder)
+    facts = {family: claims(spark, folder, family) for family in ("PA", "RD", "RJ", "SP")}
+    return quality.label_coverage_counts(facts, tables, RUN_START, RUN_END)
+
+
+def revoked_code_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Procedure codes that disappear between consecutive counted months."""
+    tables = label_tables(spark, folder)
+    return revoked_catalog(tables.procedure_dimension, tables.catalog.complete_versions())
+
+
+# Reports ---------------------------------------------------------------------
+
+
+def _report(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    result = reports.report(
+        family,
+        claims(spark, folder, family),
+        label_tables(spark, folder),
+        list(STATES),
+        RUN_START,
+        RUN_END,
+        listing=read_table(spark, folder, "file_listing"),
+        on_incomplete=SCHEDULED_ON_INCOMPLETE,
+    )
+    return result.report
+
+
+def _report_files(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    result = reports.report_files(
+        family,
+        claims(spark, folder, family),
+        label_tables(spark, folder),
+        list(STATES),
+        on_incomplete=SCHEDULED_ON_INCOMPLETE,
+    )
+    return result.report
+
+
+def report_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(spark, folder, "PA")
+
+
+def report_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(spark, folder, "RD")
+
+
+def report_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(spark, folder, "RJ")
+
+
+def report_services(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(spark, folder, "SP")
+
+
+def report_outpatient_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_files(spark, folder, "PA")
+
+
+def report_admissions_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_files(spark, folder, "RD")
+
+
+def report_rejections_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_files(spark, folder, "RJ")
+
+
+def report_services_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_files(spark, folder, "SP")
+
+
+def admissions_slice_municipality_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved admissions at the providers of the busiest (state,
+    municipality) of the quarter, with the names of each processing month."""
+    rd = claims(spark, folder, "RD")
+    in_quarter = reports.select_claims(rd, "RD", None, SLICE_START, SLICE_END)
+    _, state, _ = reports.family_files(rd, "RD")
+    top = busiest(in_quarter.select(state.alias("uf"), municipality_code("MUNIC_MOV").alias("m")), "uf", "m")
+    if not top:
+        return enrich.enrich_admissions(rd.limit(0), label_tables(spark, folder))
+    (uf, muni), = top
+    result = reports.report(
+        "RD", rd, label_tables(spark, folder), [uf], SLICE_START, SLICE_END, municipalities=[muni], audit=False,
+        on_incomplete=SCHEDULED_ON_INCOMPLETE,
+    )
+    return result.report
+
+
+# Sinks -----------------------------------------------------------------------
+
+# A CSV field as written: a quoted text with doubled inner quotes, or any
+# text without ';' and '"'.
+_CSV_FIELD = r'(?:^|;)("(?:[^"]|"")*"|[^;"]*)'
+
+
+def _unquote(field):
+    return F.when(
+        field.startswith('"'), F.regexp_replace(F.expr("substring(_f, 2, length(_f) - 2)"), '""', '"')
+    ).otherwise(field)
+
+
+def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the approved-admissions report as Brazilian-format CSV, then read
+    the written lines back and return the fields as they appear in the file."""
+    report = enrich.enrich_admissions(claims(spark, folder, "RD"), label_tables(spark, folder))
+    path = f"{run_folder(spark, 'report_csv')}/outputSIH_RD"
+    empty = StructType([StructField(n, StringType()) for n in ("aih_number", "value_total_text", "establishment_text")])
+    if not sinks.write_report_csv(report, "RD", path):
+        return spark.createDataFrame([], empty)
+    headers = list(ADMISSION_HEADERS)
+    header_line = ";".join(ADMISSION_HEADERS.values())
+    lines = spark.read.text(path).filter(F.col("value") != header_line)
+    fields = lines.select(F.regexp_extract_all("value", F.lit(_CSV_FIELD), 1).alias("fields"))
+
+    def at(name: str):
+        return F.get(F.col("fields"), headers.index(name))
+
+    aih = fields.select(at("aih_number").alias("_f"), at("value_total").alias("v"), at("establishment").alias("e"))
+    return aih.select(
+        _unquote(F.col("_f")).alias("aih_number"),
+        F.col("v").alias("value_total_text"),
+        F.col("e").alias("establishment_text"),
+    )

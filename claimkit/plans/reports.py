@@ -122,17 +122,29 @@ def required_versions(facts: DataFrame, family: str) -> DataFrame:
 
 
 def check_snapshots(tables: LabelTables, versions: DataFrame, on_incomplete: str) -> None:
-    """Fail (or warn) when a needed snapshot month lacks members or has no
-    archive at all. The needed months are few, so they are brought to the
-    driver to name them in the message."""
+    """Fail (or warn) when a needed snapshot month's archive lacks members.
+
+    A needed month with no archive at all (a late bill older than the first
+    published snapshot) is only logged: there is nothing to read for it, and
+    its claims keep NULL labels. The needed months are few, so they are
+    brought to the driver to name them in the message.
+    """
     if on_incomplete not in ON_INCOMPLETE:
         raise ValueError(f"on_incomplete must be one of {ON_INCOMPLETE}")
     months = [r["version"] for r in versions.collect()]
     gaps = snapshot_completeness(tables.code_table_lines, months).orderBy("version", "member").collect()
-    if not gaps:
+    absent = [r["version"] for r in gaps if r["member"] is None]
+    broken = [r for r in gaps if r["member"] is not None]
+    if absent:
+        log.warning(
+            "%d needed snapshot months have no archive (%s); their claims keep NULL labels",
+            len(absent),
+            ", ".join(absent[:20]),
+        )
+    if not broken:
         return
-    listed = ", ".join(f"{r['version']}:{r['member'] or '<no archive>'}" for r in gaps[:20])
-    message = f"{len(gaps)} snapshot gaps for the needed months: {listed}"
+    listed = ", ".join(f"{r['version']}:{r['member']}" for r in broken[:20])
+    message = f"{len(broken)} members missing from needed snapshot months: {listed}"
     if on_incomplete == "fail":
         raise IncompleteSnapshotError(message)
     log.warning("%s; claims of those months keep NULL labels", message)

@@ -19,13 +19,17 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names for checkpoints.
 
-    Jobs that must survive lost executors or restarts (streams, landed
-    tables, incremental loads) keep their state below it. Raises when the
-    setting is absent: a machine-local folder would not survive on a cluster.
+    Read from the ``spark.checkpoint.dir`` setting, else from the folder set
+    on the context with ``setCheckpointDir``. Jobs that must survive lost
+    executors or restarts (streams, landed tables, incremental loads) keep
+    their state below it. Raises when neither is set: a machine-local folder
+    would not survive on a cluster.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return folder.rstrip("/")

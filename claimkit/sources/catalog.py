@@ -89,15 +89,17 @@ def file_catalog(
     )
 
 
+def month_sequence(start: str, end: str) -> Column:
+    """Array of the first days of every month from ``start`` to ``end``."""
+    return F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH"))
+
+
 def month_range(spark_df: DataFrame, start: str, end: str) -> DataFrame:
     """``ym`` for every month from ``start`` to ``end`` inclusive, built on
     the executors from one seed row of ``spark_df``'s session."""
     spark = spark_df.sparkSession
-    return spark.range(1).select(
-        F.date_format(
-            F.explode(F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH"))), "yyyyMM"
-        ).alias("ym")
-    )
+    months = spark.range(1).select(F.explode(month_sequence(start, end)).alias("d"))
+    return months.select(F.date_format("d", "yyyyMM").alias("ym"))
 
 
 def missing_months(
@@ -127,11 +129,8 @@ def missing_months(
         wanted = files.select("state").distinct()
     else:
         wanted = listing.sparkSession.createDataFrame([(s.strip().upper(),) for s in state_list], "state string")
-    grid = wanted.select(
-        "state",
-        F.date_format(
-            F.explode(F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH"))), "yyyyMM"
-        ).alias("ym"),
+    grid = wanted.select("state", F.explode(month_sequence(start, end)).alias("d")).select(
+        "state", F.date_format("d", "yyyyMM").alias("ym")
     )
     return grid.join(files.distinct(), ["state", "ym"], "left_anti").select("state", "ym")
 
