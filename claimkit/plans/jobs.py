@@ -389,7 +389,7 @@ def _stream_land(spark: SparkSession, folder: str, family: str) -> DataFrame:
         f"{base}/checkpoint",
     )
     streams.await_termination()
-    landed = spark.read.parquet(f"{base}/table")
+    landed = sinks.read_partitioned(spark, f"{base}/table", schema, ["uf", "ym"])
     return landed.select("uf", "ym", "source_file", _LANDED_ID[family])
 
 

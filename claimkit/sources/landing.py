@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..specs import REGISTRY_TYPES, REQUIRED_COLUMNS
 from .catalog import CLAIM_FILE_PATTERN, file_month, file_state, missing_months
-from .sinks import write_partitioned
+from .sinks import read_partitioned, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +83,7 @@ def land_claims(
         if gaps:
             log.warning("%s: no file listed for months %s", family, ", ".join(gaps))
     write_partitioned(landable(raw, family, states, start, end), target, ["uf", "ym"])
-    landed = raw.sparkSession.read.parquet(target)
-    return landed.select("uf", "ym", *[c for c in landed.columns if c not in ("uf", "ym")])
+    return read_partitioned(raw.sparkSession, target, raw.schema, ["uf", "ym"])
 
 
 def load_registry(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from ..specs import DISPLAY_HEADERS
 
@@ -82,3 +82,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], max_rec
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:
+    """Read a table written by ``write_partitioned`` with its partition
+    columns as text (``ym`` stays ``202101``, never the number), in front."""
+    fields = [StructField(c, StringType()) for c in partition_by]
+    fields += [f for f in schema.fields if f.name not in partition_by]
+    df = spark.read.schema(StructType(fields)).parquet(path)
+    return df.select(*partition_by, *[f.name for f in schema.fields if f.name not in partition_by])
