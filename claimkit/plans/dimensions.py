@@ -9,6 +9,8 @@ number of codes, not with the number of claims.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from ..operators.dedup import first_per_key
 from ..sources.snapshots import SnapshotCatalog, scan_fixed_width
 from ..specs import STATE_COUNT
 
+log = logging.getLogger(__name__)
+
 PROCEDURE_DIM_COLUMNS = (
     "version", "procedure_code", "procedure_label", "procedure_group", "procedure_subgroup",
     "procedure_form", "procedure_complexity", "procedure_funding", "procedure_subfunding",
@@ -169,9 +173,12 @@ def registry_completeness(registry: DataFrame, expected: int = STATE_COUNT) -> D
     )
 
 
-def latest_registry_month(registry: DataFrame, expected: int | None = STATE_COUNT) -> str | None:
-    """The greatest registry month; raises ``IncompleteRegistryError`` when
-    ``expected`` is given and that month has files from fewer states."""
+def latest_registry_month(
+    registry: DataFrame, expected: int | None = STATE_COUNT, on_incomplete: str = "fail"
+) -> str | None:
+    """The greatest registry month. When ``expected`` is given and that month
+    has rows from fewer states, raises ``IncompleteRegistryError``
+    (``on_incomplete='fail'``) or logs a warning (``'warn'``)."""
     row = (
         registry.groupBy("COMPETEN")
         .agg(F.count_distinct(F.substring("source_file", 3, 2)).alias("n"))
@@ -181,20 +188,25 @@ def latest_registry_month(registry: DataFrame, expected: int | None = STATE_COUN
     if row is None:
         return None
     if expected is not None and row["n"] != expected:
-        raise IncompleteRegistryError(
-            f"registry month {row['COMPETEN']} has files from {row['n']} states, expected {expected}"
-        )
+        message = f"registry month {row['COMPETEN']} has files from {row['n']} states, expected {expected}"
+        if on_incomplete == "fail":
+            raise IncompleteRegistryError(message)
+        log.warning("%s; establishments of the missing states get no label", message)
     return row["COMPETEN"]
 
 
 def dim_establishment(
-    registry: DataFrame, names: DataFrame, expected_states: int | None = STATE_COUNT
+    registry: DataFrame,
+    names: DataFrame,
+    expected_states: int | None = STATE_COUNT,
+    on_incomplete: str = "fail",
 ) -> DataFrame:
     """Establishments of the latest registry month with their trade-name
     label ``CNES-FANTASIA`` (NULL without a trade name). One row per CNES:
     where an establishment has several names the smallest wins, NULLs last.
-    Claims of any month get the current label."""
-    month = latest_registry_month(registry, expected_states)
+    Claims of any month get the current label. The latest month must have
+    rows from ``expected_states`` states (see ``latest_registry_month``)."""
+    month = latest_registry_month(registry, expected_states, on_incomplete)
     current = (
         registry.filter(F.col("COMPETEN") == month)
         .select("CNES")

@@ -56,9 +56,10 @@ SLICE_START, SLICE_END = "202201", "202203"
 SLICED_TABLE = "tb_grupo"
 SCANNED_MEMBER = "tb_procedimento.txt"
 
-# The scheduled reports label the whole window even though the published
-# snapshots include a month with a missing member; claims of that month keep
-# NULL labels and the gap is logged. Library callers fail by default.
+# The scheduled labelling jobs label the whole window even when a snapshot
+# month lacks a member or the latest registry month lacks a state: claims of
+# those months or establishments keep NULL labels and the gap is logged.
+# Library callers, and the establishment dimension job, fail by default.
 SCHEDULED_ON_INCOMPLETE = "warn"
 
 
@@ -71,6 +72,7 @@ def label_tables(spark: SparkSession, folder: str) -> LabelTables:
         read_table(spark, folder, "municipalities"),
         read_table(spark, folder, "establishment_registry"),
         read_table(spark, folder, "establishment_names"),
+        on_incomplete=SCHEDULED_ON_INCOMPLETE,
     )
 
 

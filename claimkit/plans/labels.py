@@ -28,7 +28,12 @@ PROCEDURE_VALUES = tuple(f"procedure_{f}" for f in PROCEDURE_LABEL_FIELDS)
 
 class LabelTables:
     """Lookups built from the code-table lines, the municipality list, the
-    establishment registry and the trade names."""
+    establishment registry and the trade names.
+
+    ``on_incomplete`` says what an incomplete latest registry month does to
+    the establishment lookup: ``'fail'`` raises, ``'warn'`` logs and labels
+    the establishments that are there.
+    """
 
     def __init__(
         self,
@@ -37,12 +42,14 @@ class LabelTables:
         registry: DataFrame | None = None,
         names: DataFrame | None = None,
         expected_states: int | None = STATE_COUNT,
+        on_incomplete: str = "fail",
     ) -> None:
         self.code_table_lines = code_table_lines
         self.municipality_records = municipalities
         self.registry = registry
         self.names = names
         self.expected_states = expected_states
+        self.on_incomplete = on_incomplete
         self._built: list[Lookup] = []
 
     def _prepare(self, df: DataFrame, name: str) -> Lookup:
@@ -87,7 +94,8 @@ class LabelTables:
     @cached_property
     def establishments(self) -> Lookup:
         return self._prepare(
-            dim_establishment(self.registry, self.names, self.expected_states), "establishments"
+            dim_establishment(self.registry, self.names, self.expected_states, self.on_incomplete),
+            "establishments",
         )
 
     def release(self) -> None:
