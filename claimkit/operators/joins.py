@@ -172,10 +172,13 @@ def versioned_join(
     month: str | Column,
     columns: Mapping[str, str],
     key: str = "code",
+    month_is_index: bool = False,
 ) -> DataFrame:
     """Left join on code and exact snapshot month against compacted
-    intervals (see ``compact_versions``). ``month`` must be yyyyMM text; any
-    other text matches nothing."""
+    intervals (see ``compact_versions``). ``month`` must be yyyyMM text (any
+    other text matches nothing), or, with ``month_is_index``, a month index
+    already computed with ``month_index`` so that several lookups on the same
+    month share one computation."""
     lk = as_lookup(intervals)
     tag = f"_v{next(_ids)}_"
     right = lk.side().select(
@@ -186,7 +189,9 @@ def versioned_join(
     )
     code_col = F.col(code) if isinstance(code, str) else code
     month_col = F.col(month) if isinstance(month, str) else month
-    left = facts.withColumn(tag + "fk", code_col).withColumn(tag + "fm", month_index(month_col))
+    left = facts.withColumn(tag + "fk", code_col).withColumn(
+        tag + "fm", month_col if month_is_index else month_index(month_col)
+    )
     cond = (
         (F.col(tag + "fk") == F.col(tag + "k"))
         & (F.col(tag + "fm") >= F.col(tag + "lo"))

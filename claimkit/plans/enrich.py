@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import admission_columns, month_columns, padded_month
+from ..functions.calendar import admission_columns, month_columns, month_index, padded_month
 from ..functions.cleaning import parse_money, parse_quantity
 from ..functions.codes import municipality_code, municipality_values
 from ..functions.enums import (
@@ -71,18 +71,27 @@ def claim_filters(
 def join_geography(
     df: DataFrame,
     tables: LabelTables,
-    residence: str,
-    provider: str,
+    residence: str | Column,
+    provider: str | Column,
     residence_fields: dict[str, str] = RESIDENCE_FIELDS,
     provider_fields: dict[str, str] = PROVIDER_FIELDS,
+    cut: bool = True,
 ) -> DataFrame:
     """Residence and provider names from the municipality dimension, each
-    code cut to 6 characters when it has 7. No match gives NULL names."""
-    df = lookup_join(df, tables.municipalities, [(municipality_code(residence), "id_municipio")], residence_fields)
-    return lookup_join(df, tables.municipalities, [(municipality_code(provider), "id_municipio")], provider_fields)
+    code cut to 6 characters when it has 7 (pass ``cut=False`` for codes
+    already cut). No match gives NULL names."""
+    res = municipality_code(residence) if cut else residence
+    prov = municipality_code(provider) if cut else provider
+    if residence_fields:
+        df = lookup_join(df, tables.municipalities, [(res, "id_municipio")], residence_fields)
+    if provider_fields:
+        df = lookup_join(df, tables.municipalities, [(prov, "id_municipio")], provider_fields)
+    return df
 
 
-def join_procedure(df: DataFrame, tables: LabelTables, code: str, month: str | Column, prefix: str) -> DataFrame:
+def join_procedure(
+    df: DataFrame, tables: LabelTables, code: str, month: str | Column, prefix: str, month_is_index: bool = False
+) -> DataFrame:
     """The seven procedure label columns of ``code`` in exactly ``month``,
     named ``<prefix>_label``, ``<prefix>_group``, ..."""
     return versioned_join(
@@ -91,13 +100,18 @@ def join_procedure(df: DataFrame, tables: LabelTables, code: str, month: str | C
         code,
         month,
         {v: f"{prefix}_{f}" for v, f in zip(PROCEDURE_VALUES, PROCEDURE_LABEL_FIELDS)},
+        month_is_index=month_is_index,
     )
 
 
-def join_diagnosis(df: DataFrame, tables: LabelTables, code: str, month: str | Column) -> DataFrame:
+def join_diagnosis(
+    df: DataFrame, tables: LabelTables, code: str, month: str | Column, month_is_index: bool = False
+) -> DataFrame:
     """Diagnosis label of the trimmed code in exactly ``month``, defaulting
     to '0000-Nao informado'."""
-    df = versioned_join(df, tables.diagnoses, F.trim(F.col(code)), month, {"label": "_diagnosis"})
+    df = versioned_join(
+        df, tables.diagnoses, F.trim(F.col(code)), month, {"label": "_diagnosis"}, month_is_index=month_is_index
+    )
     return df.withColumn("diagnosis", diagnosis_or_default("_diagnosis")).drop("_diagnosis")
 
 
@@ -117,6 +131,19 @@ def _residence_rule(code: str, keep_region: bool) -> list[Column]:
     return out
 
 
+def _with_keys(df: DataFrame, columns: Sequence[str], residence: str, provider: str, version: Column) -> DataFrame:
+    """The needed raw columns plus the lookup keys every join shares, each
+    computed once: residence and provider codes cut to 6 characters, the
+    snapshot month text and its month index. Sharing the keys keeps the
+    generated code of the single fact stage small."""
+    return df.select(
+        *columns,
+        municipality_code(residence).alias("_res6"),
+        municipality_code(provider).alias("_prov6"),
+        version.alias("_ver"),
+    ).withColumn("_month", month_index("_ver"))
+
+
 def enrich_outpatient(
     facts: DataFrame,
     tables: LabelTables,
@@ -132,23 +159,24 @@ def enrich_outpatient(
     report columns.
     """
     df = claim_filters(facts, "PA_UFMUN", "PA_CODUNI", municipalities, establishments)
-    df = join_geography(df, tables, "PA_MUNPCN", "PA_UFMUN")
-    df = join_procedure(df, tables, "PA_PROC_ID", "PA_CMP", "procedure")
-    df = join_diagnosis(df, tables, "PA_CIDPRI", "PA_CMP")
-    df = versioned_join(df, tables.occupations, "PA_CBOCOD", "PA_CMP", {"name": "occupation"})
+    raw = ["PA_CODUNI", "PA_MUNPCN", "PA_MVM", "PA_CMP", "PA_PROC_ID", "PA_CIDPRI", "PA_CBOCOD", "PA_DOCORIG",
+           "PA_QTDAPR", "PA_QTDPRO", "PA_VALAPR", "PA_VALPRO"]
+    df = _with_keys(df, list(dict.fromkeys(raw + list(keep))), "PA_MUNPCN", "PA_UFMUN", F.col("PA_CMP"))
+    df = join_geography(df, tables, F.col("_res6"), F.col("_prov6"), cut=False)
+    df = join_procedure(df, tables, "PA_PROC_ID", F.col("_month"), "procedure", month_is_index=True)
+    df = join_diagnosis(df, tables, "PA_CIDPRI", F.col("_month"), month_is_index=True)
+    df = versioned_join(df, tables.occupations, "PA_CBOCOD", F.col("_month"), {"name": "occupation"}, month_is_index=True)
     df = join_establishment(df, tables, "PA_CODUNI")
-    service = month_columns("PA_CMP", "service")
-    processing = month_columns("PA_MVM", "processing")
     cols = {
-        **service,
-        **processing,
+        **month_columns("PA_CMP", "service"),
+        **month_columns("PA_MVM", "processing"),
         "procedure_code": F.col("PA_PROC_ID"),
         "record_instrument": record_instrument("PA_DOCORIG"),
         "frequency": parse_quantity("PA_QTDAPR"),
         "qty_presented": parse_quantity("PA_QTDPRO"),
         "value_approved": parse_money("PA_VALAPR"),
         "value_presented": parse_money("PA_VALPRO"),
-        "provider_municipality_code": municipality_code("PA_UFMUN"),
+        "provider_municipality_code": F.col("_prov6"),
     }
     df = df.select(
         *[c for c in df.columns if c not in cols and c not in RESIDENCE_FIELDS.values()],
@@ -174,20 +202,20 @@ def enrich_admissions(
     fields 'Nao informado' and leaves the region NULL.
     """
     df = claim_filters(facts, "MUNIC_MOV", "CNES", municipalities, establishments)
-    df = df.withColumn("_version", padded_month("ANO_CMPT", "MES_CMPT"))
-    df = join_geography(df, tables, "MUNIC_RES", "MUNIC_MOV")
-    df = join_procedure(df, tables, "PROC_REA", "_version", "procedure")
-    df = join_diagnosis(df, tables, "DIAG_PRINC", "_version")
+    raw = ["CNES", "MUNIC_RES", "N_AIH", "PROC_REA", "DIAG_PRINC", "VAL_TOT"]
+    df = _with_keys(df, list(dict.fromkeys(raw + list(keep))), "MUNIC_RES", "MUNIC_MOV", padded_month("ANO_CMPT", "MES_CMPT"))
+    df = join_geography(df, tables, F.col("_res6"), F.col("_prov6"), cut=False)
+    df = join_procedure(df, tables, "PROC_REA", F.col("_month"), "procedure", month_is_index=True)
+    df = join_diagnosis(df, tables, "DIAG_PRINC", F.col("_month"), month_is_index=True)
     df = join_establishment(df, tables, "CNES")
-    processing = month_columns("_version", "processing")
     cols = {
-        **processing,
+        **month_columns("_ver", "processing"),
         "aih_status": F.lit(status),
         "procedure_code": F.col("PROC_REA"),
         "value_total": parse_money("VAL_TOT"),
         "frequency": F.lit(1).cast("bigint"),
         "aih_number": F.col("N_AIH"),
-        "provider_municipality_code": municipality_code("MUNIC_MOV"),
+        "provider_municipality_code": F.col("_prov6"),
     }
     df = df.select(
         *[c for c in df.columns if c not in cols and c not in RESIDENCE_FIELDS.values()],
@@ -223,17 +251,18 @@ def enrich_services(
     gets no special name.
     """
     df = claim_filters(facts, "SP_M_HOSP", "SP_CNES", municipalities, establishments)
-    df = df.withColumn("_version", padded_month("SP_AA", "SP_MM"))
-    df = join_geography(df, tables, "SP_M_PAC", "SP_M_HOSP")
-    df = join_procedure(df, tables, "SP_PROCREA", "_version", "procedure")
-    df = join_procedure(df, tables, "SP_ATOPROF", "_version", "secondary")
-    df = join_diagnosis(df, tables, "SP_CIDPRI", "_version")
-    df = versioned_join(df, tables.occupations, "SP_PF_CBO", "_version", {"label": "occupation"})
+    raw = ["SP_CNES", "SP_DTINTER", "SP_NAIH", "SP_PROCREA", "SP_ATOPROF", "SP_CIDPRI", "SP_PF_CBO", "IN_TP_VAL",
+           "SP_QT_PROC", "SP_QTD_ATO", "SP_U_AIH", "SP_VALATO"]
+    df = _with_keys(df, list(dict.fromkeys(raw + list(keep))), "SP_M_PAC", "SP_M_HOSP", padded_month("SP_AA", "SP_MM"))
+    df = join_geography(df, tables, F.col("_res6"), F.col("_prov6"), cut=False)
+    df = join_procedure(df, tables, "SP_PROCREA", F.col("_month"), "procedure", month_is_index=True)
+    df = join_procedure(df, tables, "SP_ATOPROF", F.col("_month"), "secondary", month_is_index=True)
+    df = join_diagnosis(df, tables, "SP_CIDPRI", F.col("_month"), month_is_index=True)
+    df = versioned_join(df, tables.occupations, "SP_PF_CBO", F.col("_month"), {"label": "occupation"}, month_is_index=True)
     df = join_establishment(df, tables, "SP_CNES")
-    processing = month_columns("_version", "processing")
     cols = {
         **admission_columns("SP_DTINTER"),
-        **processing,
+        **month_columns("_ver", "processing"),
         "qty_approved": parse_quantity("SP_QT_PROC"),
         "value_approved": parse_money("SP_VALATO"),
         "qty_acts": parse_quantity("SP_QTD_ATO"),
@@ -242,7 +271,7 @@ def enrich_services(
         "procedure_code": F.col("SP_PROCREA"),
         "secondary_code": F.col("SP_ATOPROF"),
         "value_type": value_type("IN_TP_VAL"),
-        "provider_municipality_code": municipality_code("SP_M_HOSP"),
+        "provider_municipality_code": F.col("_prov6"),
     }
     df = df.select(*[c for c in df.columns if c not in cols], *[v.alias(k) for k, v in cols.items()])
     return df.select(*SERVICE_COLUMNS, *keep)

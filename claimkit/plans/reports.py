@@ -21,14 +21,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import valid_month
+from ..functions.calendar import padded_month, valid_month
 from ..operators.filters import scope_filter
-from ..operators.revoked import unresolved_procedures
 from ..sources.catalog import CLAIM_FILE_PATTERN, file_month, file_state, missing_months
 from ..sources.sinks import write_report_csv
 from ..sources.snapshots import IncompleteSnapshotError, snapshot_completeness
 from ..specs import CSV_NAMES, PROVIDER_COLUMNS, REPORT_COLUMNS
-from .enrich import enrich
+from .enrich import enrich, join_procedure
 from .labels import LabelTables
 
 log = logging.getLogger(__name__)
@@ -81,14 +80,23 @@ def select_claims(
     end: str | None = None,
 ) -> DataFrame:
     """Rows of the family's files for the states (``None`` = all) and, when
-    given, the inclusive month range of the file names."""
-    is_family, state, month = family_files(facts, family)
-    cond = is_family
+    given, the inclusive month range of the file names. On raw rows the
+    name is tested with one regular expression; state and month are then
+    read at their fixed positions."""
     wanted = _states(states)
+    if "uf" in facts.columns and "ym" in facts.columns:
+        state, month = F.col("uf"), F.col("ym")
+        cond = F.lit(True)
+    else:
+        name = F.col("source_file")
+        state = F.upper(F.substring(name, 3, 2))
+        month = F.concat(F.lit("20"), F.substring(name, 5, 4))
+        mm = F.substring(name, 7, 2)
+        cond = (F.upper(F.substring(name, 1, 2)) == family) & name.rlike(CLAIM_FILE_PATTERN)
+        if start is not None or end is not None:
+            cond = cond & (mm >= "01") & (mm <= "12")
     if wanted is not None:
         cond = cond & state.isin(wanted)
-    if start is not None or end is not None:
-        cond = cond & month.isNotNull()
     if start is not None:
         cond = cond & (month >= start)
     if end is not None:
@@ -150,9 +158,44 @@ def check_snapshots(tables: LabelTables, versions: DataFrame, on_incomplete: str
     log.warning("%s; claims of those months keep NULL labels", message)
 
 
-def _audit(report: DataFrame, family: str) -> DataFrame:
-    roles = ("procedure", "secondary") if family == "SP" else ("procedure",)
-    return unresolved_procedures(report, roles)
+# Procedure roles of each family: (role, code column); and the month the
+# labels are taken from.
+PROCEDURE_ROLES = {
+    "PA": (("procedure", "PA_PROC_ID"),),
+    "RD": (("procedure", "PROC_REA"),),
+    "RJ": (("procedure", "PROC_REA"),),
+    "SP": (("procedure", "SP_PROCREA"), ("secondary", "SP_ATOPROF")),
+}
+
+
+def label_month(family: str) -> Column:
+    """The yyyyMM text whose snapshot labels a claim of the family."""
+    if family == "PA":
+        return F.col("PA_CMP")
+    if family == "SP":
+        return padded_month("SP_AA", "SP_MM")
+    return padded_month("ANO_CMPT", "MES_CMPT")
+
+
+def unresolved_codes(scoped: DataFrame, family: str, tables: LabelTables) -> DataFrame:
+    """``role, code`` of the procedure codes that get no label, as
+    ``unresolved_procedures`` finds them in the finished report, but computed
+    from the distinct (code, month) pairs of the claims: the aggregate
+    combines map-side, so the audit reads two or three columns and never
+    repeats the full labelling."""
+    parts = []
+    for role, code in PROCEDURE_ROLES[family]:
+        pairs = scoped.select(F.col(code).alias("code"), label_month(family).alias("month")).distinct()
+        labelled = join_procedure(pairs, tables, "code", "month", "p")
+        parts.append(
+            labelled.filter(F.col("p_label").isNull()).select(
+                F.lit("main" if role == "procedure" else role).alias("role"), "code"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
 
 
 def build_report(
@@ -171,7 +214,7 @@ def build_report(
     check_snapshots(tables, required_versions(selected, family), on_incomplete)
     scoped = scope_filter(selected, prov_col, estab_col, municipalities, establishments)
     report = enrich(family, scoped, tables).select(*REPORT_COLUMNS[family])
-    unresolved = _audit(report, family)
+    unresolved = unresolved_codes(scoped, family, tables)
     if audit:
         codes = unresolved.orderBy("role", "code").limit(50).collect()
         if codes:

@@ -14,7 +14,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import MONTH_PATTERN
 
 # <type: 2 letters><state: 2 letters><yyMM><optional part letters>.dbc
 FILE_NAME_PATTERN = r"(?i)^([a-z]{2})([a-z]{2})([0-9]{2})([0-9]{2})([a-z]*)\.dbc$"
@@ -29,22 +28,30 @@ def _list(values: str | Iterable[str] | None) -> list[str] | None:
     return [values] if isinstance(values, str) else list(values)
 
 
+def _name(name: Column | str) -> Column:
+    return F.col(name) if isinstance(name, str) else name
+
+
 def file_month(name: Column | str, pattern: str = FILE_NAME_PATTERN) -> Column:
     """yyyyMM of a claim or registry file name (century 20), NULL when the
-    name does not parse or the month is not 01-12."""
-    name = F.col(name) if isinstance(name, str) else name
-    ym = F.concat(F.lit("20"), F.regexp_extract(name, pattern, 3), F.regexp_extract(name, pattern, 4))
-    return F.when(name.rlike(pattern) & ym.rlike(MONTH_PATTERN), ym)
+    name does not parse or the month is not 01-12. One regular-expression
+    test per row; the parts of a matching name sit at fixed positions."""
+    name = _name(name)
+    month = F.substring(name, 7, 2)
+    return F.when(
+        name.rlike(pattern) & (month >= "01") & (month <= "12"),
+        F.concat(F.lit("20"), F.substring(name, 5, 4)),
+    )
 
 
 def file_type(name: Column | str, pattern: str = FILE_NAME_PATTERN) -> Column:
-    name = F.col(name) if isinstance(name, str) else name
-    return F.when(name.rlike(pattern), F.upper(F.regexp_extract(name, pattern, 1)))
+    name = _name(name)
+    return F.when(name.rlike(pattern), F.upper(F.substring(name, 1, 2)))
 
 
 def file_state(name: Column | str, pattern: str = FILE_NAME_PATTERN) -> Column:
-    name = F.col(name) if isinstance(name, str) else name
-    return F.when(name.rlike(pattern), F.upper(F.regexp_extract(name, pattern, 2)))
+    name = _name(name)
+    return F.when(name.rlike(pattern), F.upper(F.substring(name, 3, 2)))
 
 
 def month_start(ym: str | Column) -> Column:
