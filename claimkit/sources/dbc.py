@@ -251,12 +251,13 @@ def list_dbc_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dbc_columns(files: DataFrame) -> list[str]:
-    """Union of the field names of all files, in order of first appearance
-    (by position, then file). Only the header bytes of each file leave the
-    scan, and only one row per distinct name reaches the driver."""
+    """Union of the field names of all files, in order of first appearance:
+    the fields of the first file (by path) in their order, then those that
+    later files add. Only the header bytes of each file leave the scan, and
+    only one row per distinct name reaches the driver."""
     heads = files.select("path", F.substring("content", 1, HEADER_BYTES).alias("head"))
     names = heads.mapInArrow(_header_batches, "path string, ordinal int, name string")
-    first = names.groupBy("name").agg(F.min(F.struct("ordinal", "path")).alias("seen"))
+    first = names.groupBy("name").agg(F.min(F.struct("path", "ordinal")).alias("seen"))
     return [r["name"] for r in first.orderBy("seen").collect()]
 
 
