@@ -195,11 +195,28 @@ def decode_file(content: bytes, encoding: str = ENCODING) -> tuple[list[str], It
     return [f[0] for f in fields], rows()
 
 
+def read_head(path: str, size: int = HEADER_BYTES) -> bytes | None:
+    """The first ``size`` bytes of a file given by URI, read through the
+    file systems Arrow knows (local, HDFS, S3, GCS); None when the scheme
+    is not one of them."""
+    try:
+        from pyarrow import fs
+
+        filesystem, inner = fs.FileSystem.from_uri(path)
+        with filesystem.open_input_stream(inner) as f:
+            return f.read(size)
+    except (ImportError, OSError, ValueError, pa.ArrowException):
+        return None
+
+
 def _header_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths, heads = batch.column("path").to_pylist(), batch.column("head").to_pylist()
+        paths = batch.column("path").to_pylist()
+        heads = [read_head(p) for p in paths]
         names, order, files = [], [], []
         for path, head in zip(paths, heads):
+            if head is None:
+                raise DbcFormatError(f"cannot open {path} to read its header")
             for i, (name, _kind, _width) in enumerate(header_fields(head)):
                 files.append(path)
                 order.append(i)
@@ -253,10 +270,10 @@ def list_dbc_files(spark: SparkSession, path: str) -> DataFrame:
 def dbc_columns(files: DataFrame) -> list[str]:
     """Union of the field names of all files, in order of first appearance:
     the fields of the first file (by path) in their order, then those that
-    later files add. Only the header bytes of each file leave the scan, and
-    only one row per distinct name reaches the driver."""
-    heads = files.select("path", F.substring("content", 1, HEADER_BYTES).alias("head"))
-    names = heads.mapInArrow(_header_batches, "path string, ordinal int, name string")
+    later files add. The file source lists paths only (its content column
+    is pruned), each task reads the first bytes of its files, and only one
+    row per distinct name reaches the driver."""
+    names = files.select("path").mapInArrow(_header_batches, "path string, ordinal int, name string")
     first = names.groupBy("name").agg(F.min(F.struct("path", "ordinal")).alias("seen"))
     return [r["name"] for r in first.orderBy("seen").collect()]
 
