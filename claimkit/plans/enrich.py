@@ -158,6 +158,7 @@ def enrich_outpatient(
     'Nao informado'. ``keep`` lists raw columns to carry through after the
     report columns.
     """
+    tables.prepare("procedures", "diagnoses", "occupations", "municipalities", "establishments")
     df = claim_filters(facts, "PA_UFMUN", "PA_CODUNI", municipalities, establishments)
     raw = ["PA_CODUNI", "PA_MUNPCN", "PA_MVM", "PA_CMP", "PA_PROC_ID", "PA_CIDPRI", "PA_CBOCOD", "PA_DOCORIG",
            "PA_QTDAPR", "PA_QTDPRO", "PA_VALAPR", "PA_VALPRO"]
@@ -201,6 +202,7 @@ def enrich_admissions(
     MES_CMPT padded to two digits. Residence code 999999 names four residence
     fields 'Nao informado' and leaves the region NULL.
     """
+    tables.prepare("procedures", "diagnoses", "municipalities", "establishments")
     df = claim_filters(facts, "MUNIC_MOV", "CNES", municipalities, establishments)
     raw = ["CNES", "MUNIC_RES", "N_AIH", "PROC_REA", "DIAG_PRINC", "VAL_TOT"]
     df = _with_keys(df, list(dict.fromkeys(raw + list(keep))), "MUNIC_RES", "MUNIC_MOV", padded_month("ANO_CMPT", "MES_CMPT"))
@@ -250,6 +252,7 @@ def enrich_services(
     SP_MM). The occupation is labelled ``code-name``. Residence code 999999
     gets no special name.
     """
+    tables.prepare("procedures", "diagnoses", "occupations", "municipalities", "establishments")
     df = claim_filters(facts, "SP_M_HOSP", "SP_CNES", municipalities, establishments)
     raw = ["SP_CNES", "SP_DTINTER", "SP_NAIH", "SP_PROCREA", "SP_ATOPROF", "SP_CIDPRI", "SP_PF_CBO", "IN_TP_VAL",
            "SP_QT_PROC", "SP_QTD_ATO", "SP_U_AIH", "SP_VALATO"]

@@ -7,6 +7,7 @@ families, or joins the same dimension twice, reads the code tables once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -98,6 +99,25 @@ class LabelTables:
             "establishments",
         )
 
+    def prepare(self, *names: str) -> LabelTables:
+        """Build the named lookups (``procedures``, ``diagnoses``,
+        ``occupations``, ``municipalities``, ``establishments``) at once.
+        They are independent small jobs, so they are submitted from separate
+        driver threads and Spark runs them side by side; the snapshot catalog
+        they share is built first."""
+        pending = [n for n in names if n not in self.__dict__]
+        if not pending:
+            return self
+        if any(n in ("procedures", "diagnoses", "occupations") for n in pending):
+            _ = self.catalog
+        if len(pending) == 1:
+            getattr(self, pending[0])
+            return self
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            for f in [pool.submit(getattr, self, n) for n in pending]:
+                f.result()
+        return self
+
     def release(self) -> None:
         """Drop the persisted lookups."""
         for lk in self._built:
