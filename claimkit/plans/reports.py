@@ -26,7 +26,7 @@ from ..operators.filters import scope_filter
 from ..sources.catalog import CLAIM_FILE_PATTERN, file_month, file_state, missing_months
 from ..sources.sinks import write_report_csv
 from ..sources.snapshots import IncompleteSnapshotError, snapshot_completeness
-from ..specs import CSV_NAMES, PROVIDER_COLUMNS, REPORT_COLUMNS
+from ..specs import CSV_NAMES, PROVIDER_COLUMNS, REPORT_COLUMNS, REQUIRED_COLUMNS
 from .enrich import enrich, join_procedure
 from .labels import LabelTables
 
@@ -283,3 +283,52 @@ def report_files(
     return build_report(
         family, selected, tables, municipalities, establishments, on_incomplete, audit, save_csv, csv_folder
     )
+
+
+def family_file_pattern(family: str, states: str | Iterable[str] | None) -> str:
+    """Case-insensitive pattern of the family's file names for the states
+    (``None`` = any state): ``<family><UF><yyMM>[part].dbc``."""
+    wanted = _states(states)
+    state = "[a-z]{2}" if wanted is None else "(" + "|".join(wanted) + ")"
+    return f"(?i)^{family}{state}[0-9]{{4}}[a-z]?\\.dbc$"
+
+
+def report_folder(
+    family: str,
+    spark,
+    path: str,
+    tables: LabelTables,
+    states: str | Iterable[str] | None,
+    municipalities: str | Iterable[str] | None = None,
+    establishments: str | Iterable[str] | None = None,
+    on_incomplete: str = "fail",
+    audit: bool = True,
+    save_csv: bool = False,
+    csv_folder: str | None = None,
+    staging: str | None = None,
+) -> ReportResult:
+    """The family's report over the raw ``.dbc`` files under ``path`` for the
+    states, with no month range.
+
+    Files are chosen by name before any is read, decoded once and landed in
+    a staging table partitioned by state and month (``staging``, by default
+    a fresh folder under the checkpoint folder); the report then reads the
+    staged rows. The staged table cuts the decoding out of the lineage, so
+    the audits and the report never decode a file twice and a lost executor
+    costs a re-read of Parquet, not a re-decode."""
+    from ..session import run_folder
+    from ..sources.dbc import scan_dbc
+    from ..sources.landing import land_claims
+
+    raw = scan_dbc(spark, path, name_pattern=family_file_pattern(family, states))
+    target = staging or f"{run_folder(spark, 'staged_' + family.lower())}/table"
+    if not raw.columns[1:]:
+        # No file: an empty table of the family's columns gives the report
+        # its full schema.
+        names = ["source_file", *REQUIRED_COLUMNS[family]]
+        staged = spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
+    else:
+        staged = land_claims(raw, family, target, states=states)
+    return report_files(
+        family, staged, tables, states, municipalities, establishments, on_incomplete, audit, save_csv, csv_folder
+    )

@@ -278,17 +278,31 @@ def dbc_columns(files: DataFrame) -> list[str]:
     return [r["name"] for r in first.orderBy("seen").collect()]
 
 
+def select_dbc_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
+    """``path, content`` of the ``.dbc`` files under ``path`` whose name
+    matches ``name_pattern``. The names are matched on the listing alone
+    (no file is read), and only the matching files are then loaded."""
+    listed = list_dbc_files(spark, path).select("path")
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    chosen = [r["path"] for r in listed.filter(name.rlike(name_pattern)).collect()]
+    if not chosen:
+        return spark.createDataFrame([], "path string, content binary")
+    return spark.read.format("binaryFile").load(chosen).select("path", "content")
+
+
 def scan_dbc(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] | None = None,
     encoding: str = ENCODING,
+    name_pattern: str | None = None,
 ) -> DataFrame:
     """Every record of every ``.dbc`` file under ``path`` as one table:
     ``source_file`` (the file's name) then one text column per field. With
     ``columns`` (for instance a claim family's required columns) the header
-    pass is skipped and fields absent from a file are NULL for its rows."""
-    files = list_dbc_files(spark, path)
-    wanted = list(columns) if columns is not None else dbc_columns(files)
+    pass is skipped and fields absent from a file are NULL for its rows.
+    With ``name_pattern`` only files whose name matches are read."""
+    files = list_dbc_files(spark, path) if name_pattern is None else select_dbc_files(spark, path, name_pattern)
+    wanted = list(columns) if columns is not None else (dbc_columns(files) if files.select("path").take(1) else [])
     schema = StructType([StructField("source_file", StringType())] + [StructField(c, StringType()) for c in wanted])
     return files.mapInArrow(_decode_batches(wanted, encoding), schema)
