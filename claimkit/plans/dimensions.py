@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import rtrim_white_space, trim_white_space
@@ -219,3 +219,33 @@ def dim_establishment(
         F.lit(month).cast("string").alias("COMPETEN"),
         code_label("CNES", rtrim_white_space("FANTASIA")).alias("establishment"),
     )
+
+
+def procedure_label_history(dim: DataFrame) -> DataFrame:
+    """When each procedure's labels changed: one row per run of consecutive
+    snapshot months (consecutive in the list of months the dimension holds)
+    in which the code kept all seven labels, with the run's first and last
+    month. A code that is renamed, regrouped or refunded starts a new run;
+    one that disappears and returns starts a new run on its return.
+
+    The months are ranked once (a few dozen rows, broadcast); the runs are
+    found per code with a window partitioned by code, so no single task
+    sees more than one code's history."""
+    labels = [c for c in PROCEDURE_DIM_COLUMNS if c not in ("version", "procedure_code")]
+    months = dim.select("version").distinct().withColumn("_rank", F.dense_rank().over(Window.orderBy("version")))
+    ranked = dim.join(F.broadcast(months), "version").withColumn("_labels", F.struct(*labels))
+    w = Window.partitionBy("procedure_code").orderBy("_rank")
+    runs = ranked.withColumn(
+        "_new",
+        (
+            F.lag("_rank").over(w).isNull()
+            | (F.col("_rank") != F.lag("_rank").over(w) + 1)
+            | ~F.col("_labels").eqNullSafe(F.lag("_labels").over(w))
+        ).cast("int"),
+    ).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    out = runs.groupBy("procedure_code", "_run").agg(
+        F.min("version").alias("first_version"),
+        F.max("version").alias("last_version"),
+        F.min("_labels").alias("_labels"),
+    )
+    return out.select("procedure_code", "first_version", "last_version", *[F.col(f"_labels.{c}").alias(c) for c in labels])

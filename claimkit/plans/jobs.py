@@ -214,6 +214,12 @@ def dim_procedure(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.dim_procedure(read_table(spark, folder, "code_table_lines"))
 
 
+def procedure_label_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive snapshot months in which each procedure kept its
+    labels: when codes were renamed, regrouped or refunded."""
+    return dimensions.procedure_label_history(label_tables(spark, folder).procedure_dimension)
+
+
 def dim_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.dim_diagnosis(read_table(spark, folder, "code_table_lines"))
 
