@@ -62,26 +62,33 @@ def write_report_csv(report: DataFrame, family: str, path: str) -> bool:
     """Write a report as a folder of ';'-separated CSV parts with a header of
     display names, NULL as an empty field and decimal commas. Nothing is
     written when the report is empty (one probe that stops at the first
-    row). Returns whether anything was written."""
+    row). An existing ``path`` is an error: nothing is ever replaced.
+    Returns whether anything was written."""
     if report.isEmpty():
         return False
-    csv_frame(report, family).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    csv_frame(report, family).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return True
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], max_records_per_file: int = 5_000_000) -> None:
-    """Parquet partitioned by ``partition_by``, replacing only the partitions
-    this write produces (dynamic overwrite). Rows are sorted by partition
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str],
+    max_records_per_file: int = 5_000_000,
+    replace_partitions: bool = True,
+) -> None:
+    """Parquet partitioned by ``partition_by``. With ``replace_partitions``
+    the partitions this write produces replace their earlier contents and
+    no other partition is touched (dynamic overwrite, committed at the end
+    of the job); otherwise rows are only added. Rows are sorted by partition
     within each task instead of being shuffled, so each task writes one file
     per partition it holds."""
-    (
-        df.sortWithinPartitions(*partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    writer = df.sortWithinPartitions(*partition_by).write.option("maxRecordsPerFile", max_records_per_file)
+    if replace_partitions:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_by: list[str]) -> DataFrame:
