@@ -6,18 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the plans are written for: adaptive execution (runtime
-# re-planning, skewed-partition splitting, partition coalescing) and UTC
-# session time.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from claimkit.sources.snapshots import (
+    IncompleteSnapshotError,
+    require_complete,
     scan_fixed_width,
     scan_layout,
     scan_snapshot_lines,
@@ -80,3 +82,8 @@ def test_completeness_lists_missing_members_and_absent_months(spark, lines):
     assert ("202201", "tb_grupo.txt") not in got
     assert ("202201", "tb_cid.txt") in got
     assert len([g for g in got if g[0] == "202201"]) == len(SNAPSHOT_MEMBERS) - 2
+
+
+def test_require_complete_raises_on_gaps(spark, lines):
+    with pytest.raises(IncompleteSnapshotError):
+        require_complete(lines, ["202112"])
