@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and where they keep their state."""
+"""Where the jobs keep their state: the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
