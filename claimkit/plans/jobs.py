@@ -67,6 +67,7 @@ SCHEDULED_ON_INCOMPLETE = "warn"
 
 
 def label_tables(spark: SparkSession, folder: str) -> LabelTables:
+    """The label lookups of a folder, built lazily; gaps warn (see SCHEDULED_ON_INCOMPLETE)."""
     return LabelTables(
         read_table(spark, folder, "code_table_lines"),
         read_table(spark, folder, "municipalities"),
@@ -77,6 +78,7 @@ def label_tables(spark: SparkSession, folder: str) -> LabelTables:
 
 
 def claims(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    """The claim table of a family (PA, RD, RJ or SP)."""
     return read_table(spark, folder, FAMILY_TABLES[family])
 
 
@@ -211,6 +213,8 @@ def scan_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_procedure(spark: SparkSession, folder: str) -> DataFrame:
+    """Procedure labels per snapshot month: label, group, sub-group, form, complexity,
+    funding and sub-funding, from complete archives only."""
     return dimensions.dim_procedure(read_table(spark, folder, "code_table_lines"))
 
 
@@ -221,18 +225,23 @@ def procedure_label_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis code and code-name label per snapshot month."""
     return dimensions.dim_diagnosis(read_table(spark, folder, "code_table_lines"))
 
 
 def dim_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupation code, name and code-name label per snapshot month."""
     return dimensions.dim_occupation(read_table(spark, folder, "code_table_lines"))
 
 
 def dim_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per municipality with its micro-region, meso-region, state and region."""
     return dimensions.dim_municipality(read_table(spark, folder, "municipalities"))
 
 
 def dim_establishment(spark: SparkSession, folder: str) -> DataFrame:
+    """Establishments of the latest registry month labelled with their trade names;
+    fails when that month lacks states."""
     return dimensions.dim_establishment(
         read_table(spark, folder, "establishment_registry"), read_table(spark, folder, "establishment_names")
     )
@@ -277,18 +286,22 @@ def incremental_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outpatient row labelled from its service month's snapshot."""
     return enrich.enrich_outpatient(claims(spark, folder, "PA"), label_tables(spark, folder))
 
 
 def enrich_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every approved admission labelled from its processing month's snapshot."""
     return enrich.enrich_admissions(claims(spark, folder, "RD"), label_tables(spark, folder))
 
 
 def enrich_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected admission labelled like the approved ones."""
     return enrich.enrich_rejections(claims(spark, folder, "RJ"), label_tables(spark, folder))
 
 
 def enrich_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Every professional-service row labelled, both procedure roles included."""
     return enrich.enrich_services(claims(spark, folder, "SP"), label_tables(spark, folder))
 
 
@@ -368,18 +381,22 @@ def _land(spark: SparkSession, folder: str, family: str) -> DataFrame:
 
 
 def land_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient rows of the processing window staged by state and month."""
     return _land(spark, folder, "PA")
 
 
 def land_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved-admission rows of the processing window staged by state and month."""
     return _land(spark, folder, "RD")
 
 
 def land_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected-admission rows of the processing window staged by state and month."""
     return _land(spark, folder, "RJ")
 
 
 def land_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Professional-service rows of the processing window staged by state and month."""
     return _land(spark, folder, "SP")
 
 
@@ -402,10 +419,13 @@ def _stream_land(spark: SparkSession, folder: str, family: str) -> DataFrame:
 
 
 def stream_land_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient rows staged by a restartable stream, unparseable names quarantined."""
     return _stream_land(spark, folder, "PA")
 
 
 def stream_land_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Professional-service rows staged by a restartable stream, unparseable names
+    quarantined."""
     return _stream_land(spark, folder, "SP")
 
 
@@ -457,6 +477,7 @@ def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registry month, how many states sent files and whether all did."""
     return dimensions.registry_completeness(read_table(spark, folder, "establishment_registry"))
 
 
@@ -540,34 +561,42 @@ def _report_files(spark: SparkSession, folder: str, family: str) -> DataFrame:
 
 
 def report_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    """The outpatient report for all states over the processing window."""
     return _report(spark, folder, "PA")
 
 
 def report_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The approved-admissions report for all states over the processing window."""
     return _report(spark, folder, "RD")
 
 
 def report_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected-admissions report for all states over the processing window."""
     return _report(spark, folder, "RJ")
 
 
 def report_services(spark: SparkSession, folder: str) -> DataFrame:
+    """The professional-services report for all states over the processing window."""
     return _report(spark, folder, "SP")
 
 
 def report_outpatient_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The outpatient report over every file of every state, any month."""
     return _report_files(spark, folder, "PA")
 
 
 def report_admissions_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The approved-admissions report over every file of every state, any month."""
     return _report_files(spark, folder, "RD")
 
 
 def report_rejections_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected-admissions report over every file of every state, any month."""
     return _report_files(spark, folder, "RJ")
 
 
 def report_services_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The professional-services report over every file of every state, any month."""
     return _report_files(spark, folder, "SP")
 
 
