@@ -64,89 +64,113 @@ def expand_lengths(compact: bytes) -> list[int]:
     return lengths
 
 
-class Huffman:
-    """A canonical code: counts per length and symbols in code order."""
-
-    def __init__(self, lengths: Sequence[int]) -> None:
-        self.count = [0] * (MAX_BITS + 1)
-        for n in lengths:
-            self.count[n] += 1
-        offsets = [0] * (MAX_BITS + 2)
-        for n in range(1, MAX_BITS + 1):
-            offsets[n + 1] = offsets[n] + self.count[n]
-        self.symbol = [0] * len(lengths)
-        for sym, n in enumerate(lengths):
-            if n:
-                self.symbol[offsets[n]] = sym
-                offsets[n] += 1
-
-
-LITERALS = Huffman(expand_lengths(LITERAL_LENGTHS))
-LENGTHS = Huffman(expand_lengths(LENGTH_LENGTHS))
-DISTANCES = Huffman(expand_lengths(DISTANCE_LENGTHS))
-
-
-class _Bits:
-    """Bits of a byte string, least significant bit of each byte first."""
-
-    __slots__ = ("data", "pos", "buf", "cnt")
-
-    def __init__(self, data: bytes, pos: int) -> None:
-        self.data, self.pos, self.buf, self.cnt = data, pos, 0, 0
-
-    def bits(self, n: int) -> int:
-        while self.cnt < n:
-            if self.pos >= len(self.data):
-                raise DbcFormatError("compressed stream ends early")
-            self.buf |= self.data[self.pos] << self.cnt
-            self.pos += 1
-            self.cnt += 8
-        value = self.buf & ((1 << n) - 1)
-        self.buf >>= n
-        self.cnt -= n
-        return value
-
-    def decode(self, h: Huffman) -> int:
-        """One symbol; the format stores code bits inverted."""
-        code = first = index = 0
-        for n in range(1, MAX_BITS + 1):
-            code |= self.bits(1) ^ 1
-            count = h.count[n]
-            if code < first + count:
-                return h.symbol[index + code - first]
-            index += count
-            first = (first + count) << 1
-            code <<= 1
-        raise DbcFormatError("invalid Huffman code")
+def decode_table(lengths: Sequence[int]) -> list[tuple[int, int]]:
+    """``(symbol, code length)`` for every value of the next ``MAX_BITS``
+    bits of the stream. Codes are canonical (by length, then symbol), stored
+    first bit first and inverted, and the stream is read from the least
+    significant bit of each byte, so a code of ``n`` bits fixes the low
+    ``n`` bits of the index and leaves the others free."""
+    table: list[tuple[int, int]] = [(-1, 0)] * (1 << MAX_BITS)
+    code = 0
+    for n in range(1, MAX_BITS + 1):
+        for sym, k in enumerate(lengths):
+            if k != n:
+                continue
+            low = 0
+            for j in range(n):
+                low |= (((code >> (n - 1 - j)) & 1) ^ 1) << j
+            for high in range(1 << (MAX_BITS - n)):
+                table[low | (high << n)] = (sym, n)
+            code += 1
+        code <<= 1
+    return table
+
+
+LITERAL_TABLE = decode_table(expand_lengths(LITERAL_LENGTHS))
+LENGTH_TABLE = decode_table(expand_lengths(LENGTH_LENGTHS))
+DISTANCE_TABLE = decode_table(expand_lengths(DISTANCE_LENGTHS))
+_MASK = (1 << MAX_BITS) - 1
 
 
 def explode(data: bytes, pos: int = 0) -> bytes:
-    """Decompress one imploded stream starting at ``pos``."""
+    """Decompress one imploded stream starting at ``pos``.
+
+    The bit buffer is kept at 32 bits or more (zeros past the end of the
+    input), so each step is a table lookup and a shift; running past the
+    real input is detected by counting the bits used."""
     if len(data) < pos + 2:
         raise DbcFormatError("compressed stream too short")
     coded_literals, dict_bits = data[pos], data[pos + 1]
     if coded_literals not in (0, 1) or dict_bits not in (4, 5, 6):
         raise DbcFormatError("unknown implode parameters")
-    bits = _Bits(data, pos + 2)
+    end = len(data)
+    at = pos + 2
+    available = (end - at) * 8
+    buf = cnt = used = 0
     out = bytearray()
+    dict_mask = (1 << dict_bits) - 1
+    lit_table, len_table, dist_table = LITERAL_TABLE, LENGTH_TABLE, DISTANCE_TABLE
     while True:
-        if bits.bits(1):
-            sym = bits.decode(LENGTHS)
-            length = LENGTH_BASE[sym] + bits.bits(LENGTH_EXTRA[sym])
+        if cnt < 32:
+            chunk = data[at:at + 4]
+            buf |= int.from_bytes(chunk.ljust(4, b"\0"), "little") << cnt
+            at += 4
+            cnt += 32
+        if used > available:
+            raise DbcFormatError("compressed stream ends early")
+        flag = buf & 1
+        buf >>= 1
+        if flag:
+            sym, n = len_table[buf & _MASK]
+            buf >>= n
+            extra = LENGTH_EXTRA[sym]
+            length = LENGTH_BASE[sym] + (buf & ((1 << extra) - 1))
+            buf >>= extra
+            cnt -= 1 + n + extra
+            used += 1 + n + extra
             if length == END_OF_STREAM:
+                if used > available:
+                    raise DbcFormatError("compressed stream ends early")
                 return bytes(out)
-            extra = 2 if length == 2 else dict_bits
-            distance = (bits.decode(DISTANCES) << extra) + bits.bits(extra) + 1
+            if cnt < 32:
+                buf |= int.from_bytes(data[at:at + 4].ljust(4, b"\0"), "little") << cnt
+                at += 4
+                cnt += 32
+            dsym, n = dist_table[buf & _MASK]
+            buf >>= n
+            if length == 2:
+                low = buf & 3
+                buf >>= 2
+                distance = (dsym << 2) + low + 1
+                cnt -= n + 2
+                used += n + 2
+            else:
+                low = buf & dict_mask
+                buf >>= dict_bits
+                distance = (dsym << dict_bits) + low + 1
+                cnt -= n + dict_bits
+                used += n + dict_bits
             if distance > len(out):
                 raise DbcFormatError("match reaches before the start of the output")
             start = len(out) - distance
             if distance >= length:
                 out += out[start:start + length]
             else:
-                for i in range(length):
-                    out.append(out[start + i])
+                piece = out[start:]
+                out += (piece * (length // distance + 1))[:length]
+        elif coded_literals:
+            sym, n = lit_table[buf & _MASK]
+            if sym < 0:
+                raise DbcFormatError("invalid Huffman code")
+            out.append(sym)
+            buf >>= n
+            cnt -= 1 + n
+            used += 1 + n
         else:
-            out.append(bits.decode(LITERALS) if coded_literals else bits.bits(8))
+            out.append(buf & 0xFF)
+            buf >>= 8
+            cnt -= 9
+            used += 9
 
 
 def header_fields(head: bytes) -> list[tuple[str, str, int]]:
