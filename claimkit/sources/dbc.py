@@ -187,6 +187,10 @@ def header_fields(head: bytes) -> list[tuple[str, str, int]]:
     return fields
 
 
+def _clean(text: str, is_text: bool) -> str | None:
+    return (text.rstrip() if is_text else text.strip()) or None
+
+
 def decode_file(content: bytes, encoding: str = ENCODING) -> tuple[list[str], Iterator[list[str | None]]]:
     """Field names and an iterator over the records of one file, every value
     as text: right-trimmed for character fields, trimmed for the others, and
@@ -203,18 +207,23 @@ def decode_file(content: bytes, encoding: str = ENCODING) -> tuple[list[str], It
         at += width
 
     def rows() -> Iterator[list[str | None]]:
+        body = records[: n_records * record_len]
+        text = body.decode(encoding)
+        if len(text) != len(body):
+            # A multi-byte encoding: positions are bytes, so cut before decoding.
+            for i in range(n_records):
+                rec = body[i * record_len:(i + 1) * record_len]
+                if len(rec) < record_len or rec[0] == 0x1A:
+                    return
+                if rec[0] != 0x2A:
+                    yield [_clean(rec[lo:hi].decode(encoding), t) for lo, hi, t in spans]
+            return
         for i in range(n_records):
-            rec = records[i * record_len:(i + 1) * record_len]
-            if len(rec) < record_len or rec[0] == 0x1A:
+            rec = text[i * record_len:(i + 1) * record_len]
+            if len(rec) < record_len or rec[0] == "\x1a":
                 return
-            if rec[0] == 0x2A:
-                continue
-            row = []
-            for lo, hi, is_text in spans:
-                text = rec[lo:hi].decode(encoding)
-                text = text.rstrip() if is_text else text.strip()
-                row.append(text or None)
-            yield row
+            if rec[0] != "*":
+                yield [(rec[lo:hi].rstrip() if t else rec[lo:hi].strip()) or None for lo, hi, t in spans]
 
     return [f[0] for f in fields], rows()
 
