@@ -1,5 +1,6 @@
 """Monthly code-table archives (``TabelaUnificada_<yyyyMM>_v<stamp>.zip``)
-read straight from storage into the line table the snapshot operators use.
+read straight from storage into the line table the snapshot operators use,
+either as ZIP files or already unpacked into one folder per archive.
 
 Each archive is opened in one task (``binaryFile`` source, then
 ``mapInArrow`` with the standard ``zipfile`` module); every line of every
@@ -67,3 +68,37 @@ def read_snapshot_archives(spark: SparkSession, path: str) -> DataFrame:
         .select("path", "content")
     )
     return files.mapInArrow(_lines, LINE_SCHEMA)
+
+
+def file_lines(archive: str, member: str, content: bytes) -> Iterator[tuple[str, str, int, bytes]]:
+    """``(archive, member, line_no, line)`` for every line of one file."""
+    lines = content.split(b"\n")
+    if lines and lines[-1] == b"":
+        lines.pop()
+    for i, line in enumerate(lines, start=1):
+        yield archive, member, i, line
+
+
+def _folder_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            parts = path.rstrip("/").split("/")
+            chunk = [dict(zip(_ARROW_SCHEMA.names, r)) for r in file_lines(parts[-2], parts[-1], content)]
+            for at in range(0, len(chunk), BATCH_ROWS):
+                yield pa.RecordBatch.from_pylist(chunk[at:at + BATCH_ROWS], _ARROW_SCHEMA)
+
+
+def read_unpacked_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of archives unpacked into folders under ``path``: each
+    ``.txt`` file is a member, and the folder holding it names the archive
+    (``.../TabelaUnificada_202201_v2201191116.zip/tb_grupo.txt`` or the same
+    without ``.zip``). Files are read as bytes, so Latin-1 text is decoded
+    later exactly as for the stored table."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.[tT][xX][tT]")
+        .load(path)
+        .select("path", "content")
+    )
+    return files.mapInArrow(_folder_lines, LINE_SCHEMA)

@@ -7,7 +7,7 @@ import os
 import tempfile
 import zipfile
 
-from claimkit.sources.archives import read_snapshot_archives
+from claimkit.sources.archives import read_snapshot_archives, read_unpacked_archives
 from claimkit.sources.dbc import (
     DISTANCE_LENGTHS,
     LENGTH_LENGTHS,
@@ -117,3 +117,13 @@ def test_archives_round_trip(spark):
     got = sorted(rows(read_snapshot_archives(spark, folder)))
     assert got == [(name, "tb_grupo.txt", 1, bytearray(b"01A\xc7\xc3O  \r")), (name, "tb_grupo.txt", 2, bytearray(b"02B")),
                    (name, "tb_grupo_layout.txt", 1, bytearray(b"Coluna,Tamanho"))]
+
+
+def test_unpacked_archives_keep_latin1_bytes(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    name = "TabelaUnificada_202201_v1.zip"
+    os.makedirs(os.path.join(folder, name))
+    with open(os.path.join(folder, name, "tb_grupo.txt"), "wb") as f:
+        f.write(b"01A\xc7\xc3O  \r\n02B\r\n")
+    got = sorted(rows(read_unpacked_archives(spark, folder)))
+    assert got == [(name, "tb_grupo.txt", 1, bytearray(b"01A\xc7\xc3O  \r")), (name, "tb_grupo.txt", 2, bytearray(b"02B\r"))]
