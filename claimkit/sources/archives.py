@@ -34,15 +34,7 @@ def archive_lines(name: str, content: bytes) -> Iterator[tuple[str, str, int, by
         for info in z.infolist():
             if info.is_dir():
                 continue
-            member = info.filename.rsplit("/", 1)[-1]
-            data = z.read(info)
-            if not data:
-                continue
-            lines = data.split(b"\n")
-            if lines and lines[-1] == b"":
-                lines.pop()
-            for i, line in enumerate(lines, start=1):
-                yield name, member, i, line
+            yield from file_lines(name, info.filename.rsplit("/", 1)[-1], z.read(info))
 
 
 def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
