@@ -625,8 +625,9 @@ _CSV_FIELD = r'(?:^|;)("(?:[^"]|"")*"|[^;"]*)'
 
 
 def _unquote(field):
+    """The value of a written CSV field: quotes removed, doubled quotes undone."""
     return F.when(
-        field.startswith('"'), F.regexp_replace(F.expr("substring(_f, 2, length(_f) - 2)"), '""', '"')
+        field.startswith('"'), F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
     ).otherwise(field)
 
 
@@ -646,9 +647,8 @@ def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     def at(name: str):
         return F.get(F.col("fields"), headers.index(name))
 
-    aih = fields.select(at("aih_number").alias("_f"), at("value_total").alias("v"), at("establishment").alias("e"))
-    return aih.select(
-        _unquote(F.col("_f")).alias("aih_number"),
-        F.col("v").alias("value_total_text"),
-        F.col("e").alias("establishment_text"),
+    return fields.select(
+        _unquote(at("aih_number")).alias("aih_number"),
+        at("value_total").alias("value_total_text"),
+        at("establishment").alias("establishment_text"),
     )
