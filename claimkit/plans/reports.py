@@ -1,11 +1,13 @@
 """End-to-end reports: select claim files, scope, label, audit, write.
 
-One function serves every family and both ways of choosing files:
+One plan serves every family and every way of choosing files:
 
 * by month range (``report``): files whose name month lies in the range,
   with a gap check against the published listing;
-* by folder (``report_files``): every file of the family for the given
-  states, whatever its month.
+* by state only (``report_files``): every file of the family for the given
+  states, whatever its month;
+* from a folder of raw ``.dbc`` files (``report_folder``): files chosen by
+  name, decoded once into a staging table, then as ``report_files``.
 
 Claims arrive either as the raw decoded table (with a ``source_file``
 column to parse) or as a landed table partitioned by ``uf`` and ``ym``; in
