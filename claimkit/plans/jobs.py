@@ -36,7 +36,7 @@ from ..session import run_folder
 from ..sources import catalog as catalog_ops
 from ..sources import landing, sinks, snapshots
 from ..sources.tables import FAMILY_TABLES, read_table, stream_glob
-from ..specs import ADMISSION_HEADERS, STATES
+from ..specs import ADMISSION_HEADERS, REPORT_COLUMNS, STATES
 from ..streaming.enrich import stream_enrich
 from ..streaming.landing import stream_land
 from . import dimensions, enrich, incremental, quality, reports
@@ -429,17 +429,27 @@ def stream_land_services(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_land(spark, folder, "SP")
 
 
-def stream_enrich_admissions(spark: SparkSession, folder: str) -> DataFrame:
-    """Label approved admissions as a stream into a Parquet table, then read
-    the table back."""
-    name = FAMILY_TABLES["RD"]
-    base = run_folder(spark, "stream_enriched_rd")
+def _stream_enrich(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    name = FAMILY_TABLES[family]
+    base = run_folder(spark, "stream_enriched_" + family.lower())
     schema = read_table(spark, folder, name).schema
     query = stream_enrich(
-        spark, "RD", stream_glob(folder, name), schema, label_tables(spark, folder), f"{base}/table", f"{base}/checkpoint"
+        spark, family, stream_glob(folder, name), schema, label_tables(spark, folder), f"{base}/table", f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/table").select(*enrich.ADMISSION_COLUMNS)
+    return spark.read.parquet(f"{base}/table").select(*REPORT_COLUMNS[family])
+
+
+def stream_enrich_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Label approved admissions as a stream into a Parquet table, then read
+    the table back."""
+    return _stream_enrich(spark, folder, "RD")
+
+
+def stream_enrich_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Label professional services as a stream into a Parquet table, then
+    read the table back."""
+    return _stream_enrich(spark, folder, "SP")
 
 
 # Catalog and coverage ----------------------------------------------------------
