@@ -10,6 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ class LabelTables:
         self.expected_states = expected_states
         self.on_incomplete = on_incomplete
         self._built: list[Lookup] = []
+        self._cached: list[DataFrame] = []
 
     def _prepare(self, df: DataFrame, name: str) -> Lookup:
         lk = prepare_lookup(df, name)
@@ -63,9 +65,20 @@ class LabelTables:
         """Counted archives and layouts of the code-table snapshots."""
         return SnapshotCatalog.build(self.code_table_lines)
 
+    @cached_property
+    def snapshot_lines(self) -> DataFrame:
+        """The lines of the counted archives, read once and kept for the
+        eight code-table slices (a few dozen thousand lines per month, not
+        growing with the claims)."""
+        counted = sorted(self.catalog.archives.values())
+        lines = self.code_table_lines.filter(F.col("archive").isin(counted))
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(lines)
+        return lines
+
     @cached_property
     def procedure_dimension(self) -> DataFrame:
-        return dim_procedure(self.code_table_lines, self.catalog)
+        return dim_procedure(self.snapshot_lines, self.catalog)
 
     @cached_property
     def procedures(self) -> Lookup:
@@ -76,13 +89,13 @@ class LabelTables:
     @cached_property
     def diagnoses(self) -> Lookup:
         return self._prepare(
-            compact_versions(dim_diagnosis(self.code_table_lines, self.catalog), ["code"], ["label"]), "diagnoses"
+            compact_versions(dim_diagnosis(self.snapshot_lines, self.catalog), ["code"], ["label"]), "diagnoses"
         )
 
     @cached_property
     def occupations(self) -> Lookup:
         return self._prepare(
-            compact_versions(dim_occupation(self.code_table_lines, self.catalog), ["code"], ["name", "label"]), "occupations"
+            compact_versions(dim_occupation(self.snapshot_lines, self.catalog), ["code"], ["name", "label"]), "occupations"
         )
 
     @cached_property
@@ -109,7 +122,7 @@ class LabelTables:
         if not pending:
             return self
         if any(n in ("procedures", "diagnoses", "occupations") for n in pending):
-            _ = self.catalog
+            _ = self.snapshot_lines
         if len(pending) == 1:
             getattr(self, pending[0])
             return self
@@ -123,3 +136,6 @@ class LabelTables:
         for lk in self._built:
             lk.release()
         self._built.clear()
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
