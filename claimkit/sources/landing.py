@@ -124,3 +124,44 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
     return out
+
+
+def read_registry_files(
+    spark,
+    path: str,
+    file_type: str = "ST",
+    states: str | Iterable[str] | None = "all",
+    newer: bool = True,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Registry rows straight from the ``.dbc`` files under ``path``
+    (``<type><UF><yyMM>.dbc``): the files of one type for the latest month
+    (chosen over all states, before the state filter) or an inclusive month
+    range, for ``'all'`` or listed states. Files are chosen by name from the
+    listing alone, then only those are decoded. Unknown types are an
+    error."""
+    from .dbc import list_dbc_files, scan_dbc
+
+    kind = file_type.strip().upper()
+    if kind not in REGISTRY_TYPES:
+        raise ValueError(f"registry type must be one of {REGISTRY_TYPES}, not {file_type!r}")
+    names = list_dbc_files(spark, path).select(F.regexp_extract("path", r"([^/]*)$", 1).alias("name"))
+    of_type = names.filter(F.col("name").rlike(f"(?i)^{kind}[a-z]{{2}}[0-9]{{4}}\\.dbc$"))
+    month = F.concat(F.lit("20"), F.substring("name", 5, 4))
+    period = "[0-9]{4}"
+    if newer:
+        latest = of_type.agg(F.max(month).alias("ym")).first()["ym"]
+        if latest is None:
+            return scan_dbc(spark, path, name_pattern="(?!)")
+        period = latest[2:]
+    wanted = _states(states)
+    state = "[a-z]{2}" if wanted is None else "(" + "|".join(wanted) + ")"
+    rows = scan_dbc(spark, path, name_pattern=f"(?i)^{kind}{state}{period}\\.dbc$")
+    if not newer:
+        ym = F.concat(F.lit("20"), F.substring("source_file", 5, 4))
+        if start is not None:
+            rows = rows.filter(ym >= start)
+        if end is not None:
+            rows = rows.filter(ym <= end)
+    return rows

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import os
+
+import pytest
 import tempfile
 import zipfile
 
@@ -127,3 +129,23 @@ def test_unpacked_archives_keep_latin1_bytes(spark):
         f.write(b"01A\xc7\xc3O  \r\n02B\r\n")
     got = sorted(rows(read_unpacked_archives(spark, folder)))
     assert got == [(name, "tb_grupo.txt", 1, bytearray(b"01A\xc7\xc3O  \r")), (name, "tb_grupo.txt", 2, bytearray(b"02B\r"))]
+
+
+def test_registry_files_latest_month_before_the_state_filter(spark):
+    from claimkit.sources.landing import read_registry_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fields = [("CNES", "C", 7), ("COMPETEN", "C", 6)]
+    for name, cnes, month in [("STCE2211.dbc", b"1111111", b"202211"), ("STCE2212.dbc", b"2222222", b"202212"),
+                              ("STSP2212.dbc", b"3333333", b"202212"), ("STSP2301.dbc", b"4444444", b"202301"),
+                              ("LTCE2212.dbc", b"5555555", b"202212")]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(_dbc(fields, [b" " + cnes + month]))
+    latest_ce = rows(read_registry_files(spark, folder, "st", ["ce"]))
+    assert latest_ce == []  # the latest month (2023-01) has no file for CE
+    latest = rows(read_registry_files(spark, folder, "ST"))
+    assert latest == [("STSP2301.dbc", "4444444", "202301")]
+    ranged = sorted(rows(read_registry_files(spark, folder, "ST", ["CE", "SP"], newer=False, start="202212", end="202212")))
+    assert ranged == [("STCE2212.dbc", "2222222", "202212"), ("STSP2212.dbc", "3333333", "202212")]
+    with pytest.raises(ValueError):
+        read_registry_files(spark, folder, "XX")
