@@ -1,9 +1,10 @@
 """Staging raw claim and registry rows as partitioned Parquet.
 
 Landing turns a flat table of decoded claim rows (each tagged with its file
-name) into a table partitioned by state and month, which every later report
-prunes at the scan. Rerunning a landing replaces exactly the partitions it
-writes, so the landed table equals one run.
+name), or a folder of the raw ``.dbc`` files, into a table partitioned by
+state and month, which every later report prunes at the scan. Rerunning a
+landing replaces exactly the partitions it writes, so the landed table
+equals one run. Registry rows are read the same two ways.
 """
 
 from __future__ import annotations
@@ -165,3 +166,27 @@ def read_registry_files(
         if end is not None:
             rows = rows.filter(ym <= end)
     return rows
+
+
+def land_claim_files(
+    spark,
+    path: str,
+    family: str,
+    target: str,
+    states: str | Iterable[str] | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    listing: DataFrame | None = None,
+) -> DataFrame:
+    """Land the family's ``.dbc`` files under ``path`` for the states and
+    inclusive month range: files are chosen by name before any is read,
+    decoded once, and written as ``land_claims`` writes them."""
+    from .dbc import scan_dbc
+
+    wanted = _states(states)
+    state = "[a-z]{2}" if wanted is None else "(" + "|".join(wanted) + ")"
+    raw = scan_dbc(spark, path, name_pattern=f"(?i)^{family}{state}[0-9]{{4}}[a-z]?\\.dbc$")
+    if not raw.columns[1:]:
+        names = ["source_file", *REQUIRED_COLUMNS[family]]
+        raw = spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
+    return land_claims(raw, family, target, states, start, end, listing)

@@ -149,3 +149,21 @@ def test_registry_files_latest_month_before_the_state_filter(spark):
     assert ranged == [("STCE2212.dbc", "2222222", "202212"), ("STSP2212.dbc", "3333333", "202212")]
     with pytest.raises(ValueError):
         read_registry_files(spark, folder, "XX")
+
+
+def test_land_claim_files_reads_only_chosen_files(spark):
+    from claimkit.sources.landing import land_claim_files
+    from claimkit.specs import REQUIRED_COLUMNS
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fields = [(c, "C", 4) for c in REQUIRED_COLUMNS["RD"]]
+    for name in ["RDCE2201.dbc", "rdce2202a.DBC", "RDSP2201.dbc", "RJCE2201.dbc"]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(_dbc(fields, [b" " + name[:4].upper().encode() * len(fields)]))
+    # The file below is not a dBase file: choosing by name must skip it unread.
+    with open(os.path.join(folder, "RDMG2201.dbc"), "wb") as f:
+        f.write(b"not a dbc file")
+    target = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/landed"
+    landed = land_claim_files(spark, folder, "RD", target, states=["CE"], start="202201", end="202202")
+    got = sorted((r.uf, r.ym, r.source_file) for r in landed.collect())
+    assert got == [("CE", "202201", "RDCE2201.dbc"), ("CE", "202202", "rdce2202a.DBC")]
