@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,27 @@ CLAIM_FILE_PATTERN = r"(?i)^([a-z]{2})([a-z]{2})([0-9]{2})([0-9]{2})([a-z]?)\.db
 SNAPSHOT_FILE_PATTERN = r"^TabelaUnificada_[0-9]{6}_.*\.zip$"
 
 
+def folder_listing(spark: SparkSession, path: str, directory: str | None = None) -> DataFrame:
+    """The listing of every file under ``path`` in the shape the catalog
+    reads (``directory, file_name, size_bytes, modified``), taken from the
+    file source's metadata: the content column is pruned, so no file is
+    read. ``directory`` names the folder in the result (default: the
+    folder holding each file)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length", "modificationTime")
+    )
+    parent = F.regexp_extract("path", r"([^/]*)/[^/]*$", 1)
+    return files.select(
+        (F.lit(directory) if directory is not None else parent).alias("directory"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified"),
+    )
+
+
 def _list(values: str | Iterable[str] | None) -> list[str] | None:
     if values is None:
         return None

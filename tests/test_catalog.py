@@ -6,7 +6,16 @@ import datetime as dt
 
 import pytest
 
-from claimkit.sources.catalog import file_catalog, missing_months, select_versions, snapshot_sync_plan
+import os
+import tempfile
+
+from claimkit.sources.catalog import (
+    file_catalog,
+    folder_listing,
+    missing_months,
+    select_versions,
+    snapshot_sync_plan,
+)
 
 from .conftest import rows
 
@@ -52,3 +61,17 @@ def test_sync_plan_reports_stale_only_for_ranges(spark, listing):
     assert sorted(rows(snapshot_sync_plan(listing, stored))) == [("202012", "load")]
     got = sorted(rows(snapshot_sync_plan(listing, stored, newer=False, start="202011", end="202012")))
     assert got == [("202010", "stale"), ("202012", "load")]
+
+
+def test_catalog_of_a_real_folder(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ["PACE2101.dbc", "PACE2103.dbc", "pace2102a.DBC", "PACE21.dbc", "notes.txt"]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"x" * 3)
+    listing = folder_listing(spark, folder, directory="sia/dados")
+    assert {r.file_name for r in listing.collect()} == {
+        "PACE2101.dbc", "PACE2103.dbc", "pace2102a.DBC", "PACE21.dbc", "notes.txt"}
+    assert {r.size_bytes for r in listing.collect()} == {3}
+    assert [r.file_name for r in file_catalog(listing, directory="sia/dados", types=["PA"]).orderBy("file_name").collect()] == [
+        "PACE2101.dbc", "PACE2103.dbc", "pace2102a.DBC"]
+    assert rows(missing_months(listing, "PA", ["CE"], "202101", "202104")) == [(None, "202104")]
