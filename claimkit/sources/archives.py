@@ -39,7 +39,9 @@ def archive_lines(name: str, content: bytes) -> Iterator[tuple[str, str, int, by
 
 def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        paths, contents = batch.column("path"), batch.column("content")
+        for i in range(batch.num_rows):
+            path, content = paths[i].as_py(), contents[i].as_py()
             chunk: list[tuple] = []
             for row in archive_lines(path.rsplit("/", 1)[-1], content):
                 chunk.append(row)
@@ -73,7 +75,9 @@ def file_lines(archive: str, member: str, content: bytes) -> Iterator[tuple[str,
 
 def _folder_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        paths, contents = batch.column("path"), batch.column("content")
+        for i in range(batch.num_rows):
+            path, content = paths[i].as_py(), contents[i].as_py()
             parts = path.rstrip("/").split("/")
             chunk = [dict(zip(_ARROW_SCHEMA.names, r)) for r in file_lines(parts[-2], parts[-1], content)]
             for at in range(0, len(chunk), BATCH_ROWS):

@@ -265,7 +265,10 @@ def _decode_batches(columns: list[str], encoding: str):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            paths, contents = batch.column("path"), batch.column("content")
+            for i in range(batch.num_rows):
+                # One file's bytes at a time: a batch can hold many files.
+                path, content = paths[i].as_py(), contents[i].as_py()
                 names, records = decode_file(content, encoding)
                 where = {n: i for i, n in enumerate(names)}
                 picks = [where.get(c) for c in columns]
