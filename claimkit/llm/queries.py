@@ -4,16 +4,28 @@ the folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimkit.llm.bpe import encode_texts, token_digests
 from claimkit.llm.decontaminate import find_leaks, split_answer
-from claimkit.llm.line_rules import clean_lines
+from claimkit.llm.disclosure import find_personal_data, span_report
+from claimkit.llm.line_rules import clean_lines, line_passes
+from claimkit.llm.main_text import extract_main_text
 from claimkit.llm.near_duplicates import near_duplicates
 from claimkit.llm.token_counts import count_tokens
 from claimkit.llm.token_files import read_index, write_index, write_token_files
+from claimkit.llm.url_lists import Rule, judge_urls, noisy_hosts
 from claimkit.session import run_folder
 from claimkit.sources.tables import read_table
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and return what is read back from
@@ -50,3 +62,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     items = split_answer(read_table(spark, folder, "benchmark"))
     return find_leaks(read_table(spark, folder, "documents"), items)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be used: by the rules above, else blocked if its host
+    is one of those whose page titles are often noise."""
+    pages = read_table(spark, folder, "pages")
+    title = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?is)<title[^>]*>([^<]*)", 1)
+    return judge_urls(pages, noisy_hosts(pages, line_passes(title)), URL_RULES)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or terms that disclose it."""
+    return span_report(find_personal_data(read_table(spark, folder, "documents")))
