@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 """Text that a task turns into Python objects at a time."""
@@ -64,3 +66,14 @@ class PieceCache(dict):
                 self.clear()
             self[piece] = value
         return value
+
+
+def computed_once(column: Column) -> Column:
+    """The same column, fenced off from the optimizer.
+
+    Spark copies a column's expression into every filter on it and may then
+    evaluate it for each element of an array. It leaves alone what depends on the
+    row's number, so the condition here, which always holds, keeps a costly
+    expression in one place.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, column)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimkit.llm.batches import computed_once
 from claimkit.llm.near_duplicates import saved
 from claimkit.session import run_folder
 
@@ -191,7 +192,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     null.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = rows.withColumn("spans", base_spans(F.coalesce("text", F.lit(""))))
+    found = rows.withColumn("spans", computed_once(base_spans(F.coalesce("text", F.lit("")))))
     revealing = disclosing_terms(found.select(F.coalesce("text", F.lit("")).alias("text"), "spans"))
     if revealing is None:
         full = found.select("id", "text", F.col("spans").alias("base"), "spans")

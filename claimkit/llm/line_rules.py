@@ -6,17 +6,31 @@ shuffled and no Python runs on the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimkit.llm.batches import computed_once
+
 BLANKS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜ"
+SYMBOLS = r"[#*$%&|<>]"
+CAPITALS = r"[A-ZÀ-ÖØ-Þ]"
+SEPARATORS = r"[|»›•·]"
 
-# Notices that pages and files carry beside their text.
+# Notices that pages and files carry beside their text, in lower case.
 BOILERPLATE = (
-    r"(?i)all rights reserved|\b(licen[sc]ed|released) under\b|terms of (use|service)"
-    r"|privacy policy|(use|accept)s? cookies|enable javascript|lorem ipsum|powered by\b"
+    "all rights reserved",
+    "licensed under",
+    "released under the",
+    "terms of use",
+    "terms of service",
+    "privacy policy",
+    "use cookies",
+    "uses cookies",
+    "enable javascript",
+    "lorem ipsum",
+    "powered by",
 )
 
 MAX_SYMBOLS = 0.03
@@ -32,20 +46,21 @@ MAX_REPEATED = 0.5
 
 
 def count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    """How many characters match a pattern for one character."""
+    return F.length(text) - F.length(F.regexp_replace(text, characters, ""))
 
 
 def line_passes(line: Column) -> Column:
     """Whether a line with a word reads like prose: few symbols, not shouted,
-    no menu and no notice."""
-    size = F.length(line) - count_of(line, BLANKS)
-    menu = count_of(line, "|»›•·") > MAX_SEPARATORS * (count_of(line, " ") + 1)
-    shouted = (count_of(line, CAPITALS) > MAX_CAPITALS * size) & (size > 3)
+    no menu and no notice. Counts are only taken of lines that have a hint."""
+    size = F.length(line)
+    words = F.size(F.split(line, " "))
+    lower = F.lower(line)
     return ~(
         (count_of(line, SYMBOLS) > MAX_SYMBOLS * size)
-        | menu
-        | shouted
-        | line.rlike(BOILERPLATE)
+        | (line.rlike(SEPARATORS) & (count_of(line, SEPARATORS) > MAX_SEPARATORS * words))
+        | (line.rlike(CAPITALS + "{2}") & (count_of(line, CAPITALS) > MAX_CAPITALS * size))
+        | reduce(Column.__or__, (lower.contains(notice) for notice in BOILERPLATE))
     )
 
 
@@ -111,7 +126,7 @@ def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         "id",
         "text",
         F.size("words").cast("long").alias("n_words"),
-        (F.length(text) - count_of(text, BLANKS)).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
         F.filter("lines", lambda line: ~blank(line)).alias("full_lines"),
         "n_repeat_words",
@@ -121,6 +136,7 @@ def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),
     )
+    left = F.length("clean") - count_of(F.col("clean"), r"[\x20\x09-\x0D]")
     return rows.select(
         F.col("id").alias(id_column),
         "n_words",
@@ -129,6 +145,6 @@ def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & (F.length("clean") - count_of(F.col("clean"), BLANKS) >= MIN_KEPT * F.col("word_chars"))).alias("kept"),
+        computed_once(~F.col("base_failed") & (left >= MIN_KEPT * F.col("word_chars"))).alias("kept"),
         F.when(F.col("text").isNotNull(), F.col("clean")).alias("clean_text"),
     )

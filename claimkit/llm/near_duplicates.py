@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimkit.llm.batches import PieceCache, text_bytes, text_slices
@@ -99,11 +99,11 @@ def _lists(values: np.ndarray, sizes: list[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _with_nodes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id``, ``text`` and ``node``, which tells documents apart even if ids repeat."""
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    key = F.concat_ws(":", F.coalesce(F.col("id").cast("string"), F.lit("-")), "text")
-    return rows.withColumn("node", F.unhex(F.md5(key)))
+def with_nodes(docs: DataFrame, doc_id: Column, *columns: str) -> DataFrame:
+    """Columns of ``docs`` with ``node``, a digest of id and text that tells
+    documents apart even if ids repeat."""
+    known = F.coalesce(doc_id.cast("long").cast("string"), F.lit("-"))
+    return docs.select(*columns, F.unhex(F.md5(F.concat_ws(":", known, F.col("text").cast("string")))).alias("node"))
 
 
 def signatures(rows: DataFrame, words: int) -> DataFrame:
@@ -253,7 +253,8 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
-    rows = _with_nodes(docs, id_column, text_column)
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = with_nodes(rows, F.col("id"), "id", "text")
     signed = saved(spark, signatures(rows, words), f"{folder}/signatures")
     full = signed.where("n > 0")
     same = ["n", "a", "b"]

@@ -12,6 +12,7 @@ from claimkit.llm.disclosure import find_personal_data, span_report
 from claimkit.llm.line_rules import clean_lines, line_passes
 from claimkit.llm.main_text import extract_main_text
 from claimkit.llm.near_duplicates import near_duplicates
+from claimkit.llm.repeats import remove_repeats
 from claimkit.llm.token_counts import count_tokens
 from claimkit.llm.token_files import read_index, write_index, write_token_files
 from claimkit.llm.url_lists import Rule, judge_urls, noisy_hosts
@@ -80,3 +81,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data or terms that disclose it."""
     return span_report(find_personal_data(read_table(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without repeated strings of 400 bytes."""
+    left = remove_repeats(read_table(spark, folder, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )

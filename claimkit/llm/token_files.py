@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimkit.llm.batches import PieceCache, text_bytes, text_slices, tokenizer_path
+from claimkit.llm.batches import SLICE_BYTES, PieceCache, text_bytes, text_slices, tokenizer_path
 from claimkit.llm.bpe import WORD_MODEL
 
 END_ID = 2
@@ -156,13 +156,16 @@ def read_token_files(spark: SparkSession, target: str, wanted: DataFrame | None
                     before += len(ids)
                     size += end - at
                     at = end
-                    if size > 4 << 20:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), schema=shape)
+                    if size > SLICE_BYTES:
+                        yield rows(out)
                         out, size = [], 0
                 if out:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x, f.type) for x, f in zip(zip(*out), shape)], schema=shape
-                    )
+                    yield rows(out)
+
+    def rows(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, field.type) for column, field in zip(zip(*out), shape)], schema=shape
+        )
 
     shape = pa.schema(
         [
