@@ -5,12 +5,11 @@ shingle in one random bin per round and stops when all bins are full; the last
 rounds fill one given bin each, so every coordinate gets a value. Sets that
 agree in a whole band of coordinates meet in a bucket.
 
-A bucket is never paired out. Its members are compared exactly with its
-smallest set, the hub. That loses no link: if ``x`` is not similar enough to the
-hub, then any ``y`` in the bucket that is similar enough to ``x`` shares a shingle
-with it that the hub lacks, because ``y`` is at least as large as the hub. Members
-with such a shingle in common meet in a new bucket, and so on until no member is
-left over.
+A bucket is never paired out. Its members are first compared exactly with one of
+them, the hub: the set that meets the most others. Two members that are similar enough
+to it are in one group, whatever their own similarity. Only members that are not can
+have links that are still unknown; these are compared with all members of the hub, in
+blocks, and a block returns one row per set at most.
 """
 
 from __future__ import annotations
@@ -31,7 +30,10 @@ ROWS = 5
 """With 40 bands of 5 a pair at similarity 0.8 is missed once in 10 million."""
 BROADCAST_NODES = 500_000
 HUB_SHARE = 500
-"""Members that one task compares with a hub; larger groups are dealt out."""
+"""Members that are compared with a copy of their hub; larger groups are dealt out."""
+BLOCK = 400
+"""Sets on each side of a block that are compared with each other."""
+COLUMNS = 4096
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WORD_HASH = PieceCache(xxhash.xxh3_64_intdigest)
@@ -131,12 +133,16 @@ def signatures(rows: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(run, "id long, node binary, n long, a long, b long, keys array<long>")
 
 
-def compare_with_hubs(rows: DataFrame, pairs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Compare the texts of each pair (node, hub) exactly.
+def texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (with ``node``) with the nodes' texts, each read once."""
+    nodes = wanted.select("node").distinct()
+    nodes = F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes
+    texts = rows.select("node", "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    return texts.join(wanted, "node")
 
-    Returns ``node``, ``n``, ``hub``, ``linked`` and ``keys``: shingles that the hub
-    lacks, as many as two similar sets need to have one in common.
-    """
+
+def compare_with_hubs(rows: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the texts of each pair (node, hub) exactly; adds ``linked``."""
     share = F.pmod(F.hash("node"), F.ceil(F.col("size") / HUB_SHARE).cast("int"))
     sizes = pairs.groupBy("hub").agg(F.count("*").alias("size"))
     members = pairs.join(sizes, "hub").select("node", "hub", share.alias("share"), F.lit(1).alias("role"))
@@ -146,12 +152,8 @@ def compare_with_hubs(rows: DataFrame, pairs: DataFrame, words: int, similarity:
         F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / HUB_SHARE).cast("int") - 1)).alias("share"),
         F.lit(0).alias("role"),
     )
-    wanted = members.unionByName(hubs)
-    nodes = wanted.select("node").distinct()
-    nodes = F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes
-    texts = rows.select("node", "text").join(nodes, "node", "left_semi").dropDuplicates(["node"])
     dealt = (
-        texts.join(wanted, "node")
+        texts_of(rows, members.unionByName(hubs))
         .repartition("hub", "share")
         .sortWithinPartitions("hub", "share", "role")
         .select("node", "hub", "role", "text")
@@ -160,48 +162,98 @@ def compare_with_hubs(rows: DataFrame, pairs: DataFrame, words: int, similarity:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub = EMPTY
         for batch in text_slices(batches):
-            nodes, of, sizes, linked, lacking = [], [], [], [], []
-            for node, name, role, text in zip(
-                batch.column("node").to_pylist(),
-                batch.column("hub").to_pylist(),
-                batch.column("role").to_pylist(),
-                text_bytes(batch),
-            ):
+            linked = []
+            for role, text in zip(batch.column("role").to_pylist(), text_bytes(batch)):
                 own = shingles(text, words)
                 if role == 0:
                     hub = own
                     continue
-                more = own[~np.isin(own, hub, assume_unique=True)]
-                common = len(own) - len(more)
-                nodes.append(node)
-                of.append(name)
-                sizes.append(len(own))
-                union = len(hub) + len(more)
-                linked.append(round(100 * common) >= round(100 * similarity) * union)
-                lacking.append(more[: int((1 - similarity) * len(own) + 1e-9) + 1])
+                common = len(np.intersect1d(own, hub, assume_unique=True))
+                linked.append(100 * common >= percent * (len(hub) + len(own) - common))
+            members = batch.filter(pa.compute.equal(batch.column("role"), 1))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(nodes, pa.binary()),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(of, pa.binary()),
-                    pa.array(linked, pa.bool_()),
-                    _lists(np.concatenate([*lacking, EMPTY]), [len(x) for x in lacking]),
-                ],
-                names=["node", "n", "hub", "linked", "keys"],
+                [members.column("node"), members.column("hub"), pa.array(linked, pa.bool_())],
+                names=["node", "hub", "linked"],
             )
 
-    return dealt.mapInArrow(run, "node binary, n long, hub binary, linked boolean, keys array<long>")
+    return dealt.mapInArrow(run, "node binary, hub binary, linked boolean")
 
 
-def hub_pairs(members: DataFrame) -> DataFrame:
-    """Each member (key, node, n, open) with the smallest set under its key, where
-    the key has an open member and another one."""
-    hubs = (
-        members.groupBy("key")
-        .agg(F.min(F.struct("n", "node")).alias("hub"), F.max("open").alias("any"), F.count("*").alias("size"))
-        .where("any and size > 1")
+def compare_the_rest(rows: DataFrame, compared: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of the members that their hub does not hold, as (a, b) where ``b`` is the
+    smallest node that ``a`` reaches within a block."""
+    sizes = compared.groupBy("hub").agg(
+        F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("apart")
     )
-    pairs = members.join(hubs, "key").select("node", F.col("hub.node").alias("hub"))
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
+    members = compared.join(sizes.where("apart > 0 and size > 1"), "hub")
+    own = lambda count: F.pmod(F.hash("node"), blocks(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    apart = members.where(~F.col("linked")).select(
+        "node", "hub", own("apart").alias("i"), every("size").alias("j"), F.lit(True).alias("apart")
+    )
+    others = members.select(
+        "node", "hub", every("apart").alias("i"), own("size").alias("j"), F.lit(False).alias("apart")
+    )
+
+    def run(block: pa.Table) -> pa.Table:
+        nodes = block.column("node").to_pylist()
+        apart = np.array(block.column("apart").to_pylist(), bool)
+        sets = [shingles(text, words) for text in text_bytes(block.combine_chunks())]
+        size = np.array([len(s) for s in sets])
+        shared = common_counts(sets, apart)
+        similar = 100 * shared >= percent * (size[apart][:, None] + size[~apart][None, :] - shared)
+        order = np.argsort(np.argsort(np.array(nodes, dtype="S16")))
+        left, right = order[apart], order[~apart]
+        while True:  # the smallest node spreads until nothing changes
+            low = np.where(similar, right[None, :], len(nodes)).min(axis=1, initial=len(nodes))
+            new_left = np.minimum(left, low)
+            low = np.where(similar, new_left[:, None], len(nodes)).min(axis=0, initial=len(nodes))
+            new_right = np.minimum(right, low)
+            if (new_left == left).all() and (new_right == right).all():
+                break
+            left, right = new_left, new_right
+        by_order = sorted(range(len(nodes)), key=order.__getitem__)
+        ends = np.empty(len(nodes), np.int64)
+        ends[apart], ends[~apart] = left, right
+        links = {(nodes[k], nodes[by_order[e]]) for k, e in enumerate(ends.tolist())}
+        a, b = zip(*sorted((x, y) for x, y in links if x != y)) if any(x != y for x, y in links) else ((), ())
+        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    dealt = texts_of(rows, apart.unionByName(others)).select("node", "hub", "i", "j", "apart", "text")
+    return dealt.groupBy("hub", "i", "j").applyInArrow(run, "a binary, b binary")
+
+
+def common_counts(sets: list[np.ndarray], apart: np.ndarray) -> np.ndarray:
+    """How many elements each set that is apart shares with each other one."""
+    items = np.concatenate([*sets, EMPTY])
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(items, return_inverse=True, return_counts=True)
+    stay = count[column] > 1
+    _, column = np.unique(column[stay], return_inverse=True)
+    owner = owner[stay]
+    place = np.where(apart, np.cumsum(apart), np.cumsum(~apart)) - 1
+    total = np.zeros((apart.sum(), (~apart).sum()), np.float32)
+    for start in range(0, column.max(initial=-1) + 1, COLUMNS):
+        part = (column >= start) & (column < start + COLUMNS)
+        sides = []
+        for side in (apart, ~apart):
+            chosen = part & side[owner]
+            table = np.zeros((side.sum(), COLUMNS), np.float32)
+            table[place[owner[chosen]], column[chosen] - start] = 1
+            sides.append(table)
+        total += sides[0] @ sides[1].T
+    return total.astype(np.int64)
+
+
+def hub_pairs(sets: DataFrame) -> DataFrame:
+    """Each set (``node``) with the ``hub`` of each of its buckets."""
+    rows = sets.select("node", F.explode("keys").alias("key"))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    met = rows.join(sizes, "key")
+    met = met.join(met.groupBy("node").agg(F.sum("size").alias("met")), "node")
+    hubs = met.groupBy("key").agg(F.min(F.struct(-F.col("met"), "node")).alias("hub"))
+    pairs = met.join(hubs, "key").select("node", F.col("hub.node").alias("hub"))
     return pairs.where(F.col("node") != F.col("hub")).distinct()
 
 
@@ -263,25 +315,14 @@ def near_duplicates(
         full.groupBy(*same).agg(F.min("node").alias("node"), F.min("id").alias("id"), F.min_by("keys", "node").alias("keys")),
         f"{folder}/sets",
     )
-    members = sets.select("node", "n", F.explode("keys").alias("key"), F.lit(True).alias("open"))
-    links = None
-    turn = 0
-    while True:
-        pairs = saved(spark, hub_pairs(members), f"{folder}/pairs{turn}")
-        if pairs.isEmpty():
-            break
-        compared = saved(
-            spark, compare_with_hubs(rows, pairs, words, similarity), f"{folder}/compared{turn}"
-        )
-        found = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-        links = found if links is None else links.union(found)
-        members = compared.select(
-            "node", "n", F.explode("keys").alias("shingle"), "hub", (~F.col("linked")).alias("open")
-        ).select("node", "n", F.xxhash64("hub", "shingle").alias("key"), "open")
-        turn += 1
-    if links is None:
+    percent = round(100 * similarity)
+    pairs = saved(spark, hub_pairs(sets), f"{folder}/pairs")
+    if pairs.isEmpty():
         groups = sets.select(*same, F.col("id").alias("component_id"))
     else:
+        compared = saved(spark, compare_with_hubs(rows, pairs, words, percent), f"{folder}/compared")
+        links = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        links = links.union(compare_the_rest(rows, compared, words, percent))
         roots = sets.join(components(spark, links, f"{folder}/links"), "node", "left")
         roots = roots.withColumn("root", F.coalesce("root", "node"))
         least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
