@@ -32,7 +32,7 @@ STEPS = (25, 1)
 BATCHES = 3
 PIECE = 1 << 20
 """Bytes of text that are hashed at a time; longer texts are cut with an overlap."""
-BROADCAST_TEXTS = 500_000
+BROADCAST_RANGES = 300_000
 
 PLACE = np.uint64(24)
 PLACES = np.uint64((1 << 24) - 1)
@@ -198,11 +198,12 @@ def finer_runs(rows: DataFrame, open_runs: DataFrame, step: int, length: int) ->
 
 
 def join_texts(rows: DataFrame, by_text: DataFrame) -> DataFrame:
-    """Add a table with one row per text to the texts. If it has few rows it is
-    broadcast, and the texts stay where they are."""
+    """Add a table with an array of ranges per text to the texts. If it holds few
+    ranges it is broadcast, and the texts stay where they are."""
     spark = rows.sparkSession
     by_text = saved(spark, by_text, run_folder(spark, "repeats"))
-    few = by_text.count() <= BROADCAST_TEXTS
+    ranges = by_text.agg(F.sum(F.size(by_text.columns[1]))).first()[0] or 0
+    few = ranges <= BROADCAST_RANGES
     return rows.join(F.broadcast(by_text) if few else by_text, "key", "left")
 
 
@@ -269,10 +270,19 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
             shared = counted(runs).where("count > 1")
         whole = F.lit(True) if step == 0 else F.col("low") == F.col("high")
         matched = runs.join(shared.select("head", whole.alias("whole")), "head")
-        matched = saved(spark, matched.select("key", "s", "n", "p", "whole"), f"{folder}/matched{turn}")
+        matched = saved(spark, matched, f"{folder}/matched{turn}")
         found.append(matched.where("whole").select("key", "s", "n"))
-        open_runs = matched.where("not whole")
-        if step == 0 or open_runs.isEmpty():
+        if step == 0:
+            break
+        # Of runs that are equal as a whole, one goes on to be compared with the others.
+        equal = matched.where("not whole").groupBy("head", "body").agg(
+            F.count("*").alias("count"), F.min(F.struct("key", "s", "n", "p")).alias("run")
+        )
+        equal = saved(spark, equal, f"{folder}/equal{turn}")
+        repeated = equal.where("count > 1").select("head", "body")
+        found.append(matched.where("not whole").join(repeated, ["head", "body"]).select("key", "s", "n"))
+        open_runs = equal.select("run.*")
+        if open_runs.isEmpty():
             break
         runs = saved(spark, finer_runs(rows, open_runs, step, length), f"{folder}/runs{turn}")
     return reduce(DataFrame.union, found)
