@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..specs import MONTH_NAMES
 
 # A billing month written yyyyMM with a month from 01 to 12.
-MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ TRAILING_WHITE_SPACE = WHITE_SPACE_CLASS + r"+$"
 
 # Accepted number text: optional sign, digits, optional fraction, optional
 # exponent. Comma decimals, blanks, NaN and letters are rejected.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import municipality_code, municipality_values
+from ..functions.codes import municipality_values
 
 
 def _values(values: str | Iterable[str] | None) -> list[str] | None:
@@ -31,6 +32,21 @@ def membership(c: Column | str, values: str | Iterable[str] | None) -> Column |
     return c == vals[0] if len(vals) == 1 else c.isin(vals)
 
 
+def in_municipalities(c: Column | str, values: str | Iterable[str] | None) -> Column | None:
+    """Predicate for municipalities given as 6- or 7-digit ids, over a column that
+    holds either form. The column itself is compared, not a cut copy of it, so the
+    scan can skip what does not begin with a wanted code."""
+    codes = municipality_values(values)
+    if codes is None:
+        return None
+    c = F.col(c) if isinstance(c, str) else c
+    chosen = [
+        c.startswith(code) & F.length(c).isin(6, 7) if len(code) == 6 else (c == code) & (F.length(c) != 7)
+        for code in codes
+    ]
+    return reduce(Column.__or__, chosen) if chosen else F.lit(False)
+
+
 def optional_filter(df: DataFrame, column: str, values: str | Iterable[str] | None) -> DataFrame:
     """Keep rows whose ``column`` is in ``values``; ``None`` keeps all rows."""
     cond = membership(column, values)
@@ -54,8 +70,7 @@ def scope_filter(
     Only when both lists are given does the choice depend on the data; then a
     single existence probe (which stops at its first hit) picks the predicate.
     """
-    muni = municipality_values(municipalities)
-    by_muni = membership(municipality_code(municipality_column), muni)
+    by_muni = in_municipalities(municipality_column, municipalities)
     by_estab = membership(establishment_column, establishments)
     if by_muni is None and by_estab is None:
         return df

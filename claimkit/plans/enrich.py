@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import admission_columns, month_columns, month_index, padded_month
 from ..functions.cleaning import parse_money, parse_quantity
-from ..functions.codes import municipality_code, municipality_values
+from ..functions.codes import municipality_code
 from ..functions.enums import (
     diagnosis_or_default,
     record_instrument,
     unknown_residence,
     value_type,
 )
-from ..operators.filters import membership
+from ..operators.filters import in_municipalities, membership
 from ..operators.joins import lookup_join, versioned_join
 from ..specs import (
     ADMISSION_COLUMNS,
@@ -60,7 +60,7 @@ def claim_filters(
     the either-or ``scope_filter`` instead). 7-digit municipality ids are cut
     to 6 on both sides."""
     for cond in (
-        membership(municipality_code(municipality_column), municipality_values(municipalities)),
+        in_municipalities(municipality_column, municipalities),
         membership(establishment_column, establishments),
     ):
         if cond is not None:

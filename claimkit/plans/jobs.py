@@ -35,7 +35,7 @@ from ..operators.revoked import unresolved_procedures as unresolved
 from ..session import run_folder
 from ..sources import catalog as catalog_ops
 from ..sources import landing, sinks, snapshots
-from ..sources.tables import FAMILY_TABLES, read_table, stream_glob
+from ..sources.tables import FAMILY_TABLES, read_current_table, read_table, stream_glob
 from ..specs import ADMISSION_HEADERS, REPORT_COLUMNS, STATES
 from ..streaming.enrich import stream_enrich
 from ..streaming.landing import stream_land
@@ -69,10 +69,10 @@ SCHEDULED_ON_INCOMPLETE = "warn"
 def label_tables(spark: SparkSession, folder: str) -> LabelTables:
     """The label lookups of a folder, built lazily; gaps warn (see SCHEDULED_ON_INCOMPLETE)."""
     return LabelTables(
-        read_table(spark, folder, "code_table_lines"),
-        read_table(spark, folder, "municipalities"),
-        read_table(spark, folder, "establishment_registry"),
-        read_table(spark, folder, "establishment_names"),
+        read_current_table(spark, folder, "code_table_lines"),
+        read_current_table(spark, folder, "municipalities"),
+        read_current_table(spark, folder, "establishment_registry"),
+        read_current_table(spark, folder, "establishment_names"),
         on_incomplete=SCHEDULED_ON_INCOMPLETE,
     )
 
@@ -124,7 +124,7 @@ def procedure_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 
 def code_label(spark: SparkSession, folder: str) -> DataFrame:
     """``CNES-trade name`` labels of the trade-name table."""
-    names = read_table(spark, folder, "establishment_names")
+    names = read_current_table(spark, folder, "establishment_names")
     return names.select("CNES", "FANTASIA", label_column("CNES", rtrim_white_space("FANTASIA")).alias("label"))
 
 

@@ -149,11 +149,11 @@ def check_snapshots(tables: LabelTables, versions: DataFrame, on_incomplete: str
         log.warning(
             "%d needed snapshot months have no archive (%s); their claims keep NULL labels",
             len(absent),
-            ", ".join(absent[:20]),
+            ", ".join(absent),
         )
     if not broken:
         return
-    listed = ", ".join(f"{r['version']}:{r['member']}" for r in broken[:20])
+    listed = ", ".join(f"{r['version']}:{r['member']}" for r in broken)
     message = f"{len(broken)} members missing from needed snapshot months: {listed}"
     if on_incomplete == "fail":
         raise IncompleteSnapshotError(message)
@@ -218,11 +218,12 @@ def build_report(
     report = enrich(family, scoped, tables).select(*REPORT_COLUMNS[family])
     unresolved = unresolved_codes(scoped, family, tables)
     if audit:
-        codes = unresolved.orderBy("role", "code").limit(50).collect()
+        codes = unresolved.orderBy("role", "code").collect()
         if codes:
             log.warning(
-                "%s report: procedure codes without a label (probably revoked): %s",
+                "%s report: %d procedure codes without a label (probably revoked): %s",
                 family,
+                len(codes),
                 ", ".join(f"{r['role']}:{r['code']}" for r in codes),
             )
     path = None
@@ -256,7 +257,7 @@ def report(
     gaps = None
     if listing is not None:
         gaps = missing_months(listing, family, states, start, end)
-        found = [r["ym"] for r in gaps.orderBy("ym").limit(100).collect()]
+        found = [r["ym"] for r in gaps.orderBy("ym").collect()]
         if found:
             log.warning("%s: no file listed for months %s", family, ", ".join(found))
     selected = select_claims(facts, family, states, start, end)

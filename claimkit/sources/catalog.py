@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 
 # <type: 2 letters><state: 2 letters><yyMM><optional part letters>.dbc
-FILE_NAME_PATTERN = r"(?i)^([a-z]{2})([a-z]{2})([0-9]{2})([0-9]{2})([a-z]*)\.dbc$"
+FILE_NAME_PATTERN = r"(?i)^([a-z]{2})([a-z]{2})([0-9]{2})([0-9]{2})([a-z]*)\.dbc\z"
 # The same with at most one part letter, as claim files are named.
-CLAIM_FILE_PATTERN = r"(?i)^([a-z]{2})([a-z]{2})([0-9]{2})([0-9]{2})([a-z]?)\.dbc$"
-SNAPSHOT_FILE_PATTERN = r"^TabelaUnificada_[0-9]{6}_.*\.zip$"
+CLAIM_FILE_PATTERN = r"(?i)^([a-z]{2})([a-z]{2})([0-9]{2})([0-9]{2})([a-z]?)\.dbc\z"
+SNAPSHOT_FILE_PATTERN = r"^TabelaUnificada_[0-9]{6}_.*\.zip\z"
 
 
 def folder_listing(spark: SparkSession, path: str, directory: str | None = None) -> DataFrame:

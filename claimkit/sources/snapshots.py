@@ -274,7 +274,7 @@ class IncompleteSnapshotError(RuntimeError):
 def require_complete(lines: DataFrame, months: Iterable[str] | None = None) -> None:
     """Raise ``IncompleteSnapshotError`` when any selected month misses a
     member (or has no archive at all)."""
-    gaps = snapshot_completeness(lines, months).orderBy("version", "member").limit(20).collect()
+    gaps = snapshot_completeness(lines, months).orderBy("version", "member").collect()
     if gaps:
         listed = ", ".join(f"{r['version']}:{r['member'] or '<no archive>'}" for r in gaps)
         raise IncompleteSnapshotError(f"incomplete code-table snapshots: {listed}")

@@ -34,6 +34,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_current_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The same, as the files are now: what an earlier run of a long session has
+    cached of them is not used again."""
+    spark.catalog.refreshByPath(table_path(folder, name))
+    return read_table(spark, folder, name)
+
+
 def stream_glob(folder: str, name: str) -> str:
     """A path pattern that a streaming file source can watch for the table:
     file sources need a pattern or folder, not a single file path."""
