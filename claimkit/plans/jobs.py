@@ -34,12 +34,12 @@ from ..operators.revoked import revoked_code_catalog as revoked_catalog
 from ..operators.revoked import unresolved_procedures as unresolved
 from ..session import run_folder
 from ..sources import catalog as catalog_ops
-from ..sources import landing, sinks, snapshots
+from ..sources import archives, dbc, landing, sinks, snapshots
 from ..sources.tables import FAMILY_TABLES, read_current_table, read_table, stream_glob
-from ..specs import ADMISSION_HEADERS, REPORT_COLUMNS, STATES
+from ..specs import ADMISSION_HEADERS, REPORT_COLUMNS, REQUIRED_COLUMNS, STATES
 from ..streaming.enrich import stream_enrich
 from ..streaming.landing import stream_land
-from . import dimensions, enrich, incremental, quality, reports
+from . import dimensions, enrich, incremental, panels, quality, reports
 from .labels import LabelTables
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,15 @@ RUN_START, RUN_END = "202101", "202212"
 # The quarter the municipality slice lists.
 SLICE_START, SLICE_END = "202201", "202203"
 
+# Months in which revoked outpatient codes are looked up again, and which the
+# repeated load of the procedure dimension covers.
+HISTORY_START, HISTORY_END = "202001", "202212"
+
+# The outpatient report of one municipality: the states whose files it reads, the
+# state whose first municipality it takes (by its number), and the establishment
+# that it falls back to.
+SCOPED_STATES, SCOPED_PREFIX, SCOPED_ESTABLISHMENT = ("CE", "SP"), "35", "2561493"
+
 # Code table whose fixed-width lines the slicing job shows, and the member
 # whose decoded lines the line-scan job shows.
 SLICED_TABLE = "tb_grupo"
@@ -282,6 +291,20 @@ def incremental_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incremental_snapshot_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the procedure dimension three times into one table: the first two years,
+    then twice the whole history. The last run finds nothing to add."""
+    lines = read_table(spark, folder, "code_table_lines")
+    listing = read_table(spark, folder, "file_listing")
+    target = f"{run_folder(spark, 'procedure_dimension')}/table"
+    catalog = snapshots.SnapshotCatalog.build(lines)
+    for end in ("202112", HISTORY_END, HISTORY_END):
+        loaded = incremental.incremental_snapshot_load(
+            lines, listing, target, newer=False, start=HISTORY_START, end=end, catalog=catalog
+        )
+    return loaded
+
+
 # Enrichment and lookups ------------------------------------------------------
 
 
@@ -529,6 +552,27 @@ def recover_revoked_secondary(spark: SparkSession, folder: str) -> DataFrame:
     return recover(report, tables.procedure_dimension, start, end, "secondary")
 
 
+def recover_revoked_outpatient(spark: SparkSession, folder: str) -> DataFrame:
+    """Unresolved outpatient rows with procedure labels refilled from the earliest
+    snapshot holding the code, whatever the row's own month."""
+    tables = label_tables(spark, folder)
+    report = enrich.enrich_outpatient(claims(spark, folder, "PA"), tables)
+    return recover(report, tables.procedure_dimension, HISTORY_START, HISTORY_END, "procedure")
+
+
+def provider_production_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient production, approved and rejected admissions per provider
+    municipality, processing month and procedure group."""
+    families = [claims(spark, folder, family) for family in ("PA", "RD", "RJ")]
+    return panels.provider_production_panel(*families, label_tables(spark, folder))
+
+
+def reconcile_admission_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Per admission number, what was billed for the admission against the
+    professional services billed under it."""
+    return panels.reconcile_admission_services(*(claims(spark, folder, family) for family in ("RD", "RJ", "SP")))
+
+
 def label_coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per family, rows of the processing window lacking each kind of label."""
     tables = label_tables(spark, folder)
@@ -575,6 +619,54 @@ def report_outpatient(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "PA")
 
 
+def report_outpatient_scoped(spark: SparkSession, folder: str) -> DataFrame:
+    """The outpatient report of one municipality, or of one establishment if the
+    municipality has no rows."""
+    number = F.col("id").cast("string")
+    first = read_table(spark, folder, "municipalities").filter(number.startswith(SCOPED_PREFIX)).agg(F.min(number)).first()
+    result = reports.report(
+        "PA",
+        claims(spark, folder, "PA"),
+        label_tables(spark, folder),
+        list(SCOPED_STATES),
+        RUN_START,
+        RUN_END,
+        municipalities=[first[0]] if first[0] else None,
+        establishments=[SCOPED_ESTABLISHMENT],
+        listing=read_table(spark, folder, "file_listing"),
+        on_incomplete=SCHEDULED_ON_INCOMPLETE,
+    )
+    return result.report
+
+
+def report_raw_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The approved-admissions report straight from the compressed claim files and
+    code-table archives. Both are decoded once into staged tables; claim files that
+    cannot be read are listed in the log."""
+    base = run_folder(spark, "raw_admissions")
+    content = [F.col("file_name").alias("path"), "content"]
+    files = read_table(spark, folder, "raw_claim_files").select(*content)
+    files = files.filter(F.col("path").rlike(reports.family_file_pattern("RD", None)))
+    dbc.decode_claim_files(files, REQUIRED_COLUMNS["RD"]).write.parquet(f"{base}/claims")
+    archives.archive_table_lines(read_table(spark, folder, "raw_code_archives").select(*content)).write.parquet(
+        f"{base}/code_table_lines"
+    )
+    staged = spark.read.parquet(f"{base}/claims")
+    unreadable = staged.filter(F.col("problem").isNotNull()).orderBy("source_file").collect()
+    if unreadable:
+        listed = ", ".join(f"{r['source_file']} ({r['problem']})" for r in unreadable)
+        log.warning("%d claim files cannot be read: %s", len(unreadable), listed)
+    tables = LabelTables(
+        spark.read.parquet(f"{base}/code_table_lines"),
+        read_current_table(spark, folder, "municipalities"),
+        read_current_table(spark, folder, "establishment_registry"),
+        read_current_table(spark, folder, "establishment_names"),
+        on_incomplete=SCHEDULED_ON_INCOMPLETE,
+    )
+    rows = staged.filter(F.col("problem").isNull()).drop("problem")
+    return reports.build_report("RD", rows, tables, on_incomplete=SCHEDULED_ON_INCOMPLETE).report
+
+
 def report_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """The approved-admissions report for all states over the processing window."""
     return _report(spark, folder, "RD")
@@ -629,18 +721,6 @@ def admissions_slice_municipality_quarter(spark: SparkSession, folder: str) -> D
 
 # Sinks -----------------------------------------------------------------------
 
-# A CSV field as written: a quoted text with doubled inner quotes, or any
-# text without ';' and '"'.
-_CSV_FIELD = r'(?:^|;)("(?:[^"]|"")*"|[^;"]*)'
-
-
-def _unquote(field):
-    """The value of a written CSV field: quotes removed, doubled quotes undone."""
-    return F.when(
-        field.startswith('"'), F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    ).otherwise(field)
-
-
 def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the approved-admissions report as Brazilian-format CSV, then read
     the written lines back and return the fields as they appear in the file."""
@@ -649,16 +729,11 @@ def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     empty = StructType([StructField(n, StringType()) for n in ("aih_number", "value_total_text", "establishment_text")])
     if not sinks.write_report_csv(report, "RD", path):
         return spark.createDataFrame([], empty)
-    headers = list(ADMISSION_HEADERS)
-    header_line = ";".join(ADMISSION_HEADERS.values())
-    lines = spark.read.text(path).filter(F.col("value") != header_line)
-    fields = lines.select(F.regexp_extract_all("value", F.lit(_CSV_FIELD), 1).alias("fields"))
-
-    def at(name: str):
-        return F.get(F.col("fields"), headers.index(name))
-
-    return fields.select(
-        _unquote(at("aih_number")).alias("aih_number"),
-        at("value_total").alias("value_total_text"),
-        at("establishment").alias("establishment_text"),
+    # Fields may hold line breaks, so the parts are read as CSV and not line by line.
+    texts = StructType([StructField(n, StringType()) for n in ADMISSION_HEADERS])
+    written = spark.read.schema(texts).options(**sinks.CSV_OPTIONS, multiLine="true", enforceSchema="true").csv(path)
+    return written.select(
+        "aih_number",
+        sinks.rendered_field(F.col("value_total")).alias("value_total_text"),
+        sinks.rendered_field(F.col("establishment")).alias("establishment_text"),
     )

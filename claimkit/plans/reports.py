@@ -290,10 +290,10 @@ def report_files(
 
 def family_file_pattern(family: str, states: str | Iterable[str] | None) -> str:
     """Case-insensitive pattern of the family's file names for the states
-    (``None`` = any state): ``<family><UF><yyMM>[part].dbc``."""
+    (``None`` = any state): ``<family><UF><yyMM>[letters].dbc``."""
     wanted = _states(states)
     state = "[a-z]{2}" if wanted is None else "(" + "|".join(wanted) + ")"
-    return f"(?i)^{family}{state}[0-9]{{4}}[a-z]?\\.dbc$"
+    return f"(?i)^{family}{state}[0-9]{{4}}[a-z]*\\.dbc\\z"
 
 
 def report_folder(

@@ -52,6 +52,11 @@ def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist([dict(zip(_ARROW_SCHEMA.names, r)) for r in chunk], _ARROW_SCHEMA)
 
 
+def archive_table_lines(files: DataFrame) -> DataFrame:
+    """The lines of ZIP archives held in a table (``path``, ``content``)."""
+    return files.select("path", "content").mapInArrow(_lines, LINE_SCHEMA)
+
+
 def read_snapshot_archives(spark: SparkSession, path: str) -> DataFrame:
     """The lines of every ``.zip`` archive under ``path`` (any depth)."""
     files = (
@@ -59,9 +64,8 @@ def read_snapshot_archives(spark: SparkSession, path: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.[zZ][iI][pP]")
         .load(path)
-        .select("path", "content")
     )
-    return files.mapInArrow(_lines, LINE_SCHEMA)
+    return archive_table_lines(files)
 
 
 def file_lines(archive: str, member: str, content: bytes) -> Iterator[tuple[str, str, int, bytes]]:

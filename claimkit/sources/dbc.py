@@ -260,8 +260,11 @@ def _header_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _decode_batches(columns: list[str], encoding: str):
-    schema = pa.schema([("source_file", pa.string())] + [(c, pa.string()) for c in columns])
+def _decode_batches(columns: list[str], encoding: str, problem_column: str | None = None):
+    """Decode each file into batches of ``columns``. An unreadable file stops the run,
+    or gives one row that says why if there is a ``problem_column``."""
+    names_out = [*columns, problem_column] if problem_column else columns
+    schema = pa.schema([("source_file", pa.string())] + [(c, pa.string()) for c in names_out])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,10 +272,16 @@ def _decode_batches(columns: list[str], encoding: str):
             for i in range(batch.num_rows):
                 # One file's bytes at a time: a batch can hold many files.
                 path, content = paths[i].as_py(), contents[i].as_py()
-                names, records = decode_file(content, encoding)
-                where = {n: i for i, n in enumerate(names)}
-                picks = [where.get(c) for c in columns]
                 name = path.rsplit("/", 1)[-1]
+                try:
+                    names, records = decode_file(content or b"", encoding)
+                except DbcFormatError as problem:
+                    if not problem_column:
+                        raise
+                    yield _to_batch(schema, name, [[str(problem)]], [None] * len(columns) + [0])
+                    continue
+                where = {n: i for i, n in enumerate(names)}
+                picks = [where.get(c) for c in names_out]
                 chunk: list[list[str | None]] = []
                 for row in records:
                     chunk.append(row)
@@ -292,6 +301,19 @@ def _to_batch(schema: pa.Schema, name: str, rows: list, picks: list[int | None])
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def decode_claim_files(
+    files: DataFrame, columns: Sequence[str], problem_column: str = "problem", encoding: str = ENCODING
+) -> DataFrame:
+    """Every record of files held in a table (``path``, ``content``): ``source_file``,
+    the named fields as text (NULL where a file lacks one) and ``problem_column``.
+
+    A file that is empty or breaks off gives no record but one row that names the
+    file and the problem, so a damaged transfer is reported and never half read."""
+    names = ["source_file", *columns, problem_column]
+    schema = StructType([StructField(n, StringType()) for n in names])
+    return files.select("path", "content").mapInArrow(_decode_batches(list(columns), encoding, problem_column), schema)
+
+
 def list_dbc_files(spark: SparkSession, path: str) -> DataFrame:
     """``path, content`` of every ``.dbc`` file under ``path`` (any case)."""
     return (

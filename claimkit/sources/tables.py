@@ -14,6 +14,8 @@ TABLES = (
     "establishment_registry",
     "establishment_names",
     "file_listing",
+    "raw_claim_files",
+    "raw_code_archives",
 )
 
 # Claim table of each family.

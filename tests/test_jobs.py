@@ -43,7 +43,8 @@ def test_incremental_load_adds_only_missing_months_and_reruns_cleanly(spark, fol
         lines, listing, target, newer=False, start="202201", end="202206", catalog=catalog)
     assert sorted(rows(full)) == sorted(rows(again))
     assert full.count() == full.select("version", "procedure_code").distinct().count()
-    assert incremental.stored_versions(spark, target) == ["202201", "202202", "202203", "202204", "202205", "202206"]
+    stored = incremental.stored_dimension(spark, target).select("version").distinct()
+    assert sorted(r.version for r in stored.collect()) == ["202201", "202202", "202203", "202204", "202205", "202206"]
 
 
 def test_stream_labelling_restart_neither_loses_nor_doubles(spark, folder):

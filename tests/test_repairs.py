@@ -1,4 +1,5 @@
-"""Complete lists, current labels and patterns that do not pass a line feed."""
+"""Complete lists, current labels, patterns that do not pass a line feed, months that a
+stopped run left partial, and files that broke off."""
 
 from __future__ import annotations
 
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 from claimkit.functions.calendar import MONTH_PATTERN
 from claimkit.functions.cleaning import NUMBER_PATTERN
 from claimkit.operators.filters import in_municipalities
-from claimkit.plans import jobs
+from claimkit.plans import incremental, jobs
+from claimkit.plans.dimensions import dim_procedure
+from claimkit.plans.panels import reconcile_admission_services
+from claimkit.sources import dbc, sinks
 from claimkit.sources.catalog import FILE_NAME_PATTERN
+from claimkit.sources.tables import read_table
 
 
 def test_patterns_end_with_the_text(spark):
@@ -42,3 +47,35 @@ def test_a_second_run_sees_changed_trade_names(spark, small_dir, tmp_path):
     names = spark.read.parquet(f"{small_dir}/establishment_names.parquet").withColumn("FANTASIA", F.lit("NEW NAME"))
     names.toPandas().to_parquet(f"{folder}/establishment_names.parquet")
     assert renamed()
+
+
+def test_a_partial_month_is_completed(spark, small_dir, tmp_path):
+    lines, listing = (read_table(spark, small_dir, name) for name in ("code_table_lines", "file_listing"))
+    month = dim_procedure(lines).where("version = '202203'")
+    target = str(tmp_path / "dimension")
+    sinks.write_partitioned(month.orderBy("procedure_code").limit(2), target, ["version"], replace_partitions=False)
+    loaded = incremental.incremental_snapshot_load(lines, listing, target, newer=False, months=["202203"])
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, month.collect()))
+
+
+def test_claim_files_that_broke_off_are_named_and_give_no_rows(spark, small_dir):
+    files = read_table(spark, small_dir, "raw_claim_files").withColumnRenamed("file_name", "path")
+    files = files.where("path rlike '(?i)^rd.*[.]dbc$'")
+    rows = dbc.decode_claim_files(files, ["N_AIH", "VAL_TOT"])
+    broken = {r.source_file for r in rows.where("problem is not null").collect()}
+    held = {r.path: int.from_bytes(r.content[4:8], "little") for r in files.collect()}
+    assert len(broken) == 2
+    read = {r.source_file: r["count"] for r in rows.where("problem is null").groupBy("source_file").count().collect()}
+    assert read == {name: n for name, n in held.items() if n and name not in broken}
+    assert jobs.report_raw_admissions(spark, small_dir).count() == sum(read.values())
+
+
+def test_reconciliation_by_hand(spark):
+    admissions = spark.createDataFrame([("1", "10.50"), ("1", "10.50"), ("2", "x")], "N_AIH string, VAL_TOT string")
+    services = spark.createDataFrame([("1", "4"), ("3", "1.25"), ("3", None)], "SP_NAIH string, SP_VALATO string")
+    rows = reconcile_admission_services(admissions, admissions.limit(0), services).orderBy("aih_number").collect()
+    assert [tuple(map(str, r)) for r in rows] == [
+        ("1", "2", "0", "1", "21.00", "0.00", "4.00", "17.00"),
+        ("2", "1", "0", "0", "0.00", "0.00", "0.00", "0.00"),
+        ("3", "0", "0", "2", "0.00", "0.00", "1.25", "-1.25"),
+    ]
