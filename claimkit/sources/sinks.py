@@ -80,10 +80,10 @@ def write_partitioned(
     """Parquet partitioned by ``partition_by``. With ``replace_partitions``
     the partitions this write produces replace their earlier contents and
     no other partition is touched (dynamic overwrite, committed at the end
-    of the job); otherwise rows are only added. Rows are sorted by partition
-    within each task instead of being shuffled, so each task writes one file
-    per partition it holds."""
-    writer = df.sortWithinPartitions(*partition_by).write.option("maxRecordsPerFile", max_records_per_file)
+    of the job); otherwise rows are only added. Rows of a partition are brought
+    together before the write, so input that mixes partitions does not give many
+    small files; adaptive execution still deals a large partition to several tasks."""
+    writer = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by).write.option("maxRecordsPerFile", max_records_per_file)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimkit.sources.landing import MissingColumnsError, land_claims
-from claimkit.sources.sinks import csv_frame, rendered_field, write_report_csv
+from claimkit.sources.sinks import csv_frame, rendered_field, write_partitioned, write_report_csv
 from claimkit.specs import ADMISSION_COLUMNS, REQUIRED_COLUMNS
 from claimkit.streaming.landing import stream_land
 
@@ -95,3 +95,11 @@ def test_empty_report_writes_nothing(spark, report):
     path = f"{_scratch()}/outputSIH_RD"
     assert not write_report_csv(report.limit(0), "RD", path)
     assert not os.path.exists(path)
+
+
+def test_mixed_input_gives_one_file_per_small_partition(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=16).selectExpr("id", "cast(id % 5 as string) as ym")
+    write_partitioned(rows, str(tmp_path / "table"), ["ym"])
+    files = [f for f in (tmp_path / "table").rglob("*.parquet")]
+    assert len(files) == 5
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 4000
