@@ -15,6 +15,7 @@ SLICE_BYTES = 4 << 20
 
 CACHE_ENTRIES = 600_000
 CACHED_PIECE_BYTES = 64
+PIECES_AT_ONCE = 8192
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,9 +55,15 @@ class PieceCache(dict):
     long piece, so its memory is bounded whatever the texts hold.
     """
 
-    def __init__(self, compute: Callable[[bytes], object], entries: int = CACHE_ENTRIES):
+    def __init__(
+        self,
+        compute: Callable[[bytes], object],
+        compute_many: Callable[[list[bytes]], Iterable[object]] | None = None,
+        entries: int = CACHE_ENTRIES,
+    ):
         super().__init__()
         self.compute = compute
+        self.compute_many = compute_many or (lambda pieces: map(compute, pieces))
         self.entries = entries
 
     def __missing__(self, piece: bytes):
@@ -67,6 +74,16 @@ class PieceCache(dict):
             self[piece] = value
         return value
 
+    def learn(self, pieces: Iterable[bytes]) -> None:
+        """Compute the new ones among the pieces of a slice of text together, which
+        costs much less than one by one."""
+        if len(self) >= self.entries:
+            self.clear()
+        new = [p for p in {p for p in pieces if p not in self} if len(p) <= CACHED_PIECE_BYTES]
+        for start in range(0, len(new), PIECES_AT_ONCE):
+            block = new[start : start + PIECES_AT_ONCE]
+            self.update(zip(block, self.compute_many(block), strict=True))
+
 
 def computed_once(column: Column) -> Column:
     """The same column, fenced off from the optimizer.

@@ -23,6 +23,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,16 @@ def piece_encoder(path: str) -> tuple[PieceCache, int]:
     def encode(piece: bytes) -> bytes:
         return array(kind, tokenizer.encode(piece.decode(), add_special_tokens=False).ids).tobytes()
 
-    return PieceCache(encode), width
+    def encode_many(pieces: list[bytes]) -> Iterator[bytes]:
+        # One line per piece; a token belongs to the line in which it starts.
+        lines = [piece.decode() for piece in pieces]
+        found = tokenizer.encode("\n".join(lines), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(line) + 1 for line in lines)])
+        cuts = (np.searchsorted([start for start, _ in found.offsets], begins) * width).tolist()
+        ids = array(kind, found.ids).tobytes()
+        return (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+
+    return PieceCache(encode, encode_many), width
 
 
 def write_token_files(
@@ -113,9 +123,11 @@ def write_token_files(
         pieces, width = piece_encoder(path)
         end = end_id.to_bytes(width, "little")
         for batch in text_slices(batches):
+            split = [text.split() for text in text_bytes(batch)]
+            pieces.learn(chain.from_iterable(split))
             records = [
-                frame(doc_id, b"".join(map(pieces.__getitem__, text.split())) + end, width)
-                for doc_id, text in zip(batch.column("id").to_pylist(), text_bytes(batch))
+                frame(doc_id, b"".join(map(pieces.__getitem__, words)) + end, width)
+                for doc_id, words in zip(batch.column("id").to_pylist(), split)
             ]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["value"])
 
