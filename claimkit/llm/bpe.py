@@ -4,6 +4,9 @@ The tokenizer file is one of the ``tokenizers`` library: a BPE model with an
 end-of-word suffix, whose texts are composed (NFC), lower-cased and cut into
 words by a pattern. White space always separates words, so each piece between
 white space is encoded on its own and its result kept for the next time.
+
+Long words have a segment tree each. Short words, which are nearly all, are merged
+many at a time: their trees are rows of one table and take their steps together.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ import functools
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,38 +73,45 @@ class RankTree:
 
 
 class WordBpe:
-    """Encoder and decoder for one tokenizer file."""
+    """Encoder and decoder for one tokenizer file.
+
+    Words and pieces are encoded to a pair: the ids (unsigned 32-bit) and the
+    tokens' strings, each followed by a space as a file without a decoder asks.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
-        self.vocab: dict[str, int] = dict(model["vocab"])
-        self.suffix: str = model.get("end_of_word_suffix") or ""
+        ids: dict[str, int] = model["vocab"]
+        suffix: str = model.get("end_of_word_suffix") or ""
         split = next(s for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"])
+        self.find_words = regex.compile(split["pattern"]["Regex"]).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        ids = self.vocab
         self.merges = {
             (ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])
         }
+        ordered = sorted((a << 32 | b, rank) for (a, b), (rank, _) in self.merges.items())
+        self.pairs, self.ranks = np.array(ordered).T.copy()
+        self.merged_ids = np.array([ids[a + b] for a, b in model["merges"]])
         symbols = byte_symbols()
-        self.first = [ids[s] for s in symbols]
-        self.last = [ids[s + self.suffix] for s in symbols]
-        self.tokens = {i: t for t, i in (ids | self.special).items()}
-        self.word_ids = PieceCache(self._merge)
-
-    def _merge(self, word: bytes) -> tuple[int, ...]:
-        """Ids of one word: merge the best pair until none is left."""
-        ids = [self.first[b] for b in word]
-        ids[-1] = self.last[word[-1]]
+        self.first = np.array([ids[s] for s in symbols])
+        self.last = np.array([ids[s + suffix] for s in symbols])
+        self.strings = {i: f"{t} ".encode() for t, i in (ids | self.special).items()}
+        self.words = PieceCache(self.word, self.short_words)
+
+    def _both(self, ids: list[int]) -> tuple[bytes, bytes]:
+        return array("I", ids).tobytes(), b"".join([self.strings[i] for i in ids])
+
+    def word(self, word: bytes) -> tuple[bytes, bytes]:
+        """Encode one word: merge the best pair until none is left."""
+        ids = self.first[list(word)].tolist()
+        ids[-1] = int(self.last[word[-1]])
         n = len(ids)
-        if n == 1:
-            return tuple(ids)
         merges = self.merges
         none = (NO_MERGE, -1)
-        tree = RankTree([merges.get(pair, none)[0] for pair in zip(ids, ids[1:])])
+        tree = RankTree([merges.get(pair, none)[0] for pair in zip(ids, ids[1:])] or [NO_MERGE])
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while (at := tree.best()) is not None:
             gone = after[at]
@@ -116,36 +127,93 @@ class WordBpe:
                 tree.set(at, NO_MERGE)
             if (left := before[at]) >= 0:
                 tree.set(left, merges.get((ids[left], ids[at]), none)[0])
-        return tuple(i for i in ids if i >= 0)
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; the strings of special tokens get their ids."""
-        out: list[int] = []
-        for part in self.special_pattern.split(text):
-            if part in self.special:
-                out.append(self.special[part])
-                continue
-            # Each letter is lower-cased alone, so a final capital sigma is no special case.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(plain):
-                out.extend(self.word_ids[word.encode()])
+        return self._both([i for i in ids if i >= 0])
+
+    def short_words(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """Encode many short words, those of about the same length together."""
+        sizes = np.array([len(word) for word in words])
+        widths = 1 << np.ceil(np.log2(sizes + 2)).astype(int)
+        out: list[tuple[bytes, bytes]] = [(b"", b"")] * len(words)
+        for width in np.unique(widths).tolist():
+            chosen = np.flatnonzero(widths == width).tolist()
+            ids = self._merge_together([words[i] for i in chosen], sizes[chosen], width)
+            tokens = ids[ids >= 0].tolist()
+            ends = np.cumsum((ids >= 0).sum(axis=1)).tolist()
+            for i, start, end in zip(chosen, [0, *ends], ends):
+                out[i] = self._both(tokens[start:end])
         return out
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' strings, joined by a space as a file without a decoder asks."""
-        return " ".join([self.tokens[i] for i in ids])
+    def _rank_leaves(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
+        """Leaves ``rank * width + place`` of pairs; -1 on either side never merges."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (left >= 0), self.ranks[at] * width + place, NO_MERGE)
+
+    def _merge_together(self, words: list[bytes], sizes: np.ndarray, width: int) -> np.ndarray:
+        """Ids of words of up to ``width - 2`` bytes, one row each, with -1 in all
+        other places. Each word has its segment tree in a row of ``trees``: the root
+        is at 1 and the leaf of the pair that begins at place p at ``width + p``."""
+        rows = np.arange(len(words))
+        table = np.frombuffer(b"".join([b"\0" + w.ljust(width - 1, b"\0") for w in words]), np.uint8)
+        place = np.arange(width)
+        inside = (place > 0) & (place <= sizes[:, None])
+        ids = np.where(inside, self.first[table.reshape(-1, width)], -1)
+        ids[rows, sizes] = self.last[table.reshape(-1, width)[rows, sizes]]
+        after, before = np.tile(place + 1, (len(words), 1)), np.tile(place - 1, (len(words), 1))
+        trees = np.full((len(words), 2 * width), NO_MERGE)
+        trees[:, width:-1] = self._rank_leaves(ids[:, :-1], ids[:, 1:], place[:-1], width)
+        for i in range(width - 1, 0, -1):
+            trees[:, i] = np.minimum(trees[:, 2 * i], trees[:, 2 * i + 1])
+        while len(rows := rows[trees[rows, 1] != NO_MERGE]):
+            rank, at = np.divmod(trees[rows, 1], width)
+            gone = after[rows, at]
+            following, left = after[rows, gone], before[rows, at]
+            ids[rows, at] = new = self.merged_ids[rank]
+            ids[rows, gone] = -1
+            after[rows, at] = following
+            before[rows, following] = at
+            node = np.stack([gone, at, left]) + width
+            trees[rows, node[0]] = NO_MERGE
+            trees[rows, node[1]] = self._rank_leaves(new, ids[rows, following], at, width)
+            trees[rows, node[2]] = self._rank_leaves(ids[rows, left], new, left, width)
+            while node[0, 0] > 1:
+                node >>= 1
+                trees[rows, node] = np.minimum(trees[rows, 2 * node], trees[rows, 2 * node + 1])
+        return ids
+
+    def _join(self, words: list[str]) -> tuple[bytes, bytes]:
+        found = [self.words[word.encode()] for word in words]
+        return b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
 
     def piece(self, piece: bytes) -> tuple[bytes, bytes]:
-        """Ids (unsigned 32-bit) and decoded text, with a blank at its end, of a
-        piece without white space."""
-        ids = self.encode(piece.decode())
-        return array("I", ids).tobytes(), (self.decode(ids) + " ").encode() if ids else b""
+        """Encode a piece without white space; the strings of special tokens get
+        their ids."""
+        out = [
+            self._both([self.special[part]]) if part in self.special else self._join(self.find_words(plain(part)))
+            for part in self.special_pattern.split(piece.decode())
+        ]
+        return b"".join([o[0] for o in out]), b"".join([o[1] for o in out])
+
+    def pieces(self, pieces: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """Encode many pieces; all their new words are merged together."""
+        lines = b"\n".join(pieces).decode()
+        if self.special_pattern.search(lines):
+            return [self.piece(piece) for piece in pieces]
+        split = [self.find_words(line) for line in plain(lines).split("\n")]
+        self.words.learn(word.encode() for words in split for word in words)
+        return [self._join(words) for words in split]
+
+
+def plain(text: str) -> str:
+    """Composed and lower-cased text. Each letter is lower-cased alone, so a final
+    capital sigma is no special case."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
 @functools.cache
 def word_bpe(path: str) -> tuple[WordBpe, PieceCache]:
     model = WordBpe(path)
-    return model, PieceCache(model.piece)
+    return model, PieceCache(model.piece, model.pieces)
 
 
 def encode_texts(
@@ -164,8 +232,10 @@ def encode_texts(
         _, pieces = word_bpe(path)
         for batch in text_slices(batches):
             ids, decoded = [], []
-            for text in text_bytes(batch):
-                found = [pieces[p] for p in text.split()]
+            split = [text.split() for text in text_bytes(batch)]
+            pieces.learn(chain.from_iterable(split))
+            for words in split:
+                found = [pieces[p] for p in words]
                 ids.append(b"".join([f[0] for f in found]))
                 decoded.append(b"".join([f[1] for f in found])[:-1])
             offsets = np.cumsum([0, *map(len, ids)]) // 4
