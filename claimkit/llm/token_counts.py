@@ -11,7 +11,9 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,16 +74,32 @@ class Counter:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = PieceCache(lambda piece: len(self._encode(piece).ids))
+        self.pieces = PieceCache(lambda piece: len(self._encode(piece).ids), self._count_many)
 
     def _encode(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
-    def count(self, text: str) -> int:
-        if len(text) > CHUNK:
-            return count_spliced(text, lambda part: [a for a, _ in self._encode(part).offsets])
-        # The same stable places cut a shorter text into words that were met before.
-        return sum(map(self.pieces.__getitem__, PIECES.findall(text)))
+    def _count_many(self, pieces: list[str]) -> list[int]:
+        """Count many pieces in one go. A text made of them is cut at the same places
+        again if each begins with white space and ends with something else."""
+        whole = [STABLE.match(f"x{piece}", 1) is not None and not piece[-1].isspace() for piece in pieces]
+        joined = [piece for piece, fits in zip(pieces, whole) if fits]
+        begins = np.cumsum([0, *map(len, joined)])
+        starts = [start for start, _ in self._encode("".join(joined)).offsets]
+        counts = iter(np.diff(np.searchsorted(starts, begins)).tolist())
+        return [next(counts) if fits else len(self._encode(piece).ids) for piece, fits in zip(pieces, whole)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        # The places where long texts are spliced cut shorter ones into words met before.
+        short = [PIECES.findall(text) if len(text) <= CHUNK else () for text in texts]
+        self.pieces.learn(chain.from_iterable(short))
+        return [
+            sum(map(self.pieces.__getitem__, pieces)) if len(text) <= CHUNK else self._count_long(text)
+            for text, pieces in zip(texts, short)
+        ]
+
+    def _count_long(self, text: str) -> int:
+        return count_spliced(text, lambda part: [start for start, _ in self._encode(part).offsets])
 
 
 @functools.cache
@@ -108,7 +126,7 @@ def count_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(path).count
         for batch in text_slices(batches):
-            tokens = [count(text) if text else 0 for text in batch.column("text").to_pylist()]
+            tokens = count([text or "" for text in batch.column("text").to_pylist()])
             size = pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), size.cast(pa.int64()), pa.array(tokens, pa.int64())],
