@@ -59,7 +59,7 @@ def month_columns(c: Column | str, prefix: str) -> dict[str, Column]:
 
 
 def _digits_int(c: Column) -> Column:
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def admission_columns(c: Column | str) -> dict[str, Column]:
@@ -67,7 +67,7 @@ def admission_columns(c: Column | str) -> dict[str, Column]:
     and month survive an impossible date such as 20220230."""
     c = _col(c)
     return {
-        "admission_date": F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd")),
+        "admission_date": F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd")),
         "admission_year": _digits_int(F.substring(c, 1, 4)),
         "admission_month": _digits_int(F.substring(c, 5, 2)),
         "admission_ym": F.substring(c, 1, 6),

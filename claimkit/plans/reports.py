@@ -182,22 +182,19 @@ def label_month(family: str) -> Column:
 def unresolved_codes(scoped: DataFrame, family: str, tables: LabelTables) -> DataFrame:
     """``role, code`` of the procedure codes that get no label, as
     ``unresolved_procedures`` finds them in the finished report, but computed
-    from the distinct (code, month) pairs of the claims: the aggregate
-    combines map-side, so the audit reads two or three columns and never
+    from the distinct (role, code, month) rows of the claims: the aggregate
+    combines map-side, so the audit reads two or three columns once and never
     repeats the full labelling."""
-    parts = []
-    for role, code in PROCEDURE_ROLES[family]:
-        pairs = scoped.select(F.col(code).alias("code"), label_month(family).alias("month")).distinct()
-        labelled = join_procedure(pairs, tables, "code", "month", "p")
-        parts.append(
-            labelled.filter(F.col("p_label").isNull()).select(
-                F.lit("main" if role == "procedure" else role).alias("role"), "code"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    roles = F.array(
+        *[
+            F.struct(F.lit("main" if role == "procedure" else role).alias("role"), F.col(code).alias("code"))
+            for role, code in PROCEDURE_ROLES[family]
+        ]
+    )
+    found = scoped.select(F.explode(roles).alias("found"), label_month(family).alias("month"))
+    pairs = found.select("found.role", "found.code", "month").distinct()
+    labelled = join_procedure(pairs, tables, "code", "month", "p")
+    return labelled.filter(F.col("p_label").isNull()).select("role", "code").distinct()
 
 
 def build_report(
@@ -211,7 +208,8 @@ def build_report(
     save_csv: bool = False,
     csv_folder: str | None = None,
 ) -> ReportResult:
-    """Scope, label and audit already selected claim rows."""
+    """Scope, label and audit already selected claim rows. A saved report has
+    its unresolved codes beside it, in ``<report>_unresolved_codes``."""
     prov_col, estab_col = PROVIDER_COLUMNS[family]
     check_snapshots(tables, required_versions(selected, family), on_incomplete)
     scoped = scope_filter(selected, prov_col, estab_col, municipalities, establishments)
@@ -232,6 +230,7 @@ def build_report(
             raise ValueError("save_csv needs csv_folder")
         path = f"{csv_folder.rstrip('/')}/{CSV_NAMES[family]}"
         write_report_csv(report, family, path)
+        unresolved.write.option("header", True).csv(f"{path}_unresolved_codes")
     return ReportResult(report=report, unresolved=unresolved, csv_path=path)
 
 
@@ -253,7 +252,8 @@ def report(
     """The family's report for states and an inclusive month range of the
     file names. Rows with earlier service months stay and are labelled from
     their own month. Months of the range without a listed file are reported
-    (logged and returned), and the run goes on."""
+    (logged, returned and, for a saved report, written to
+    ``<report>_missing_months``), and the run goes on."""
     gaps = None
     if listing is not None:
         gaps = missing_months(listing, family, states, start, end)
@@ -265,6 +265,8 @@ def report(
         family, selected, tables, municipalities, establishments, on_incomplete, audit, save_csv, csv_folder
     )
     result.missing_months = gaps
+    if gaps is not None and result.csv_path is not None:
+        gaps.write.option("header", True).csv(f"{result.csv_path}_missing_months")
     return result
 
 

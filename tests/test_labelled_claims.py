@@ -7,6 +7,8 @@ rubric, an establishment with several trade names and the unknown residence.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from claimkit.operators.revoked import recover_revoked
@@ -231,15 +233,19 @@ def test_admissions_and_rejections(tables, admissions):
         assert tuple(float(v) if c == "value_total" else v for c, v in zip(columns, row)) == (status, *want)
 
 
-def test_services_label_both_procedures(spark, tables):
-    service = text_rows(
+@pytest.fixture(scope="module")
+def services(spark):
+    return text_rows(
         spark,
-        "SP_CNES SP_M_HOSP SP_M_PAC SP_AA SP_MM SP_DTINTER SP_NAIH SP_PROCREA SP_ATOPROF SP_CIDPRI SP_PF_CBO "
+        "source_file SP_CNES SP_M_HOSP SP_M_PAC SP_AA SP_MM SP_DTINTER SP_NAIH SP_PROCREA SP_ATOPROF SP_CIDPRI SP_PF_CBO "
         "IN_TP_VAL SP_QT_PROC SP_QTD_ATO SP_U_AIH SP_VALATO",
-        ("0000001", "230440", "999999", "2022", "01", "20211230", "77", "0401010020", "0501010030", "A90", "225125",
-         "2", "1", "4", "1", "5"),
+        ("SPCE2201.dbc", "0000001", "230440", "999999", "2022", "01", "20211230", "77", "0401010020", "0501010030",
+         "A90", "225125", "2", "1", "4", "1", "5"),
     )
-    labelled = enrich_services(service, tables)
+
+
+def test_services_label_both_procedures(tables, services):
+    labelled = enrich_services(services, tables)
     assert rows(labelled.select([f"{role}_{p}" for role in ("procedure", "secondary") for p in PROCEDURE])) == [
         (*SUTURE_LABELS, *TRANSPLANT_LABELS)
     ]
@@ -262,3 +268,23 @@ def test_report_fails_on_an_incomplete_snapshot(lines, municipalities, registry,
     assert rows(found.report.select("aih_number", "procedure_label")) == [("77", None)]
     assert rows(found.unresolved) == [("main", "0301010010")]
     tables.release()
+
+
+def test_saved_report_has_its_audits_beside_it(spark, tables, services, tmp_path):
+    second = services.selectExpr(
+        "* except (source_file, SP_MM)", "'SPCE2202.dbc' as source_file", "'2' as SP_MM"
+    )
+    codes = spark.range(60).selectExpr("'SPCE2202.dbc' as source_file", "concat('99', id) as SP_ATOPROF")
+    many = second.drop("SP_ATOPROF").join(codes, "source_file").unionByName(second)
+    listing = spark.createDataFrame(
+        [("sih/dados", "SPCE2202.dbc", 10, datetime(2023, 1, 1))],
+        "directory string, file_name string, size_bytes long, modified timestamp",
+    )
+    found = report(
+        "SP", many, tables, "CE", "202202", "202203", listing=listing, save_csv=True, csv_folder=str(tmp_path)
+    )
+    assert found.report.count() == 61
+    saved = rows(spark.read.option("header", True).csv(f"{found.csv_path}_missing_months").select("ym"))
+    assert saved == [("202203",)]
+    saved = rows(spark.read.option("header", True).csv(f"{found.csv_path}_unresolved_codes"))
+    assert sorted(saved) == sorted([("secondary", f"99{i}") for i in range(60)] + [("secondary", "0501010030")])
