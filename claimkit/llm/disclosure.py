@@ -4,8 +4,10 @@ Addresses, card and phone numbers are found by pattern. Masking them is not
 enough if a term beside them occurs nearly always with the same person's data. How
 much of the information in a protected value a term reveals is estimated from the
 corpus as their pointwise mutual information over the value's own information
-content; terms above a threshold are generalised as well. Everything is a Spark SQL
-expression or an aggregate: no Python runs on the executors.
+content; terms above a threshold are generalised as well. That is done for every
+value, also for one that occurs once: there the estimate leans towards the value's
+share of all texts. Everything is a Spark SQL expression or an aggregate: no Python
+runs on the executors.
 """
 
 from __future__ import annotations
@@ -21,11 +23,10 @@ from claimkit.session import run_folder
 
 DISCLOSED = 0.8
 """Share of a value's information that a term may not reveal."""
-MIN_CONTEXTS = 3
-"""Different contexts in which a term and a value must meet to count."""
 CONTEXT = 80
 """Characters on each side of a value that are its context."""
-BROADCAST_TERMS = 200_000
+BROADCAST_ROWS = 200_000
+LETTERS = r"\p{L}\p{M}\p{N}"
 SPAN = "struct<kind:int,start:bigint,end:bigint>"
 
 
@@ -140,46 +141,70 @@ def masked_text(text: Column, spans: Column) -> Column:
 
 
 def terms_of(text: Column) -> Column:
-    """Distinct lower-cased words of at least four letters or digits."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.filter(words, lambda w: F.length(w) > 3))
+    """Distinct lower-cased words. In scripts without blanks that is all between two marks."""
+    words = F.split(F.lower(text), rf"[^{LETTERS}]+")
+    return F.array_distinct(F.filter(words, lambda w: w != ""))
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """The same rows, sent to all executors if they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def disclosing_terms(rows: DataFrame) -> DataFrame | None:
-    """Terms that reveal a protected value: ``value``, ``term``; None if no value
-    occurs in enough contexts.
+    """The terms in each text that reveal a protected value in it: ``key``, ``term``;
+    None if there are no values with words beside them.
 
-    ``rows`` has ``text`` and ``spans``. Copies of a passage are one context, and the
-    share of a term is estimated over all texts.
+    ``rows`` has ``text``, its hash ``key`` and ``spans``. All counts are numbers of
+    different texts, so copies change nothing.
     """
     spark = rows.sparkSession
     folder = run_folder(spark, "disclosure")
-    found = rows.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
+    holders = rows.where(F.size("spans") > 0)
+    found = holders.select("key", "text", F.explode("spans").alias("s"))
     start, end = F.col("s.start").cast("int"), F.col("s.end").cast("int")
     first = F.greatest(start - CONTEXT, F.lit(0))
     around = F.concat_ws(
         " ", F.substring("text", first + 1, start - first), F.substring("text", end + 1, F.lit(CONTEXT))
     )
     contexts = found.select(
-        F.lower(F.substring("text", start + 1, end - start)).alias("value"), terms_of(around).alias("terms")
+        "key", F.lower(F.substring("text", start + 1, end - start)).alias("value"), terms_of(around).alias("terms")
     )
-    # Equal contexts meet before the shuffle, so a value that is copied everywhere is cheap.
+    # Copies meet before the shuffle, so a text that is copied everywhere is cheap.
     contexts = saved(spark, contexts.distinct(), f"{folder}/contexts")
-    values = contexts.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= MIN_CONTEXTS)
-    pairs = contexts.join(values, "value").select("value", "n_value", F.explode("terms").alias("term"))
-    pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("n_both"), F.first("n_value").alias("n_value"))
-    pairs = saved(spark, pairs.where(F.col("n_both") >= MIN_CONTEXTS), f"{folder}/pairs")
-    terms = pairs.select("term").distinct()
-    n_terms = terms.count()
-    if not n_terms:
+    held = contexts.select("key", "value").distinct()
+    values = held.groupBy("value").agg(F.count("*").alias("n_value"))
+    pairs = contexts.select("key", "value", F.explode("terms").alias("term")).distinct()
+    pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("n_both"))
+    pairs = saved(spark, pairs.join(small(values), "value"), f"{folder}/pairs")
+    terms = saved(spark, pairs.select("term").distinct(), f"{folder}/terms")
+    if terms.isEmpty():
         return None
-    words = rows.select(F.explode(terms_of(F.col("text"))).alias("term"))
-    words = words.join(F.broadcast(terms) if n_terms <= BROADCAST_TERMS else terms, "term")
-    counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(rows.count()))
-    own = F.log(total / F.least("n_value", total / 2))
-    shared = F.log(F.col("n_both") * total / (F.greatest("n_term", "n_both") * F.col("n_value")))
-    return pairs.join(counts, "term").where(shared >= DISCLOSED * own).select("value", "term")
+    total, counts = text_counts(rows, terms, folder)
+    share = F.col("n_value") / total
+    # One more text with the term is assumed, which holds the value as often as any text.
+    known = (F.col("n_both") + share) / (F.col("n_term") + 1)
+    own = -F.log(F.least(share, F.lit(0.5)))
+    revealing = pairs.join(small(counts), "term").where(F.log(known / share) >= DISCLOSED * own)
+    revealing = saved(spark, revealing.select("value", "term"), f"{folder}/revealing")
+    words = holders.select("key", F.explode(terms_of(F.col("text"))).alias("term"))
+    return words.join(small(revealing), "term").join(held, ["key", "value"], "left_semi").select("key", "term")
+
+
+def text_counts(rows: DataFrame, terms: DataFrame, folder: str) -> tuple[float, DataFrame]:
+    """The number of different texts, and of those with each term (``n_term``).
+
+    Each of n copies counts as one n-th, so no text has to be shuffled.
+    """
+    spark = rows.sparkSession
+    texts = saved(spark, rows.groupBy("key").agg(F.count("*").alias("copies")), f"{folder}/texts")
+    weight = 1 / F.coalesce("copies", F.lit(1))
+    words = rows.select("key", "text").join(small(texts.where("copies > 1")), "key", "left")
+    words = words.select(weight.alias("weight"), F.explode(terms_of(F.col("text"))).alias("term"))
+    if terms.count() <= BROADCAST_ROWS:
+        words = words.join(F.broadcast(terms), "term")
+    counts = words.groupBy("term").agg(F.round(F.sum("weight")).alias("n_term"))
+    return float(texts.count()), saved(spark, counts, f"{folder}/counts")
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -193,7 +218,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     found = rows.withColumn("spans", computed_once(base_spans(F.coalesce("text", F.lit("")))))
-    revealing = disclosing_terms(found.select(F.coalesce("text", F.lit("")).alias("text"), "spans"))
+    texts = found.select(F.coalesce("text", F.lit("")).alias("text"), "spans")
+    revealing = disclosing_terms(texts.withColumn("key", F.xxhash64("text")))
     if revealing is None:
         full = found.select("id", "text", F.col("spans").alias("base"), "spans")
     else:
@@ -206,21 +232,12 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 def _with_terms(found: DataFrame, revealing: DataFrame) -> DataFrame:
     """Add the spans of each text's disclosing terms behind its base spans."""
     spark = found.sparkSession
-    key = F.xxhash64("id", "text")
-    values = F.transform(
-        "spans",
-        lambda s: F.lower(F.substring("text", s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int"))),
-    )
-    holders = found.where(F.size("spans") > 0).select(key.alias("key"), F.explode(F.array_distinct(values)).alias("value"))
-    by_text = (
-        holders.join(revealing, "value")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-        .select("key", F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")).alias("pattern"))
+    word = lambda terms: F.concat(
+        F.lit(rf"(?iu)(?<![{LETTERS}])(?:"), F.array_join(terms, "|"), F.lit(rf")(?![{LETTERS}])")
     )
+    by_text = revealing.groupBy("key").agg(word(F.sort_array(F.collect_set("term"))).alias("pattern"))
     by_text = saved(spark, by_text, run_folder(spark, "disclosure"))
-    by_text = F.broadcast(by_text) if by_text.count() <= BROADCAST_TERMS else by_text
-    joined = found.withColumn("key", key).join(by_text, "key", "left")
+    joined = found.withColumn("key", F.xxhash64("text")).join(small(by_text), "key", "left")
     none = F.array().cast(f"array<{SPAN}>")
     terms = F.when(F.col("pattern").isNotNull(), spans_of(F.col("text"), F.col("pattern"), TERM)).otherwise(none)
     return joined.select("id", "text", F.col("spans").alias("base"), F.concat("spans", terms).alias("spans"))

@@ -154,6 +154,20 @@ def test_terms_that_disclose_a_person(spark):
     assert masked == "the [TERM] owner wrote from [EMAIL] about rain today"
 
 
+def test_a_name_beside_a_single_address_is_masked(spark):
+    rows = [(0, "you can ask Ann at ann.x@example.org about the rain")]
+    rows += [(1 + i, f"you can ask {i} at home about the rain") for i in range(200)]
+    masked = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 0").first().masked
+    assert masked == "you can ask [TERM] at [EMAIL] about the rain"
+
+
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    rows = [f"the zorbland owner {i} wrote from jo@example.org today" for i in range(5) for _ in range(100)]
+    rows += [f"the owner {i} wrote from home today" for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert find_personal_data(docs).where("masked like '%zorbland%'").isEmpty()
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a href=/>Home</a></nav>"
