@@ -33,15 +33,20 @@ BLOCKS = {
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "head", "button", "dialog"}
 ARTICLE = {"article", "main"}
-# Words in a class, id or role that mark what stands beside the article.
+MARKED = BLOCKS - HEADINGS - ARTICLE - {"html", "body"}
+# What stands beside the article, as a whole word of a class, id or role. Words such as
+# "with-sidebar" or "related-work" say something else.
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-?nav|nav\w*|menu|breadcrumbs?"
-    r"|header|footer|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscri\w+|signup|login"
-    r"|share|sharing|social|related|recommend\w*|comments?|replies|disqus|widget|search|complementary"
-    r"|contentinfo|navigation|copyright)(?=$|[\s_-])",
+    r"(?:(?:site|page|global|main|top|bottom|left|right|primary|secondary|post|article|entry)[_-]+)*"
+    r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|sidebar|side-?nav|nav[a-z]*|menu|breadcrumbs?"
+    r"|footer|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscri[a-z]+|signup|login"
+    r"|share|sharing|social|related|recommend[a-z]*|comments?|replies|disqus|widget|search|complementary"
+    r"|contentinfo|copyright|(?:site|global|main|top)[_-]+header)"
+    r"(?:[_-]+(?:area|bar|block|box|banner|buttons?|container|icons?|inner|items?|links?|list|menu|section"
+    r"|wrap|wrapper|articles|posts|stories|news|form|notice|[0-9]+))*",
     re.I,
 )
-MARKS = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\b(hidden)\b", re.I)
+ATTRIBUTES = re.compile(r"([^\s=>\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 # Frequent words of English, German, French, Spanish and Portuguese.
 STOP_WORDS = frozenset(
@@ -57,6 +62,20 @@ MANY_STOP_WORDS, SOME_STOP_WORDS = 0.3, 0.1
 GOOD, OPEN, BAD = "good", "open", "bad"
 
 
+def is_beside(attributes: str, in_article: bool) -> bool:
+    """Whether a block with these attributes is hidden or stands beside the article.
+    A header in an article holds its title."""
+    for name, value in ATTRIBUTES.findall(attributes):
+        name = name.lower()
+        if name == "hidden":
+            return True
+        if name in ("class", "id", "role"):
+            for word in value.strip("\"'").split():
+                if BESIDE.fullmatch(word) or (not in_article and word.lower() == "header"):
+                    return True
+    return False
+
+
 def blocks_of(page: str) -> list[tuple[str, int, str, bool]]:
     """Blocks in page order: text, characters in links, their region (``article``,
     ``beside`` or an empty string) and whether they are headings."""
@@ -115,17 +134,18 @@ def blocks_of(page: str) -> list[tuple[str, int, str, bool]]:
         stack.append((name, region))
         opened[name] += 1
         links += name == "a"
-        if region != "beside":
-            marks = " ".join(a.strip("\"'") or b for a, b in MARKS.findall(token[3]))
-            title = name == "header" and region == "article"
-            if (name in BOILERPLATE and not title) or (
-                marks and name not in ("body", "html", *ARTICLE) and (BESIDE.search(marks) or marks == "hidden")
+        if name in ARTICLE:
+            # In a comment or a list of teasers, or the page's own article in a marked frame.
+            region = "framed" if region in ("beside", "framed") else "article"
+        elif region != "beside":
+            in_article = region in ("article", "framed")
+            if (name in BOILERPLATE and not (name == "header" and in_article)) or (
+                name in MARKED and token[3] and is_beside(token[3], in_article)
             ):
                 region = "beside"
-            elif name in ARTICLE:
-                region = "article"
     end_block()
-    return out
+    framed = "beside" if any(block[2] == "article" for block in out) else "article"
+    return [(*block[:2], framed if block[2] == "framed" else block[2], block[3]) for block in out]
 
 
 def judge(text: str, in_links: int, region: str) -> str:

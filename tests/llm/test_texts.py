@@ -178,6 +178,31 @@ def test_main_text():
     assert [main_text(p) for p in ("", "<", "<p", "<!-- x")] == [""] * 4
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class='with-sidebar'>{}</div>",
+        "<div style='overflow:hidden'>{}</div>",
+        "<form id='page'>{}</form>",
+        "<div class='widget'>{}</div>",
+    ],
+)
+def test_an_article_counts_in_any_frame(frame):
+    article = (
+        "<article><header class='entry-header'><h1>Title</h1></header><p>One two.</p>"
+        "<h2 id='related-work'>Related work</h2><p>Three.</p></article>"
+    )
+    assert main_text(frame.format(article)) == "Title\nOne two.\nRelated work\nThree."
+
+
+def test_articles_beside_the_article_stay_out():
+    page = (
+        "<article><p>One.</p></article><div id='comments' class='comments-area'><article><p>Nice!</p></article></div>"
+        "<aside><article><p>Read this too.</p></article></aside><div hidden><p>Secret.</p></div>"
+    )
+    assert main_text(page) == "One."
+
+
 def test_cascade_is_exact(spark, tmp_path):
     keys = spark.range(20_000).selectExpr("cast(id as string) as key", "id % 7 = 0 as listed")
     keys = saved(spark, keys, f"{tmp_path}/keys")
