@@ -1,8 +1,8 @@
 """The main text of web pages by rules on blocks, in two passes.
 
 First each block is judged alone: by its place in the page's structure, by the
-share of its text in links, by its length and by its share of stop words. Short
-blocks stay open. Then an open block takes the label of its nearest decided
+share of its text in links, by its length and by its share of stop words, as far as
+those of the page's language are known. Short blocks stay open. Then an open block takes the label of its nearest decided
 neighbours, where the borders of an article or of a menu count as decided.
 """
 
@@ -59,6 +59,11 @@ STOP_WORDS = frozenset(
 LONG, MEDIUM = 200, 70
 MAX_LINKS = 0.5
 MANY_STOP_WORDS, SOME_STOP_WORDS = 0.3, 0.1
+USUAL_STOP_WORDS = 0.2
+"""Share of stop words that prose in a known language has at least."""
+# Chinese, Japanese and Korean letters, and how many others say as much as one of them.
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
+WIDE_LETTERS = 3
 GOOD, OPEN, BAD = "good", "open", "bad"
 
 
@@ -148,25 +153,42 @@ def blocks_of(page: str) -> list[tuple[str, int, str, bool]]:
     return [(*block[:2], framed if block[2] == "framed" else block[2], block[3]) for block in out]
 
 
-def judge(text: str, in_links: int, region: str) -> str:
-    """First pass: a block's label by what it is, or OPEN if that can't tell."""
-    if region == "beside":
-        return BAD
-    if in_links > MAX_LINKS * len(text) and region != "article":
+def size_of(text: str) -> int:
+    """Characters, where those that stand for syllables or words count as several."""
+    return len(text) if text.isascii() else len(text) + (WIDE_LETTERS - 1) * len(WIDE.findall(text))
+
+
+def stop_word_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
+def judge(size: int, density: float, links: float, region: str, known: float) -> str:
+    """First pass: a block's label by what it is, or OPEN if that can't tell.
+
+    ``known`` is how far the page's language is one whose stop words are known, from 0
+    to 1. As far as it is not, length and links decide."""
+    if region == "beside" or (links > MAX_LINKS and region != "article"):
         return BAD
-    if len(text) < MEDIUM:
+    if size < MEDIUM:
         return OPEN
-    words = text.lower().split()
-    density = sum(w in STOP_WORDS for w in words) / len(words)
-    if density >= MANY_STOP_WORDS or (density >= SOME_STOP_WORDS and len(text) >= LONG):
+    if density >= MANY_STOP_WORDS * known or (density >= SOME_STOP_WORDS * known and size >= LONG):
         return GOOD
-    return OPEN if region == "article" or density >= SOME_STOP_WORDS else BAD
+    return OPEN if region == "article" or density >= SOME_STOP_WORDS * known else BAD
 
 
 def main_text(page: str) -> str:
     """The page's article, one block per line; empty if it has none."""
     blocks = blocks_of(page)
-    judged = [(judge(text, links, region), region) for text, links, region, _ in blocks]
+    measures = [(size_of(text), stop_word_share(text), links / len(text), region) for text, links, region, _ in blocks]
+    prose = [
+        (size, density)
+        for size, density, links, region in measures
+        if size >= MEDIUM and links <= MAX_LINKS and region != "beside"
+    ]
+    usual = sum(size * density for size, density in prose) / max(1, sum(size for size, _ in prose))
+    known = min(1.0, usual / USUAL_STOP_WORDS)
+    judged = [(judge(*measure, known), measure[3]) for measure in measures]
     before = nearest(judged)
     after = nearest(judged[::-1])[::-1]
     kept = []

@@ -203,6 +203,21 @@ def test_articles_beside_the_article_stay_out():
     assert main_text(page) == "One."
 
 
+@pytest.mark.parametrize(
+    "paragraph",
+    [
+        "Старый маяк стоит на северном причале, и каждый вечер смотритель зажигает в нём большую лампу.",
+        "Stara latarnia stoi przy północnym molo, gdzie latarnik każdego wieczoru zapala wielką lampę dla statków.",
+        "古い灯台は北の桟橋に立っていて、灯台守は毎晩大きなランプをともします。",
+        "المنارة القديمة تقف على الرصيف الشمالي، وفي كل مساء يشعل الحارس المصباح الكبير للسفن القادمة.",
+    ],
+)
+def test_main_text_in_other_languages(paragraph):
+    links = "".join(f"<a href='/{i}'>{paragraph[:20]}</a> " for i in range(8))
+    page = f"<body><div>{links}</div><div><p>{paragraph}</p><p>{paragraph * 3}</p></div><div>{links}</div>"
+    assert main_text(page) == f"{paragraph}\n{paragraph * 3}"
+
+
 def test_cascade_is_exact(spark, tmp_path):
     keys = spark.range(20_000).selectExpr("cast(id as string) as key", "id % 7 = 0 as listed")
     keys = saved(spark, keys, f"{tmp_path}/keys")
