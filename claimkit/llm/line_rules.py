@@ -33,8 +33,20 @@ BOILERPLATE = (
     "powered by",
 )
 
+# The same with the words that belong to the notice, to tell how much of a line it is.
+NOTICE = (
+    r"(?i)(?:(?:©|\(c\)|copyright)[^!?]{0,80})?all rights reserved"
+    r"|[^.!?]{0,60}(?:uses? cookies|enable javascript)[^.!?]*"
+    r"|(?:licensed|released) under (?:[^\s.!?]+ ){0,5}?(?:licen[cs]e|creative|cc|gpl|mit\b|bsd|apache)[^.!?]*"
+    r"|(?:by [^.!?]{0,40}you agree to |(?:read|see) )?(?:(?:the|our) )?"
+    r"(?:terms of (?:use|service)|privacy policy)(?: and )?"
+    r"|^\W*lorem ipsum.*|^\W*powered by[^.!?]*"
+)
+
+# Symbols but those that belong to a figure, as in 5% or $20.
+NOISE = r"[#*&|<>]|(?<![0-9]\x20?)%|\$(?![0-9])"
 MAX_SYMBOLS = 0.03
-"""Share of symbols among a line's characters that marks noise."""
+"""Share of symbols among a line's characters that marks noise, if there are several."""
 MAX_CAPITALS = 0.5
 """Share of capitals that marks a shouted line."""
 MAX_SEPARATORS = 0.1
@@ -52,15 +64,16 @@ def count_of(text: Column, characters: str) -> Column:
 
 def line_passes(line: Column) -> Column:
     """Whether a line with a word reads like prose: few symbols, not shouted,
-    no menu and no notice. Counts are only taken of lines that have a hint."""
+    no menu and not mostly a notice. Counts are only taken of lines that have a hint."""
     size = F.length(line)
     words = F.size(F.split(line, " "))
     lower = F.lower(line)
+    has_notice = reduce(Column.__or__, (lower.contains(notice) for notice in BOILERPLATE))
     return ~(
-        (count_of(line, SYMBOLS) > MAX_SYMBOLS * size)
+        (count_of(line, NOISE) > F.greatest(MAX_SYMBOLS * size, F.lit(1)))
         | (line.rlike(SEPARATORS) & (count_of(line, SEPARATORS) > MAX_SEPARATORS * words))
         | (line.rlike(CAPITALS + "{2}") & (count_of(line, CAPITALS) > MAX_CAPITALS * size))
-        | reduce(Column.__or__, (lower.contains(notice) for notice in BOILERPLATE))
+        | (has_notice & (2 * F.length(F.regexp_replace(line, NOTICE, "")) < size))
     )
 
 

@@ -89,6 +89,26 @@ def test_line_rules(spark, odd):
     assert clean_lines(odd).count() == odd.count()
 
 
+def test_prose_lines_with_a_symbol_or_a_notice_phrase_stay(spark):
+    prose = [
+        "Sales rose 5% in May.",
+        "Sales rose 5% and costs 3%.",
+        "* two eggs",
+        "The old tugboat is powered by a diesel engine that was built in the harbour town.",
+        "She read the privacy policy twice before she gave the library her new address.",
+    ]
+    notices = [
+        "© 2020 Weil Harbour Ltd. All rights reserved.",
+        "This site uses cookies to improve your visit.",
+        "Released under the MIT License.",
+        "By using this site, you agree to the Terms of Use and Privacy Policy.",
+        "Powered by HarbourPress",
+        "*** ### ***",
+    ]
+    docs = spark.createDataFrame([(0, "\n".join(prose + notices))], "doc_id long, text string")
+    assert clean_lines(docs).first().clean_text.split("\n") == prose
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     rng = random.Random(4)
     texts = []
