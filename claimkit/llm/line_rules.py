@@ -43,6 +43,15 @@ NOTICE = (
     r"|^\W*lorem ipsum.*|^\W*powered by[^.!?]*"
 )
 
+# A line like a menu's entry: up to three words, the first with a capital or in a script
+# that has none, and no punctuation.
+ENTRY = r"^\s*[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}\p{N}'’/-]*+(?:\x20[\p{L}\p{M}\p{N}&'’/-]++){0,2}\s*$"
+ENTRY_SIZE = 40
+# These read a text with one letter for each line: e for an entry, b for a blank line, i for
+# the introduction of a list, x for others.
+LISTED = r"(?:(?<=i)|(?!^)\G)[eb]"
+IN_MENU = r"e(?=b{0,3}eb{0,3}e)|(?<=eb{0,3})e(?=b{0,3}e)|(?<=eb{0,3}eb{0,3})e"
+
 # Symbols but those that belong to a figure, as in 5% or $20.
 NOISE = r"[#*&|<>]|(?<![0-9]\x20?)%|\$(?![0-9])"
 MAX_SYMBOLS = 0.03
@@ -77,6 +86,20 @@ def line_passes(line: Column) -> Column:
     )
 
 
+def menu_lines(lines: Column, blank) -> Column:
+    """For each line ``m`` if it is one of three or more entries in a row, which make a
+    menu. Blank lines may stand between them. A list that a sentence introduces is none."""
+    introduces = lambda line: F.rtrim(line).endswith(":") & line.rlike(r"^\s*\S+\s+\S+\s+\S")
+    kind = lambda line: (
+        F.when(blank(line), "b")
+        .when((F.length(line) <= ENTRY_SIZE) & line.rlike(ENTRY), "e")
+        .when(introduces(line), "i")
+        .otherwise("x")
+    )
+    kinds = F.regexp_replace(F.array_join(F.transform(lines, kind), ""), LISTED, "x")
+    return F.split(F.regexp_replace(kinds, IN_MENU, "m"), "")
+
+
 def repeated_words(rows: DataFrame, words: str, into: str) -> DataFrame:
     """Add the number of words that lie in a window of three words which the
     text holds more than once.
@@ -135,6 +158,8 @@ def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
     rows = repeated_words(rows, "words", "n_repeat_words")
     blank = lambda line: F.btrim(line, F.lit(BLANKS)) == ""
+    rows = rows.withColumn("menu", computed_once(menu_lines(F.col("lines"), blank)))
+    stays = lambda line, i: blank(line) | ((F.get("menu", i) != "m") & line_passes(line))
     rows = rows.select(
         "id",
         "text",
@@ -143,7 +168,7 @@ def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
         F.filter("lines", lambda line: ~blank(line)).alias("full_lines"),
         "n_repeat_words",
-        F.array_join(F.filter("lines", lambda line: blank(line) | line_passes(line)), "\n").alias("clean"),
+        F.array_join(F.filter("lines", stays), "\n").alias("clean"),
     )
     rows = rows.withColumn(
         "base_failed",

@@ -109,6 +109,16 @@ def test_prose_lines_with_a_symbol_or_a_notice_phrase_stay(spark):
     assert clean_lines(docs).first().clean_text.split("\n") == prose
 
 
+def test_menus_with_one_entry_per_line_go(spark):
+    prose = "The members of the band were:\nJohn\nPaul\nGeorge\n\nThey met in the harbour town\nLater\nand played there."
+    menu = "Home\nAbout us\n\nContact\nTerms & Conditions"
+    dump = "\n".join(f"Entry{i}" for i in range(80))
+    texts = [f"{menu}\n{prose}\n首页\n关于我们\n联系", dump]
+    rows = clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert rows[0].clean_text.strip() == prose
+    assert (rows[1].clean_text, rows[1].base_failed, rows[1].kept) == ("", False, False)
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     rng = random.Random(4)
     texts = []
