@@ -48,22 +48,25 @@ def runs(words: list[bytes]) -> set[bytes]:
 
 
 class ItemIndex:
-    """An inverted index of test items: (id, question, answer) with null or empty
-    answers allowed."""
+    """An inverted index of test items: (id, question, answer, is_text) with empty
+    answers allowed. An item that ``is_text`` has no answer of its own, only a last
+    sentence: a passage that holds enough of the whole item holds the item."""
 
-    def __init__(self, items: list[tuple[int, bytes, bytes]]):
-        self.parts: list[tuple[int, set[bytes], set[bytes] | None]] = []
+    def __init__(self, items: list[tuple[int, bytes, bytes, bool]]):
+        self.parts: list[tuple[int, list[list[set[bytes]]]]] = []
         texts: list[list[bytes]] = []
-        for item, question, answer in items:
+        for item, question, answer, is_text in items:
             asked, answered = words_of(question), words_of(answer)
             whole = asked + answered
             for start in range(0, len(whole), SEGMENT):
                 part = whole[start : start + SEGMENT]
                 if start and len(part) < SEGMENT // 4:
                     part = whole[-SEGMENT:]
-                short = len(whole) <= SEGMENT
-                proof = runs(asked if short and asked else part)
-                self.parts.append((item, proof, runs(answered) if short and asked and answered else None))
+                proofs = [[runs(part)]]
+                if len(whole) <= SEGMENT and asked and answered:
+                    both = [runs(asked), runs(answered)]
+                    proofs = [both, *proofs] if is_text else [both]
+                self.parts.append((item, proofs))
                 texts.append(part)
         self.window = 2 * max(map(len, texts), default=1)
         self._weigh(texts)
@@ -125,8 +128,8 @@ class ItemIndex:
                 if passage is None:
                     held = words[start : start + self.window]
                     passage, line = runs(held), b" %b " % b" ".join(held)
-                item, question, answer = self.parts[number]
-                overlap = min(_share(part, passage, line) for part in (question, answer) if part)
+                item, proofs = self.parts[number]
+                overlap = max(min(_share(part, passage, line) for part in proof) for proof in proofs)
                 if overlap >= OVERLAP:
                     found[item] = max(found.get(item, (0.0, 0.0)), (score, overlap))
         return found
@@ -139,14 +142,15 @@ def _share(part: set[bytes], passage: set[bytes], line: bytes) -> float:
 
 
 def split_answer(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
-    """Items (``item``, ``question``, ``answer``) from whole texts: the last
-    sentence is the answer, if another one comes before it."""
+    """Items (``item``, ``question``, ``answer``, ``is_text``) from whole texts: the
+    last sentence is taken as the answer, if another one comes before it."""
     text = F.trim(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
     answer = F.regexp_extract(text, r"(?s)^.*[.?!:]\s+(\S.*)$", 1)
     return items.select(
         F.col(id_column).cast("long").alias("item"),
         F.substring(text, F.lit(1), F.length(text) - F.length(answer)).alias("question"),
         answer.alias("answer"),
+        F.lit(True).alias("is_text"),
     )
 
 
@@ -155,14 +159,19 @@ def find_leaks(
 ) -> DataFrame:
     """Search every whole text for the items (``item``, ``question``, ``answer``).
 
+    Question and answer must both be there. Of items with a true ``is_text``, which is
+    optional, it is enough that their runs of words are there as a whole.
+
     Returns one row for each document row and item that it holds: the id column,
     ``item_id``, ``score`` (share of the item's BM25 weight in the passage) and
     ``overlap`` (the lower share of the question's and the answer's runs of five
-    words). Null and empty texts or items match nothing. The index goes to the
+    words, or the share of the whole item's if that is enough and higher). Null and empty texts or items match nothing. The index goes to the
     executors ITEMS_AT_ONCE items at a time; more items take more passes over the
     texts.
     """
     spark = docs.sparkSession
+    if "is_text" not in items.columns:
+        items = items.withColumn("is_text", F.lit(False))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     parts = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
@@ -170,7 +179,9 @@ def find_leaks(
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item", "question"), F.lit(parts)) == part).collect()
         index = spark.sparkContext.broadcast(
-            ItemIndex([(r.item, (r.question or "").encode(), (r.answer or "").encode()) for r in chosen])
+            ItemIndex(
+                [(r.item, (r.question or "").encode(), (r.answer or "").encode(), bool(r.is_text)) for r in chosen]
+            )
         )
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from claimkit.llm.batches import tokenizer_path
 from claimkit.llm.bpe import WORD_MODEL, encode_texts
-from claimkit.llm.decontaminate import find_leaks, split_answer
+from claimkit.llm.decontaminate import ItemIndex, find_leaks, split_answer
 from claimkit.llm.disclosure import find_personal_data, span_report
 from claimkit.llm.line_rules import clean_lines
 from claimkit.llm.main_text import main_text
@@ -166,6 +166,14 @@ def test_leaks(spark, odd):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_a_passage_without_its_last_sentence_is_a_leak():
+    passage = " ".join(f"word{i}" for i in range(40)).encode()
+    found = lambda text, is_text: set(ItemIndex([(1, passage + b".", b"So it was.", is_text)]).search(text))
+    assert found(passage, True) == found(passage + b". So it is.", True) == {1}
+    assert found(passage, False) == found(passage[:150], True) == set()
+    assert found(passage + b". So it was.", False) == {1}
+
+
 def test_personal_data(spark, odd):
     text = "Write to jo@example.org or +1 (743) 555-3824, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25"
     docs = spark.createDataFrame([(0, text), (1, None), (2, "1 " * 20_000), (3, "a" * 50_000)], "doc_id long, text string")
