@@ -298,8 +298,9 @@ def near_duplicates(
     directly or through others.
 
     Returns one row per row of ``docs``: the id column, ``node`` (equal for equal
-    rows), ``n_shingles``, ``component_id`` (the smallest id of the group) and
-    ``kept`` (it is that document). Null, empty and blank texts have no shingles
+    rows), ``n_shingles``, ``component_id`` (the smallest id of the group),
+    ``root`` (a node that tells groups apart even if ids repeat) and ``kept`` (it is the
+    document with the smallest id). Null, empty and blank texts have no shingles
     and stand alone. A null id forms a group like any other and counts as larger
     than all ids.
     """
@@ -318,7 +319,7 @@ def near_duplicates(
     percent = round(100 * similarity)
     pairs = saved(spark, hub_pairs(sets), f"{folder}/pairs")
     if pairs.isEmpty():
-        groups = sets.select(*same, F.col("id").alias("component_id"))
+        groups = sets.select(*same, F.col("id").alias("component_id"), F.col("node").alias("root"))
     else:
         compared = saved(spark, compare_with_hubs(rows, pairs, words, percent), f"{folder}/compared")
         links = compared.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
@@ -326,7 +327,7 @@ def near_duplicates(
         roots = sets.join(components(spark, links, f"{folder}/links"), "node", "left")
         roots = roots.withColumn("root", F.coalesce("root", "node"))
         least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
-        groups = roots.join(least, "root").select(*same, "component_id")
+        groups = roots.join(least, "root").select(*same, "component_id", "root")
     joined = signed.join(groups, same, "left").withColumn(
         "component_id", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     )
@@ -335,5 +336,6 @@ def near_duplicates(
         "node",
         F.col("n").alias("n_shingles"),
         "component_id",
+        F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("node")).alias("root"),
         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
     )

@@ -56,7 +56,7 @@ def line_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document under shingles of four words."""
-    return near_duplicates(read_table(spark, folder, "documents"), words=4).drop("node")
+    return near_duplicates(read_table(spark, folder, "documents"), words=4).drop("node", "root")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

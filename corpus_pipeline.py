@@ -44,8 +44,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id."""
-    group = F.coalesce(F.col("component_id").cast("string"), F.hex("node"))
-    stay = near_duplicates(docs).where("kept").groupBy(group).agg(F.min("node").alias("node")).select("node")
+    stay = near_duplicates(docs).where("kept").groupBy("root").agg(F.min("node").alias("node")).select("node")
     rows = with_nodes(_packed(docs), F.col("row.doc_id"), "row")
     return rows.join(stay, "node", "left_semi").dropDuplicates(["node"]).select("row.*")
 

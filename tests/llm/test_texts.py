@@ -24,6 +24,7 @@ from claimkit.llm.token_counts import BYTE_MODEL, Counter as TokenCounter, count
 from claimkit.llm.token_files import read_index, read_token_files, write_index, write_token_files
 from claimkit.llm.url_lists import build_cascade, judge_urls
 from claimkit.llm.near_duplicates import saved
+from corpus_pipeline import near_dedup
 
 SCHEMA = "doc_id long, text string, n_tokens string"
 ODD = [None, "", " \n\t", "a", "It's <|endoftext|> 12é\x1c 日本 👍🏽", "x" * 40_000, "ab " * 20_000, "same", "same"]
@@ -142,6 +143,13 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert {(0, 0), (1, 1), (2, 2), (7, 7), (8, 7), (None, None)} <= found
 
 
+def test_one_document_stays_of_each_group_if_ids_repeat_or_lack(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [(5, text("a")), (6, text("a")), (5, text("b")), (None, text("c")), (None, text("c") + " end")]
+    left = near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in left) == [(0, "c"), (5, "a"), (5, "b")]
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(5)
     base = "".join(rng.choice("abcdé ") for _ in range(1500))
