@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimkit.llm.bpe import encode_texts, token_digests
+from claimkit.llm.byte_bpe import encode_bytes
 from claimkit.llm.decontaminate import find_leaks, split_answer
 from claimkit.llm.disclosure import find_personal_data, span_report
 from claimkit.llm.line_rules import clean_lines, line_passes
 from claimkit.llm.main_text import extract_main_text
 from claimkit.llm.near_duplicates import near_duplicates
 from claimkit.llm.repeats import remove_repeats
+from claimkit.llm.resampling import resample
+from claimkit.llm.token_alignment import align_tokens
 from claimkit.llm.token_counts import count_tokens
 from claimkit.llm.token_files import read_index, write_index, write_token_files
 from claimkit.llm.url_lists import Rule, judge_urls, noisy_hosts
@@ -89,3 +92,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    return encode_bytes(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they look like benchmark items."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    aligned = align_tokens(read_table(spark, folder, "documents"))
+    groups = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", groups).drop("groups")
