@@ -13,33 +13,34 @@ up in a tree. A second pass aligns the texts again and looks their counts up.
 from __future__ import annotations
 
 import functools
+import json
 import re
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute
+import tiktoken
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from claimkit.llm.batches import PieceCache, text_slices, tokenizer_path
+from claimkit.llm.batches import text_slices, tokenizer_path
 from claimkit.llm.bpe import byte_symbols
-from claimkit.llm.byte_bpe import stretches
+from claimkit.llm.byte_bpe import SPLIT_PATTERN, stretches
 from claimkit.llm.near_duplicates import mixed, saved
 from claimkit.session import run_folder
 
 BYTE_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 FAN_IN = 32
-CACHED_UNITS = 150_000
+UNITS_AT_ONCE = 16
+NO_IDS = np.empty(0, np.int64)
 
 # Both tokenizers start a new token here, whatever came before.
 UNITS = re.compile(r"(?<=\S)(?=[ \n])")
-Unit = tuple[bytes, bytes, bytes]
-"""Of an aligned part of a text: two numbers of tokens, the places of its links, and its
-groups as text with a semicolon after each."""
 
 
 class PerfectHash:
@@ -111,24 +112,40 @@ class TokenBytes:
         return self.all_bytes[np.arange(ends[-1]) + np.repeat(self.starts[ids] - ends + sizes, sizes)].tobytes()
 
 
+class Aligned(NamedTuple):
+    """Texts as lists of units, and what is known of each different unit."""
+
+    units: np.ndarray
+    """The numbers of the units of all texts in a row."""
+    ends: np.ndarray
+    """Where the units of each text end in that row."""
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_links: np.ndarray
+    places: np.ndarray
+    """The places of the links of all different units in a row."""
+    groups: list[bytes]
+    """Each unit's groups as text, with a semicolon after each group."""
+
+
 class Aligner:
-    """Encodes texts with both tokenizers and aligns the tokens. Groups are written as
-    text only on request."""
-
-    def __init__(self, byte_path: str, piece_path: str, with_groups: bool):
-        self.with_groups = with_groups
-        self.first = Tokenizer.from_file(byte_path)
-        self.first.no_truncation()
-        self.first.no_padding()
-        self.first.encode_special_tokens = True  # their strings in a text are plain text
-        self.second = SentencePieceProcessor(model_file=piece_path)
+    """Encodes texts with both tokenizers and aligns the tokens.
+
+    The first file is one of the ``tokenizers`` library for byte-level BPE whose ids
+    ascend with the merges, the second a SentencePiece model with byte fallback whose
+    pieces have a space at their beginning only.
+    """
+
+    def __init__(self, byte_path: str, piece_path: str):
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        special = {str(token) for token in self.first.get_added_tokens_decoder().values()}
+        with open(byte_path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
         self.first_bytes = {
-            i: bytes(byte_of[c] for c in token)
-            for token, i in self.first.get_vocab(with_added_tokens=False).items()
-            if set(token) <= byte_of.keys()
+            i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if set(token) <= byte_of.keys()
         }
+        ranks = {token: i for i, token in self.first_bytes.items()}
+        self.first = tiktoken.Encoding("first", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.second = SentencePieceProcessor(model_file=piece_path)
         self.second_bytes = {
             i: self._piece_bytes(i)
             for i in range(self.second.vocab_size())
@@ -138,7 +155,6 @@ class Aligner:
         self.places = PerfectHash(self._possible_links())
         numbers = range(max(len(self.first_table.sizes), len(self.second_table.sizes)))
         self.written = [np.array([f"{i}{mark}".encode() for i in numbers], object) for mark in ",|;"]
-        self.units = PieceCache(lambda unit: self.align([unit])[0], self.align, CACHED_UNITS)
 
     def _piece_bytes(self, piece: int) -> bytes:
         text = self.second.id_to_piece(piece)
@@ -159,31 +175,64 @@ class Aligner:
         )
         return np.fromiter(chain(longer_first, longer_second), np.int64)
 
-    def align(self, units: list[str]) -> list[Unit | None]:
-        """Align many units at once: for each unit its numbers of tokens, the places of
-        its links and its groups as text; None if the tokens do not stand for its own
-        bytes."""
-        a_ids = [found.ids for found in self.first.encode_batch(units, add_special_tokens=False)]
-        # A letter before each unit keeps the second tokenizer from adding a space; it is one token.
-        b_ids = [found[1:] for found in self.second.encode(["a" + unit for unit in units], num_threads=1)]
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
-        n_a, n_b = (np.array([len(found) for found in ids]) for ids in (a_ids, b_ids))
-        text = "".join(units).encode()
-        if not self.first_table.spell(a) == self.second_table.spell(b) == text:
-            if len(units) == 1:
-                return [None]
-            half = len(units) // 2
-            return self.align(units[:half]) + self.align(units[half:])
+    def _encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of both tokenizers for all units in a row. Only the last unit may end
+        with white space, which could run into the next one."""
+        a = self.first.encode_to_numpy("".join(units), disallowed_special=()).astype(np.int64)
+        # A letter in front keeps the second tokenizer from adding a space; it is one token.
+        parts = ["".join(["a", *units[k : k + UNITS_AT_ONCE]]) for k in range(0, len(units), UNITS_AT_ONCE)]
+        b = chain.from_iterable(found[1:] for found in self.second.encode(parts, num_threads=1))
+        return a, np.fromiter(b, np.int64)
+
+    def _fitting(self, units: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The units whose tokens stand for their own bytes, with the ids of both kinds."""
+        if not units:
+            return [], NO_IDS, NO_IDS
+        a, b = self._encode(units)
+        if self.first_table.spell(a) == self.second_table.spell(b) == "".join(units).encode():
+            return units, a, b
+        if len(units) == 1:
+            return [], NO_IDS, NO_IDS
+        half = len(units) // 2
+        left, right = self._fitting(units[:half]), self._fitting(units[half:])
+        return left[0] + right[0], np.concatenate([left[1], right[1]]), np.concatenate([left[2], right[2]])
+
+    def align(self, texts: list[str], with_groups: bool) -> Aligned:
+        """Align texts, each after a space; one whose tokens do not stand for its own
+        bytes has no units. Groups are written as text only on request."""
+        # The second tokenizer takes the mark for a space.
+        split = [[u for p in stretches(" " + t) for u in UNITS.split(p)] if t and "▁" not in t else [] for t in texts]
+        number = dict.fromkeys(chain.from_iterable(split), -1)
+        open_ended = {doc[-1] for doc in split if doc and doc[-1][-1].isspace()}
+        parts = [[unit for unit in number if unit not in open_ended], *([unit] for unit in open_ended)]
+        found = [self._fitting(part) for part in parts]
+        units = [unit for part in found for unit in part[0]]
+        a, b = (np.concatenate([part[k] for part in found]) for k in (1, 2))
+        number.update(zip(units, range(len(units))))
 
         _, i, j = np.intersect1d(self.first_table.ends(a), self.second_table.ends(b), True, return_indices=True)
-        places = self.places.find(a[i] << 32 | b[j]).astype(np.int32).tobytes()
-        texts = self._groups(a, b, i, j, n_a + n_b) if self.with_groups else [b""] * len(units)
-        sizes = np.stack([n_a, n_b], axis=1).astype(np.int32).tobytes()
-        links = (4 * np.searchsorted(i, np.cumsum(n_a))).tolist()
-        return [
-            (sizes[8 * k : 8 * k + 8], places[start:end], written)
-            for k, (start, end, written) in enumerate(zip([0, *links], links, texts))
-        ]
+        unit_ends = np.cumsum(pa.compute.binary_length(pa.array(units, pa.string())), dtype=np.int64)
+        a_ends, b_ends = (
+            np.searchsorted(table.ends(ids), unit_ends, "right")
+            for table, ids in ((self.first_table, a), (self.second_table, b))
+        )
+        n_a, n_b, n_links = (np.diff(ends, prepend=0) for ends in (a_ends, b_ends, np.searchsorted(i, a_ends)))
+        groups = self._groups(a, b, i, j, n_a + n_b) if with_groups else []
+        used = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
+        sizes = np.array([len(doc) for doc in split], np.int64)
+        if (used < 0).any():
+            owner = np.repeat(np.arange(len(split)), sizes)
+            unfit = np.bincount(owner[used < 0], minlength=len(split)) > 0
+            used, sizes = used[~unfit[owner]], np.where(unfit, 0, sizes)
+        return Aligned(
+            used,
+            np.cumsum(sizes),
+            n_a,
+            n_b,
+            n_links,
+            self.places.find(a[i] << 32 | b[j]),
+            groups,
+        )
 
     def _groups(self, a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, sizes: np.ndarray) -> list[bytes]:
         """Write groups of tokens, which end at ``i`` and ``j``, for units of these sizes.
@@ -198,22 +247,10 @@ class Aligner:
         tokens, ends = written.tolist(), np.cumsum(sizes).tolist()
         return [b"".join(tokens[start:end]) for start, end in zip([0, *ends], ends)]
 
-    def texts(self, texts: list[str]) -> Iterator[list[Unit]]:
-        """The aligned units of each text, none if the tokens do not stand for its bytes."""
-        split = [[u for part in stretches(" " + t) for u in UNITS.split(part)] if t else [] for t in texts]
-        self.units.learn(chain.from_iterable(split))
-        for units in split:
-            found = [self.units[unit] for unit in units]
-            yield [] if None in found else found
-
 
 @functools.cache
-def aligner(byte_path: str, piece_path: str, with_groups: bool) -> Aligner:
-    return Aligner(byte_path, piece_path, with_groups)
-
-
-def places_of(units: list[Unit]) -> np.ndarray:
-    return np.frombuffer(b"".join([unit[1] for unit in units]), np.int32)
+def aligner(byte_path: str, piece_path: str) -> Aligner:
+    return Aligner(byte_path, piece_path)
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -247,13 +284,12 @@ def count_links(docs: DataFrame, paths: tuple[str, str], folder: str, text_colum
     """How often each possible pair is linked in all texts, by its place."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = aligner(*paths, False)
+        model = aligner(*paths)
         total = np.zeros(len(model.places.keys), np.int64)
         for batch in text_slices(batches):
-            linked: list[Unit] = []
-            for units in model.texts([text or "" for text in batch.column("text").to_pylist()]):
-                linked += units
-            total += np.bincount(places_of(linked), minlength=len(total))
+            found = model.align([text or "" for text in batch.column("text").to_pylist()], False)
+            times = np.repeat(np.bincount(found.units, minlength=len(found.n_links)), found.n_links)
+            np.add.at(total, found.places, times)
         if total.any():
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
 
@@ -283,23 +319,26 @@ def align_tokens(
     counts = count_links(docs, paths, run_folder(spark, "token_links"), text_column)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = aligner(*paths, True)
+        model = aligner(*paths)
         known = counts if len(counts) else np.zeros(len(model.places.keys), np.int64)
         second = (model.places.keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
         highest = np.zeros(model.second.vocab_size(), np.int64)
         np.maximum.at(highest, second, known)
-        best = known == highest[second]
+        best = (known == highest[second]).astype(np.int64)
         for batch in text_slices(batches):
-            numbers, groups = [], []
-            for units in model.texts([text or "" for text in batch.column("text").to_pylist()]):
-                at = places_of(units)
-                sizes = np.frombuffer(b"".join([unit[0] for unit in units]), np.int32).reshape(-1, 2)
-                numbers.append((*sizes.sum(axis=0), len(at), len(at), best[at].sum(), known[at].sum()))
-                groups.append(b"".join([unit[2] for unit in units])[:-1])
+            found = model.align([text or "" for text in batch.column("text").to_pylist()], True)
+            begins = np.cumsum(found.n_links) - found.n_links
+            sums = [np.add.reduceat(values[found.places], begins) if len(begins) else begins for values in (best, known)]
+            per_unit = [found.n_a, found.n_b, found.n_links, found.n_links, *sums]
+            before = [np.concatenate([[0], np.cumsum(values[found.units])]) for values in per_unit]
+            begins = np.concatenate([[0], found.ends[:-1]]).astype(np.int64)
+            numbers = [sums[found.ends] - sums[begins] for sums in before]
+            written = [found.groups[unit] for unit in found.units.tolist()]
+            groups = [b"".join(written[start:end])[:-1] for start, end in zip(begins.tolist(), found.ends.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
-                    *(pa.array(column, pa.int64()) for column in zip(*numbers)),
+                    *(pa.array(column, pa.int64()) for column in numbers),
                     pa.array(groups, pa.binary()).cast(pa.string()),
                 ],
                 names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],

@@ -133,10 +133,20 @@ def test_perfect_hash_numbers_keys_without_gaps():
         table.find(np.array([1 << 51]))
 
 
+def test_first_tokenizer_of_an_alignment_equals_the_library():
+    library = Tokenizer.from_file(tokenizer_path(BYTE_MODEL))
+    library.encode_special_tokens = True
+    model = Aligner(tokenizer_path(BYTE_MODEL), tokenizer_path(PIECE_MODEL))
+    letters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = [f" a{c}1{c} {c}!{c}" for c in letters]
+    for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert model.first.encode_ordinary(text) == found.ids
+
+
 def test_alignment_equals_brute_force(spark, odd):
     first, second = Tokenizer.from_file(tokenizer_path(BYTE_MODEL)), SentencePieceProcessor(tokenizer_path(PIECE_MODEL))
     first.encode_special_tokens = True
-    model = Aligner(tokenizer_path(BYTE_MODEL), tokenizer_path(PIECE_MODEL), False)
+    model = Aligner(tokenizer_path(BYTE_MODEL), tokenizer_path(PIECE_MODEL))
     texts = [*ODD, *random_texts(400, "etaion 's é日\n\t1🙂\r{;", 60)]
 
     def groups(text: str | None) -> list[tuple[list[int], list[int]]]:
