@@ -18,8 +18,9 @@ from ..functions.cleaning import rtrim_white_space, trim_white_space
 from ..functions.codes import code_label
 from ..functions.enums import complexity, subfunding
 from ..operators.dedup import first_per_key
+from ..sources.catalog import file_catalog
 from ..sources.snapshots import SnapshotCatalog, scan_fixed_width
-from ..specs import STATE_COUNT
+from ..specs import STATE_COUNT, STATES
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,10 @@ PROCEDURE_DIM_COLUMNS = (
 )
 
 
+# Folder of the listing in which the registry files are published.
+REGISTRY_DIRECTORY = "cnes/st"
+
+
 class IncompleteRegistryError(RuntimeError):
     """The latest registry month lacks files from some states."""
 
@@ -161,52 +166,54 @@ def dim_municipality(municipalities: DataFrame) -> DataFrame:
     )
 
 
-def registry_completeness(registry: DataFrame, expected: int = STATE_COUNT) -> DataFrame:
-    """``ym, n, complete``: number of distinct states with registry rows per
-    month (state from the file name) and whether it reaches ``expected``."""
-    return (
-        registry.select(F.col("COMPETEN").alias("ym"), F.substring("source_file", 3, 2).alias("uf"))
-        .distinct()
-        .groupBy("ym")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("complete", F.col("n") == F.lit(expected))
-    )
-
-
-def latest_registry_month(
-    registry: DataFrame, expected: int | None = STATE_COUNT, on_incomplete: str = "fail"
-) -> str | None:
-    """The greatest registry month. When ``expected`` is given and that month
-    has rows from fewer states, raises ``IncompleteRegistryError``
-    (``on_incomplete='fail'``) or logs a warning (``'warn'``)."""
-    row = (
-        registry.groupBy("COMPETEN")
-        .agg(F.count_distinct(F.substring("source_file", 3, 2)).alias("n"))
-        .orderBy(F.col("COMPETEN").desc())
-        .first()
-    )
-    if row is None:
-        return None
-    if expected is not None and row["n"] != expected:
-        message = f"registry month {row['COMPETEN']} has files from {row['n']} states, expected {expected}"
-        if on_incomplete == "fail":
-            raise IncompleteRegistryError(message)
-        log.warning("%s; establishments of the missing states get no label", message)
-    return row["COMPETEN"]
+def registry_files(listing: DataFrame) -> DataFrame:
+    """``ym, state`` of the published registry files, whether or not they hold rows."""
+    files = file_catalog(listing, directory=REGISTRY_DIRECTORY, types=["ST"])
+    return files.select(F.date_format("publication_date", "yyyyMM").alias("ym"), "state").distinct()
+
+
+def registry_completeness(listing: DataFrame, expected: int = STATE_COUNT) -> DataFrame:
+    """``ym, n, complete``: number of distinct states with a published registry file
+    per month and whether it equals ``expected``."""
+    counts = registry_files(listing).groupBy("ym").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("complete", F.col("n") == F.lit(expected))
+
+
+def check_registry(
+    month: str | None, listing: DataFrame | None, expected: int | None = STATE_COUNT, on_incomplete: str = "fail"
+) -> None:
+    """Unless files of ``expected`` states are published for the month, raise
+    ``IncompleteRegistryError`` (``on_incomplete='fail'``) or log a warning
+    (``'warn'``); both name the states without a file. ``expected=None`` checks
+    nothing."""
+    if month is None or expected is None:
+        return
+    if listing is None:
+        raise ValueError("the registry can only be checked against a listing of published files")
+    found = {r["state"] for r in registry_files(listing).filter(F.col("ym") == month).collect()}
+    if len(found) == expected:
+        return
+    absent = ", ".join(state for state in STATES if state not in found)
+    message = f"registry month {month} has files from {len(found)} states, expected {expected}; without a file: {absent}"
+    if on_incomplete == "fail":
+        raise IncompleteRegistryError(message)
+    log.warning("%s; their establishments get no label", message)
 
 
 def dim_establishment(
     registry: DataFrame,
     names: DataFrame,
+    listing: DataFrame | None = None,
     expected_states: int | None = STATE_COUNT,
     on_incomplete: str = "fail",
 ) -> DataFrame:
     """Establishments of the latest registry month with their trade-name
     label ``CNES-FANTASIA`` (NULL without a trade name). One row per CNES:
     where an establishment has several names the smallest wins, NULLs last.
-    Claims of any month get the current label. The latest month must have
-    rows from ``expected_states`` states (see ``latest_registry_month``)."""
-    month = latest_registry_month(registry, expected_states, on_incomplete)
+    Claims of any month get the current label. ``listing`` must show files of
+    ``expected_states`` states for the month (see ``check_registry``)."""
+    month = registry.agg(F.max("COMPETEN")).first()[0]
+    check_registry(month, listing, expected_states, on_incomplete)
     current = (
         registry.filter(F.col("COMPETEN") == month)
         .select("CNES")

@@ -28,7 +28,6 @@ from ..operators.filters import in_municipalities, membership
 from ..operators.joins import lookup_join, versioned_join
 from ..specs import (
     ADMISSION_COLUMNS,
-    DISPLAY_HEADERS,
     OUTPATIENT_COLUMNS,
     PROCEDURE_LABEL_FIELDS,
     SERVICE_COLUMNS,
@@ -298,10 +297,3 @@ def enrich(
 ) -> DataFrame:
     """Dispatch to the family's enricher."""
     return ENRICHERS[family](facts, tables, municipalities, establishments, keep=keep)
-
-
-def display_projection(report: DataFrame, family: str) -> DataFrame:
-    """Rename and order a report's columns into the published layout. The
-    headers contain '/', '.' and spaces, so this runs last."""
-    headers = DISPLAY_HEADERS[family]
-    return report.select(*[F.col(c).alias(h) for c, h in headers.items()])

@@ -32,6 +32,7 @@ from ..operators.filters import scope_filter as filter_scope
 from ..operators.revoked import recover_revoked as recover
 from ..operators.revoked import revoked_code_catalog as revoked_catalog
 from ..operators.revoked import unresolved_procedures as unresolved
+from ..operators.successors import revoked_code_successors as successors
 from ..session import run_folder
 from ..sources import catalog as catalog_ops
 from ..sources import archives, dbc, landing, sinks, snapshots
@@ -82,6 +83,7 @@ def label_tables(spark: SparkSession, folder: str) -> LabelTables:
         read_current_table(spark, folder, "municipalities"),
         read_current_table(spark, folder, "establishment_registry"),
         read_current_table(spark, folder, "establishment_names"),
+        read_current_table(spark, folder, "file_listing"),
         on_incomplete=SCHEDULED_ON_INCOMPLETE,
     )
 
@@ -250,10 +252,9 @@ def dim_municipality(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_establishment(spark: SparkSession, folder: str) -> DataFrame:
     """Establishments of the latest registry month labelled with their trade names;
-    fails when that month lacks states."""
-    return dimensions.dim_establishment(
-        read_table(spark, folder, "establishment_registry"), read_table(spark, folder, "establishment_names")
-    )
+    fails when a state has no file for that month."""
+    names = ("establishment_registry", "establishment_names", "file_listing")
+    return dimensions.dim_establishment(*(read_table(spark, folder, name) for name in names))
 
 
 def select_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,7 +512,7 @@ def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per registry month, how many states sent files and whether all did."""
-    return dimensions.registry_completeness(read_table(spark, folder, "establishment_registry"))
+    return dimensions.registry_completeness(read_table(spark, folder, "file_listing"))
 
 
 def required_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -586,6 +587,15 @@ def revoked_code_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return revoked_catalog(tables.procedure_dimension, tables.catalog.complete_versions())
 
 
+def revoked_code_successors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each revoked procedure code, the codes with the most similar names in the
+    month in which it disappeared."""
+    tables = label_tables(spark, folder)
+    dimension = tables.procedure_dimension.persist()
+    revoked = revoked_catalog(dimension, tables.catalog.complete_versions())
+    return successors(dimension, revoked)
+
+
 # Reports ---------------------------------------------------------------------
 
 
@@ -661,6 +671,7 @@ def report_raw_admissions(spark: SparkSession, folder: str) -> DataFrame:
         read_current_table(spark, folder, "municipalities"),
         read_current_table(spark, folder, "establishment_registry"),
         read_current_table(spark, folder, "establishment_names"),
+        read_current_table(spark, folder, "file_listing"),
         on_incomplete=SCHEDULED_ON_INCOMPLETE,
     )
     rows = staged.filter(F.col("problem").isNull()).drop("problem")
@@ -721,6 +732,11 @@ def admissions_slice_municipality_quarter(spark: SparkSession, folder: str) -> D
 
 # Sinks -----------------------------------------------------------------------
 
+def display_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outpatient row labelled, under the headers of the published report."""
+    return sinks.display_projection(enrich_outpatient(spark, folder), "PA")
+
+
 def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the approved-admissions report as Brazilian-format CSV, then read
     the written lines back and return the fields as they appear in the file."""

@@ -32,9 +32,11 @@ class LabelTables:
     """Lookups built from the code-table lines, the municipality list, the
     establishment registry and the trade names.
 
-    ``on_incomplete`` says what an incomplete latest registry month does to
-    the establishment lookup: ``'fail'`` raises, ``'warn'`` logs and labels
-    the establishments that are there.
+    ``listing`` names the published files; the latest registry month needs one
+    from each of ``expected_states`` states (None: not checked).
+    ``on_incomplete`` says what an incomplete month does to the establishment
+    lookup: ``'fail'`` raises, ``'warn'`` logs and labels the establishments
+    that are there.
     """
 
     def __init__(
@@ -43,6 +45,7 @@ class LabelTables:
         municipalities: DataFrame | None = None,
         registry: DataFrame | None = None,
         names: DataFrame | None = None,
+        listing: DataFrame | None = None,
         expected_states: int | None = STATE_COUNT,
         on_incomplete: str = "fail",
     ) -> None:
@@ -50,6 +53,7 @@ class LabelTables:
         self.municipality_records = municipalities
         self.registry = registry
         self.names = names
+        self.listing = listing
         self.expected_states = expected_states
         self.on_incomplete = on_incomplete
         self._built: list[Lookup] = []
@@ -108,7 +112,7 @@ class LabelTables:
     @cached_property
     def establishments(self) -> Lookup:
         return self._prepare(
-            dim_establishment(self.registry, self.names, self.expected_states, self.on_incomplete),
+            dim_establishment(self.registry, self.names, self.listing, self.expected_states, self.on_incomplete),
             "establishments",
         )
 

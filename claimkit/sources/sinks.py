@@ -50,12 +50,16 @@ def rendered_field(text: Column) -> Column:
     )
 
 
+def display_projection(report: DataFrame, family: str) -> DataFrame:
+    """Rename and order a report's columns into the published layout. The
+    headers contain '/', '.' and spaces, so this runs last."""
+    return report.select(*[F.col(c).alias(header) for c, header in DISPLAY_HEADERS[family].items()])
+
+
 def csv_frame(report: DataFrame, family: str) -> DataFrame:
-    """The report with display headers and every value as its CSV text."""
-    types = {f.name: f.dataType for f in report.schema.fields}
-    return report.select(
-        *[csv_value(F.col(c), types[c]).alias(h) for c, h in DISPLAY_HEADERS[family].items()]
-    )
+    """The report in the published layout with every value as its CSV text."""
+    texts = report.select(*[csv_value(F.col(f.name), f.dataType).alias(f.name) for f in report.schema])
+    return display_projection(texts, family)
 
 
 def write_report_csv(report: DataFrame, family: str, path: str) -> bool:

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from claimkit.plans import enrich, incremental, jobs
+from claimkit.sources import sinks
 from claimkit.sources.snapshots import SnapshotCatalog
 from claimkit.sources.tables import read_table, stream_glob
 from claimkit.specs import DISPLAY_HEADERS, REPORT_COLUMNS
@@ -26,7 +27,7 @@ def test_display_projection_uses_every_report_column_once(spark, family):
     headers = DISPLAY_HEADERS[family]
     assert sorted(headers) == sorted(REPORT_COLUMNS[family])
     empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in REPORT_COLUMNS[family]))
-    assert enrich.display_projection(empty, family).columns == list(headers.values())
+    assert sinks.display_projection(empty, family).columns == list(headers.values())
 
 
 def test_incremental_load_adds_only_missing_months_and_reruns_cleanly(spark, folder):

@@ -117,8 +117,16 @@ def names(spark):
 
 
 @pytest.fixture(scope="module")
-def tables(lines, municipalities, registry, names):
-    built = LabelTables(lines, municipalities, registry, names, expected_states=2)
+def listing(spark):
+    """Registry files; that of PB holds no rows, and that of SP comes in two parts."""
+    files = ["STCE2201.dbc", "STSP2201.dbc", "STCE2202.dbc", "stsp2202a.dbc", "STSP2202b.dbc", "STPB2202.dbc", "STCE2213.dbc"]
+    data = [("cnes/st", name) for name in files + files[:2]] + [("sia/dados", "STMG2201.dbc"), ("cnes/st", "LTMG2201.dbc")]
+    return spark.createDataFrame(data, "directory string, file_name string")
+
+
+@pytest.fixture(scope="module")
+def tables(lines, municipalities, registry, names, listing):
+    built = LabelTables(lines, municipalities, registry, names, listing, expected_states=3)
     yield built
     built.release()
 
@@ -157,14 +165,14 @@ def test_municipalities(municipalities):
     ]
 
 
-def test_establishments_of_the_latest_month(registry, names):
-    assert sorted(rows(registry_completeness(registry, 2))) == [("202201", 1, False), ("202202", 2, True)]
-    assert sorted(rows(dim_establishment(registry, names, 2))) == [
+def test_establishments_of_the_latest_month(registry, names, listing):
+    assert sorted(rows(registry_completeness(listing, 3))) == [("202201", 2, False), ("202202", 3, True)]
+    assert sorted(rows(dim_establishment(registry, names, listing, 3))) == [
         ("0000001", "HOSPITAL A  ", "202202", "0000001-HOSPITAL A"),
         ("0000002", None, "202202", None),
     ]
-    with pytest.raises(IncompleteRegistryError):
-        dim_establishment(registry, names, 3)
+    with pytest.raises(IncompleteRegistryError, match="files from 3 states, expected 27; without a file: AC, .*PA, PE, "):
+        dim_establishment(registry, names, listing)
 
 
 OUTPATIENT = (
@@ -259,9 +267,9 @@ def test_snapshot_months_that_claims_need(outpatient, admissions):
     assert rows(required_versions(admissions, "RD")) == [("202202",)]
 
 
-def test_report_fails_on_an_incomplete_snapshot(lines, municipalities, registry, names, admissions):
+def test_report_fails_on_an_incomplete_snapshot(lines, municipalities, registry, names, listing, admissions):
     gap = (lines.archive == FEBRUARY) & (lines.member == "tb_rubrica_layout.txt")
-    tables = LabelTables(lines.where(~gap), municipalities, registry, names, expected_states=2)
+    tables = LabelTables(lines.where(~gap), municipalities, registry, names, listing, expected_states=3)
     with pytest.raises(IncompleteSnapshotError, match="202202:tb_rubrica_layout.txt"):
         report("RD", admissions, tables, "CE", "202202", "202202")
     found = report("RD", admissions, tables, "CE", "202202", "202202", on_incomplete="warn")

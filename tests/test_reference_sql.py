@@ -9,7 +9,6 @@ import collections
 import pytest
 
 from claimkit.plans import jobs
-from claimkit.plans.dimensions import IncompleteRegistryError
 from claimkit.plans.reference_sql import statements
 
 from .conftest import duck, rows
@@ -17,20 +16,7 @@ from .conftest import duck, rows
 STATEMENTS = statements()
 
 
-def _registry_complete(folder: str) -> bool:
-    latest = duck(folder).sql(
-        "SELECT count(DISTINCT substr(source_file, 3, 2)) FROM establishment_registry "
-        "WHERE COMPETEN = (SELECT max(COMPETEN) FROM establishment_registry)"
-    ).fetchall()[0][0]
-    return latest == 27
-
-
 def _same(spark, folder, name):
-    if name == "dim_establishment" and not _registry_complete(folder):
-        # The dimension job refuses a latest registry month that lacks states.
-        with pytest.raises(IncompleteRegistryError):
-            getattr(jobs, name)(spark, folder)
-        return
     df = getattr(jobs, name)(spark, folder)
     got = rows(df)
     rel = duck(folder).sql(STATEMENTS[name])

@@ -3,6 +3,7 @@ stopped run left partial, and files that broke off."""
 
 from __future__ import annotations
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -40,9 +41,11 @@ def test_municipality_filter_reaches_the_scan(spark, tmp_path):
 
 
 def test_a_second_run_sees_changed_trade_names(spark, small_dir, tmp_path):
-    folder = str(tmp_path / "tables")
-    shutil.copytree(small_dir, folder)
-    renamed = lambda: any("NEW NAME" in str(r) for r in jobs.join_establishment(spark, folder).collect())
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in os.listdir(small_dir):
+        shutil.copyfile(f"{small_dir}/{name}", folder / name)
+    renamed = lambda: any("NEW NAME" in str(r) for r in jobs.join_establishment(spark, str(folder)).collect())
     assert not renamed()
     names = spark.read.parquet(f"{small_dir}/establishment_names.parquet").withColumn("FANTASIA", F.lit("NEW NAME"))
     names.toPandas().to_parquet(f"{folder}/establishment_names.parquet")
