@@ -10,10 +10,10 @@ import pyarrow.compute
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 """Text that a task turns into Python objects at a time."""
 
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 60_000
 CACHED_PIECE_BYTES = 64
 PIECES_AT_ONCE = 8192
 
@@ -51,7 +51,8 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 class PieceCache(dict):
     """Results for the pieces of text that come up again and again.
 
-    It forgets everything once it holds ``entries`` pieces and never keeps a
+    Once it holds ``entries`` pieces, all become old. An old piece that comes up again
+    is taken back, and the others are forgotten with the next change. It never keeps a
     long piece, so its memory is bounded whatever the texts hold.
     """
 
@@ -65,21 +66,28 @@ class PieceCache(dict):
         self.compute = compute
         self.compute_many = compute_many or (lambda pieces: map(compute, pieces))
         self.entries = entries
+        self.old: dict[bytes, object] = {}
+
+    def _make_room(self) -> None:
+        if len(self) >= self.entries:
+            self.old = dict(self)
+            self.clear()
 
     def __missing__(self, piece: bytes):
-        value = self.compute(piece)
+        value = self.old[piece] if piece in self.old else self.compute(piece)
         if len(piece) <= CACHED_PIECE_BYTES:
-            if len(self) >= self.entries:
-                self.clear()
+            self._make_room()
             self[piece] = value
         return value
 
     def learn(self, pieces: Iterable[bytes]) -> None:
         """Compute the new ones among the pieces of a slice of text together, which
         costs much less than one by one."""
-        if len(self) >= self.entries:
-            self.clear()
-        new = [p for p in {p for p in pieces if p not in self} if len(p) <= CACHED_PIECE_BYTES]
+        self._make_room()
+        missing = {p for p in pieces if p not in self}
+        known = missing & self.old.keys()
+        self.update((p, self.old[p]) for p in known)
+        new = [p for p in missing - known if len(p) <= CACHED_PIECE_BYTES]
         for start in range(0, len(new), PIECES_AT_ONCE):
             block = new[start : start + PIECES_AT_ONCE]
             self.update(zip(block, self.compute_many(block), strict=True))

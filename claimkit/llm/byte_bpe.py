@@ -30,7 +30,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int32((1 << 31) - 1)
 LONGEST_ROW = 512
 """Bytes of a piece that still goes into a matrix, whose work grows with their square."""
-CACHED_PIECES = 150_000
 STRETCH = 1 << 20
 
 # Where white space follows another character, a new piece begins whatever came before.
@@ -106,7 +105,7 @@ class ByteBpe:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.all_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.split = regex.compile(pattern).findall
-        self.pieces = PieceCache(lambda piece: self.encode_pieces([piece])[0], self.encode_pieces, CACHED_PIECES)
+        self.pieces = PieceCache(lambda piece: self.encode_pieces([piece])[0], self.encode_pieces)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts as unsigned 32-bit numbers. New pieces of many

@@ -29,7 +29,6 @@ from claimkit.session import run_folder
 
 BUCKETS = 10_000
 DOCS_AT_ONCE = 256
-CACHED_WORDS = 150_000
 EMPTY = np.empty(0, np.int64)
 
 # Digits, letters with A-Z in lower case, and all bytes beyond ASCII; the rest parts words.
@@ -43,7 +42,7 @@ class Features:
 
     def __init__(self, buckets: int, run: int):
         self.buckets, self.run = buckets, run
-        self.words = PieceCache(self.bucket, entries=CACHED_WORDS)
+        self.words = PieceCache(self.bucket)
 
     def bucket(self, feature: bytes) -> int:
         return zlib.crc32(feature) % self.buckets
