@@ -90,7 +90,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without repeated strings of 400 bytes."""
     left = remove_repeats(read_table(spark, folder, "documents"))
     return left.select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"),
     )
 
 

@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ STEPS = (25, 1)
 BATCHES = 3
 PIECE = 1 << 20
 """Bytes of text that are hashed at a time; longer texts are cut with an overlap."""
-BROADCAST_RANGES = 300_000
+HOT_SHARE = 1000
+"""A head with more than one in so many runs is hot; there are fewer hot heads than that."""
 
 PLACE = np.uint64(24)
 PLACES = np.uint64((1 << 24) - 1)
@@ -197,14 +199,25 @@ def finer_runs(rows: DataFrame, open_runs: DataFrame, step: int, length: int) ->
     return joined.select("key", "text", "runs").mapInArrow(run, RUN)
 
 
+def by_key(rows: DataFrame) -> DataFrame:
+    """Deal the texts out by key and keep them so: they move once, and what is joined to
+    them later comes to where they are."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, "key").persist(StorageLevel.DISK_ONLY)
+
+
 def join_texts(rows: DataFrame, by_text: DataFrame) -> DataFrame:
-    """Add a table with an array of ranges per text to the texts. If it holds few
-    ranges it is broadcast, and the texts stay where they are."""
-    spark = rows.sparkSession
-    by_text = saved(spark, by_text, run_folder(spark, "repeats"))
-    ranges = by_text.agg(F.sum(F.size(by_text.columns[1]))).first()[0] or 0
-    few = ranges <= BROADCAST_RANGES
-    return rows.join(F.broadcast(by_text) if few else by_text, "key", "left")
+    """Add a table with an array of ranges per text to the texts of ``by_key``."""
+    return rows.join(by_text.hint("shuffle_hash"), "key", "left")
+
+
+def join_heads(runs: DataFrame, heads: DataFrame) -> DataFrame:
+    """Runs whose head is in ``heads`` (``head``, ``count``, ``whole``). The few hot heads
+    go to their runs, so that no task gets all runs of one."""
+    hot = F.col("count") > runs.count() / HOT_SHARE
+    few = F.broadcast(heads.where(hot).select("head", "whole"))
+    others = runs.join(few, "head", "left_anti").join(heads.where(~hot).select("head", "whole"), "head")
+    return runs.join(few, "head").unionByName(others)
 
 
 def counted(runs: DataFrame) -> DataFrame:
@@ -269,8 +282,8 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
         if turn:
             shared = counted(runs).where("count > 1")
         whole = F.lit(True) if step == 0 else F.col("low") == F.col("high")
-        matched = runs.join(shared.select("head", whole.alias("whole")), "head")
-        matched = saved(spark, matched, f"{folder}/matched{turn}")
+        shared = saved(spark, shared.select("head", "count", whole.alias("whole")), f"{folder}/shared{turn}")
+        matched = saved(spark, join_heads(runs, shared), f"{folder}/matched{turn}")
         found.append(matched.where("whole").select("key", "s", "n"))
         if step == 0:
             break
@@ -303,6 +316,7 @@ def remove_repeats(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
     ).withColumn("key", F.xxhash64("id", "text"))
+    rows = by_key(rows)
     ranges = repeated_ranges(rows, length).groupBy("key").agg(
         F.sort_array(F.collect_set(F.struct("s", (F.col("s") + F.col("n") - 1 + length).alias("e")))).alias("cuts")
     )
