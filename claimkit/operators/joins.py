@@ -39,6 +39,10 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 _ids = itertools.count()
 
 
+# Month indexes of the years 0 and 9999: no month text lies beyond them.
+FIRST_MONTH, LAST_MONTH = 0, 9999 * 12 + 11
+
+
 @dataclass
 class Lookup:
     """A dimension made ready for joins: persisted, counted and sized.
@@ -165,6 +169,24 @@ def compact_versions(
     )
 
 
+def nearest_versions(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Widen the intervals of ``compact_versions`` so that together they cover every
+    month: a month between two intervals of a key goes to the nearer one, at a tie to
+    the earlier, and months before the first or after the last go to that. The months
+    that the interval really holds stay as ``held_from`` and ``held_to``."""
+    w = Window.partitionBy(*keys).orderBy("first_month")
+    before = F.floor((F.lag("last_month").over(w) + F.col("first_month")) / 2) + 1
+    after = F.floor((F.col("last_month") + F.lead("first_month").over(w)) / 2)
+    bounds = {
+        "held_from": F.col("first_month"),
+        "held_to": F.col("last_month"),
+        "first_month": F.coalesce(before, F.lit(FIRST_MONTH)).cast("int"),
+        "last_month": F.coalesce(after, F.lit(LAST_MONTH)).cast("int"),
+    }
+    others = [c for c in intervals.columns if c not in bounds]
+    return intervals.select(*others, *[c.alias(name) for name, c in bounds.items()])
+
+
 def versioned_join(
     facts: DataFrame,
     intervals: DataFrame | Lookup,

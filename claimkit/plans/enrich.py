@@ -103,6 +103,23 @@ def join_procedure(
     )
 
 
+def join_nearest_procedure(df: DataFrame, tables: LabelTables, code: str, month: str, prefix: str) -> DataFrame:
+    """The seven procedure label columns of ``code`` from the snapshot nearest to
+    ``month`` that has it, with ``snapshot_used`` (yyyyMM) and ``months_away`` (negative
+    for an earlier snapshot). All are NULL for months that are none and unknown codes."""
+    labels = {v: f"{prefix}_{f}" for v, f in zip(PROCEDURE_VALUES, PROCEDURE_LABEL_FIELDS)}
+    held = {"held_from": "_from", "held_to": "_to"}
+    found = versioned_join(df, tables.nearest_procedures, code, month, {**labels, **held})
+    used = F.when(F.col("_from").isNotNull(), F.least(F.greatest(month_index(month), "_from"), "_to"))
+    text = F.concat(F.lpad((F.floor(used / 12)).cast("string"), 4, "0"), F.lpad((used % 12 + 1).cast("string"), 2, "0"))
+    return found.select(
+        *df.columns,
+        text.alias("snapshot_used"),
+        (used - month_index(month)).alias("months_away"),
+        *labels.values(),
+    )
+
+
 def join_diagnosis(
     df: DataFrame, tables: LabelTables, code: str, month: str | Column, month_is_index: bool = False
 ) -> DataFrame:

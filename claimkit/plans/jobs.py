@@ -342,6 +342,13 @@ def join_versioned(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.join_procedure(pa, label_tables(spark, folder), "PA_PROC_ID", "PA_CMP", "procedure")
 
 
+def label_nearest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The procedure labels of every outpatient row from the snapshot nearest to its
+    service month that has the code."""
+    pa = claims(spark, folder, "PA").select("PA_PROC_ID", "PA_CMP")
+    return enrich.join_nearest_procedure(pa, label_tables(spark, folder), "PA_PROC_ID", "PA_CMP", "procedure")
+
+
 def join_procedure_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Main and secondary procedure labels of every professional-service row."""
     tables = label_tables(spark, folder)
@@ -568,6 +575,12 @@ def provider_production_panel(spark: SparkSession, folder: str) -> DataFrame:
     return panels.provider_production_panel(*families, label_tables(spark, folder))
 
 
+def production_totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Outpatient totals at every level of place and procedure, with the number of
+    distinct establishments."""
+    return panels.production_totals_by_level(claims(spark, folder, "PA"), read_table(spark, folder, "municipalities"))
+
+
 def reconcile_admission_services(spark: SparkSession, folder: str) -> DataFrame:
     """Per admission number, what was billed for the admission against the
     professional services billed under it."""

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import Lookup, compact_versions, prepare_lookup
+from ..operators.joins import Lookup, compact_versions, nearest_versions, prepare_lookup
 from ..sources.snapshots import SnapshotCatalog
 from ..specs import PROCEDURE_LABEL_FIELDS, STATE_COUNT
 from .dimensions import (
@@ -90,6 +90,12 @@ class LabelTables:
         dim = self.procedure_dimension.withColumnRenamed("procedure_code", "code")
         return self._prepare(compact_versions(dim, ["code"], PROCEDURE_VALUES), "procedures")
 
+    @cached_property
+    def nearest_procedures(self) -> Lookup:
+        """The same intervals widened to the nearest snapshots, for months that have
+        none of their own."""
+        return self._prepare(nearest_versions(self.procedures.df, ["code"]), "nearest procedures")
+
     @cached_property
     def diagnoses(self) -> Lookup:
         return self._prepare(

@@ -11,6 +11,7 @@ from datetime import datetime
 
 import pytest
 
+from claimkit.operators.joins import nearest_versions
 from claimkit.operators.revoked import recover_revoked
 from claimkit.plans.dimensions import (
     IncompleteRegistryError,
@@ -21,8 +22,15 @@ from claimkit.plans.dimensions import (
     dim_procedure,
     registry_completeness,
 )
-from claimkit.plans.enrich import enrich_admissions, enrich_outpatient, enrich_rejections, enrich_services
+from claimkit.plans.enrich import (
+    enrich_admissions,
+    enrich_outpatient,
+    enrich_rejections,
+    enrich_services,
+    join_nearest_procedure,
+)
 from claimkit.plans.labels import LabelTables
+from claimkit.plans.panels import production_totals_by_level
 from claimkit.plans.reports import report, required_versions
 from claimkit.sources.snapshots import IncompleteSnapshotError
 
@@ -296,3 +304,48 @@ def test_saved_report_has_its_audits_beside_it(spark, tables, services, tmp_path
     assert saved == [("202203",)]
     saved = rows(spark.read.option("header", True).csv(f"{found.csv_path}_unresolved_codes"))
     assert sorted(saved) == sorted([("secondary", f"99{i}") for i in range(60)] + [("secondary", "0501010030")])
+
+
+def test_labels_of_the_nearest_snapshot(spark, tables):
+    asked = [
+        ("0501010030", "202204", "202201", -3, "0501010030-Transplante"),
+        ("0301010010", "202112", "202201", 1, "0301010010-Consulta"),
+        ("0301010010", "202202", "202202", 0, "0301010010-Consulta médica"),
+        ("0301010010", "203001", "202202", -95, "0301010010-Consulta médica"),
+        ("0301010010", "202213", None, None, None),
+        ("9999999999", "202201", None, None, None),
+        (None, None, None, None, None),
+    ]
+    claims = text_rows(spark, "code month", *[a[:2] for a in asked])
+    found = join_nearest_procedure(claims, tables, "code", "month", "procedure")
+    assert set(rows(found.select("code", "month", "snapshot_used", "months_away", "procedure_label"))) == set(asked)
+
+
+def test_a_month_between_two_snapshots_goes_to_the_nearer_one(spark):
+    held = spark.createDataFrame([("a", 10, 12), ("a", 15, 15), ("a", 16, 20), ("a", 30, 31)], "code string, first_month int, last_month int")
+    found = nearest_versions(held, ["code"]).orderBy("held_from").select("first_month", "last_month", "held_from", "held_to")
+    assert rows(found) == [(0, 13, 10, 12), (14, 15, 15, 15), (16, 25, 16, 20), (26, 119999, 30, 31)]
+
+
+def test_totals_at_every_level(spark, municipalities):
+    columns = "PA_UFMUN PA_PROC_ID PA_CODUNI PA_QTDAPR PA_VALAPR"
+    claims = text_rows(
+        spark,
+        columns,
+        ("2304400", "0301010010", "1", "2", "1.50"),
+        ("230440", "0301020010", "1", "x", "1.00"),
+        ("230440", "0401010020", "2", "1", "2,5"),
+        (None, None, None, None, None),
+    )
+    found = production_totals_by_level(claims, municipalities)
+    total = found.where("place_level = 0 and procedure_level = 0").select("lines", "establishments", "quantity", "value")
+    assert [tuple(map(str, r)) for r in total.collect()] == [("4", "2", "3", "2.50")]
+    groups = found.where("place_level = 3 and procedure_level = 1").orderBy("procedure_prefix")
+    picked = groups.select("municipality_code", "procedure_prefix", "lines", "establishments", "quantity", "value")
+    assert [tuple(map(str, r)) for r in picked.collect()] == [
+        ("None", "None", "1", "0", "0", "0.00"),
+        ("230440", "03", "2", "1", "2", "2.50"),
+        ("230440", "04", "1", "1", "1", "0.00"),
+    ]
+    sums = found.groupBy("place_level", "procedure_level").agg({"lines": "sum"}).collect()
+    assert len(sums) == 16 and {r[2] for r in sums} == {4}
