@@ -61,16 +61,18 @@ class PieceCache(dict):
         compute: Callable[[bytes], object],
         compute_many: Callable[[list[bytes]], Iterable[object]] | None = None,
         entries: int = CACHE_ENTRIES,
+        keep_old: bool = True,
     ):
         super().__init__()
         self.compute = compute
         self.compute_many = compute_many or (lambda pieces: map(compute, pieces))
         self.entries = entries
+        self.keep_old = keep_old
         self.old: dict[bytes, object] = {}
 
     def _make_room(self) -> None:
         if len(self) >= self.entries:
-            self.old = dict(self)
+            self.old = dict(self) if self.keep_old else {}
             self.clear()
 
     def __missing__(self, piece: bytes):

@@ -39,6 +39,9 @@ NULL_ID = 0x80
 HEADER = struct.Struct("<QI")
 LEAD = struct.Struct("<qB")
 RECORDS_PER_FILE = 50_000
+CACHED_PIECES = 600_000
+ENCODED_BYTES = 4 << 20
+"""Text whose new pieces are encoded together."""
 
 
 def masked_crc(data: bytes) -> int:
@@ -98,7 +101,7 @@ def piece_encoder(path: str) -> tuple[PieceCache, int]:
         ids = array(kind, found.ids).tobytes()
         return (ids[a:b] for a, b in zip(cuts, cuts[1:]))
 
-    return PieceCache(encode, encode_many), width
+    return PieceCache(encode, encode_many, CACHED_PIECES, keep_old=False), width
 
 
 def write_token_files(
@@ -122,7 +125,7 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, width = piece_encoder(path)
         end = end_id.to_bytes(width, "little")
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=ENCODED_BYTES):
             split = [text.split() for text in text_bytes(batch)]
             pieces.learn(chain.from_iterable(split))
             records = [
