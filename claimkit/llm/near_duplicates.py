@@ -257,9 +257,9 @@ def hub_pairs(sets: DataFrame) -> DataFrame:
     return pairs.where(F.col("node") != F.col("hub")).distinct()
 
 
-def saved(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+def saved(spark: SparkSession, rows: DataFrame, folder: str, compression: str = "snappy") -> DataFrame:
     """Write an intermediate table to the shared folder and read it back."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.parquet(folder)
 
 

@@ -246,7 +246,7 @@ class SuffixLevels:
 
     def _save(self, heads: DataFrame) -> DataFrame:
         self.written += 1
-        return saved(self.spark, heads, f"{self.folder}/{self.written}")
+        return saved(self.spark, heads, f"{self.folder}/{self.written}", "zstd")
 
     def add(self, runs: DataFrame) -> DataFrame:
         """Add a batch; returns the heads that it shares with itself or a level."""
@@ -273,7 +273,7 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     """Runs of repeated strings: ``key``, ``s``, ``n``."""
     spark = rows.sparkSession
     folder = run_folder(spark, "repeats")
-    runs = saved(spark, all_runs(rows, length), f"{folder}/runs")
+    runs = saved(spark, all_runs(rows, length), f"{folder}/runs", "zstd")
     levels = SuffixLevels(spark, f"{folder}/levels")
     batches = [levels.add(runs.where(F.pmod("key", F.lit(BATCHES)) == b)) for b in range(BATCHES)]
     shared = combined(reduce(DataFrame.union, batches))
@@ -283,7 +283,10 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
             shared = counted(runs).where("count > 1")
         whole = F.lit(True) if step == 0 else F.col("low") == F.col("high")
         shared = saved(spark, shared.select("head", "count", whole.alias("whole")), f"{folder}/shared{turn}")
-        matched = saved(spark, join_heads(runs, shared), f"{folder}/matched{turn}")
+        # Of a run that repeats as a whole, only its place is needed any more.
+        rest = [F.when(~F.col("whole"), F.col(c)).alias(c) for c in ("p", "head", "body")]
+        matched = join_heads(runs, shared).select("key", "s", "n", "whole", *rest)
+        matched = saved(spark, matched, f"{folder}/matched{turn}", "zstd")
         found.append(matched.where("whole").select("key", "s", "n"))
         if step == 0:
             break
