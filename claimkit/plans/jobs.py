@@ -29,6 +29,7 @@ from ..functions.enums import value_type
 from ..operators.dedup import first_per_key as first_row_per_key
 from ..operators.filters import optional_filter as filter_optional
 from ..operators.filters import scope_filter as filter_scope
+from ..operators.regions import care_regions as regions_of_flows
 from ..operators.revoked import recover_revoked as recover
 from ..operators.revoked import revoked_code_catalog as revoked_catalog
 from ..operators.revoked import unresolved_procedures as unresolved
@@ -40,7 +41,7 @@ from ..sources.tables import FAMILY_TABLES, read_current_table, read_table, stre
 from ..specs import ADMISSION_HEADERS, REPORT_COLUMNS, REQUIRED_COLUMNS, STATES
 from ..streaming.enrich import stream_enrich
 from ..streaming.landing import stream_land
-from . import dimensions, enrich, incremental, panels, quality, reports
+from . import billing, dimensions, enrich, incremental, panels, quality, reports
 from .labels import LabelTables
 
 log = logging.getLogger(__name__)
@@ -581,6 +582,30 @@ def production_totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
     return panels.production_totals_by_level(claims(spark, folder, "PA"), read_table(spark, folder, "municipalities"))
 
 
+def forecast_late_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """The final outpatient value to expect of each service month of the window."""
+    return billing.forecast_late_billing(claims(spark, folder, "PA"), RUN_START, RUN_END)
+
+
+def audit_outpatient_tariffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per establishment and processing month, outpatient lines paid above or below the
+    official tariff."""
+    tariffs = billing.outpatient_tariffs(read_current_table(spark, folder, "code_table_lines"))
+    return billing.audit_outpatient_tariffs(claims(spark, folder, "PA"), tariffs)
+
+
+def care_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities grouped by where their residents are admitted to hospital."""
+    known = dimensions.dim_municipality(read_current_table(spark, folder, "municipalities")).select("id_municipio")
+    flows = claims(spark, folder, "RD").groupBy(
+        municipality_code("MUNIC_RES").alias("residence"), municipality_code("MUNIC_MOV").alias("provider")
+    )
+    flows = flows.agg(F.count("*").alias("admissions"))
+    for side in ("residence", "provider"):
+        flows = flows.join(known.withColumnRenamed("id_municipio", side), side, "left_semi")
+    return regions_of_flows(flows)
+
+
 def reconcile_admission_services(spark: SparkSession, folder: str) -> DataFrame:
     """Per admission number, what was billed for the admission against the
     professional services billed under it."""
