@@ -2,8 +2,10 @@
 
 First each block is judged alone: by its place in the page's structure, by the
 share of its text in links, by its length and by its share of stop words, as far as
-those of the page's language are known. Short blocks stay open. Then an open block takes the label of its nearest decided
-neighbours, where the borders of an article or of a menu count as decided.
+those of the page's language are known. Short blocks stay open. Then an open block takes
+the label of its nearest decided neighbours, where the borders of an article or of a menu
+count as decided. Lists of links and a site's notices go within an article too, with
+their heading.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,9 +67,24 @@ USUAL_STOP_WORDS = 0.2
 # Chinese, Japanese and Korean letters, and how many others say as much as one of them.
 WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 WIDE_LETTERS = 3
+# What a site tells its visitors, which is never part of an article. Terms and licences may
+# be, as they can belong to the text.
+SITE_NOTICE = re.compile(r"[^.!?]{0,60}(?:uses? cookies|enable javascript)[^.!?]*", re.I)
+SENTENCE_END = re.compile(r"[.!?:;…。！？؟।][\"'”’»)\]]*$")
 GOOD, OPEN, BAD = "good", "open", "bad"
 
 
+class Block(NamedTuple):
+    text: str
+    linked: int
+    """Characters in links."""
+    links: int
+    """Links that begin in the block."""
+    region: str
+    """``article``, ``beside`` or an empty string."""
+    heading: bool
+
+
 def is_beside(attributes: str, in_article: bool) -> bool:
     """Whether a block with these attributes is hidden or stands beside the article.
     A header in an article holds its title."""
@@ -81,25 +99,27 @@ def is_beside(attributes: str, in_article: bool) -> bool:
     return False
 
 
-def blocks_of(page: str) -> list[tuple[str, int, str, bool]]:
-    """Blocks in page order: text, characters in links, their region (``article``,
-    ``beside`` or an empty string) and whether they are headings."""
-    out: list[tuple[str, int, str, bool]] = []
+def blocks_of(page: str) -> list[Block]:
+    """The page's blocks with text, in page order."""
+    out: list[Block] = []
     stack: list[tuple[str, str]] = []
     opened: Counter[str] = Counter()
     text: list[str] = []
     linked: list[str] = []
-    links = 0
+    links = begun = 0
     region = ""
     heading = False
 
     def end_block() -> None:
+        nonlocal begun
         if text:
             clean = " ".join(html.unescape("".join(text)).split())
             if clean:
-                out.append((clean, len(" ".join(html.unescape("".join(linked)).split())), region, heading))
+                inside = len(" ".join(html.unescape("".join(linked)).split()))
+                out.append(Block(clean, inside, begun, region, heading))
             text.clear()
             linked.clear()
+        begun = 0
 
     at = 0
     while at < len(page):
@@ -139,6 +159,7 @@ def blocks_of(page: str) -> list[tuple[str, int, str, bool]]:
         stack.append((name, region))
         opened[name] += 1
         links += name == "a"
+        begun += name == "a"
         if name in ARTICLE:
             # In a comment or a list of teasers, or the page's own article in a marked frame.
             region = "framed" if region in ("beside", "framed") else "article"
@@ -149,8 +170,8 @@ def blocks_of(page: str) -> list[tuple[str, int, str, bool]]:
             ):
                 region = "beside"
     end_block()
-    framed = "beside" if any(block[2] == "article" for block in out) else "article"
-    return [(*block[:2], framed if block[2] == "framed" else block[2], block[3]) for block in out]
+    framed = "beside" if any(block.region == "article" for block in out) else "article"
+    return [block._replace(region=framed) if block.region == "framed" else block for block in out]
 
 
 def size_of(text: str) -> int:
@@ -163,43 +184,72 @@ def stop_word_share(text: str) -> float:
     return sum(w in STOP_WORDS for w in words) / len(words)
 
 
-def judge(size: int, density: float, links: float, region: str, known: float) -> str:
+def is_notice(text: str) -> bool:
+    """Whether most of the text is a site's notice to its visitors."""
+    return 2 * len(SITE_NOTICE.sub("", text)) < len(text)
+
+
+def listed_links(blocks: list[Block]) -> list[bool]:
+    """For each block whether it is mostly links and there are several, in itself or in the
+    blocks beside it. A single link may be a sentence of the article."""
+    mostly = [not b.heading and b.linked > MAX_LINKS * len(b.text) for b in blocks]
+    beside = zip([False, *mostly], [*mostly[1:], False])
+    return [m and (b.links > 1 or before or after) for m, b, (before, after) in zip(mostly, blocks, beside)]
+
+
+def judge(block: Block, size: int, density: float, listed: bool, known: float) -> str:
     """First pass: a block's label by what it is, or OPEN if that can't tell.
 
     ``known`` is how far the page's language is one whose stop words are known, from 0
     to 1. As far as it is not, length and links decide."""
-    if region == "beside" or (links > MAX_LINKS and region != "article"):
+    in_article = block.region == "article"
+    if block.region == "beside" or (listed if in_article else block.linked > MAX_LINKS * len(block.text)):
+        return BAD
+    if in_article and not block.heading and is_notice(block.text):
         return BAD
     if size < MEDIUM:
         return OPEN
     if density >= MANY_STOP_WORDS * known or (density >= SOME_STOP_WORDS * known and size >= LONG):
         return GOOD
-    return OPEN if region == "article" or density >= SOME_STOP_WORDS * known else BAD
+    return OPEN if in_article or density >= SOME_STOP_WORDS * known else BAD
 
 
 def main_text(page: str) -> str:
     """The page's article, one block per line; empty if it has none."""
     blocks = blocks_of(page)
-    measures = [(size_of(text), stop_word_share(text), links / len(text), region) for text, links, region, _ in blocks]
+    measures = [(size_of(b.text), stop_word_share(b.text)) for b in blocks]
     prose = [
         (size, density)
-        for size, density, links, region in measures
-        if size >= MEDIUM and links <= MAX_LINKS and region != "beside"
+        for b, (size, density) in zip(blocks, measures)
+        if size >= MEDIUM and b.linked <= MAX_LINKS * len(b.text) and b.region != "beside"
     ]
     usual = sum(size * density for size, density in prose) / max(1, sum(size for size, _ in prose))
     known = min(1.0, usual / USUAL_STOP_WORDS)
-    judged = [(judge(*measure, known), measure[3]) for measure in measures]
+    judged = [
+        (judge(b, *measure, listed, known), b.region)
+        for b, measure, listed in zip(blocks, measures, listed_links(blocks))
+    ]
     before = nearest(judged)
     after = nearest(judged[::-1])[::-1]
-    kept = []
-    for (text, _, region, heading), (label, _), a, b in zip(blocks, judged, before, after):
-        if label == OPEN:
-            good = GOOD in (a, b) if region == "article" else b == GOOD and (heading or a == GOOD)
-        else:
+    kept: list[str] = []
+    # Going backwards, what follows a heading up to the next one is known when it comes.
+    dropped = left = False
+    for block, (label, region), a, b in reversed(list(zip(blocks, judged, before, after))):
+        if label != OPEN:
             good = label == GOOD
+        elif region == "article":
+            # Between two lists of links a sentence is still the article's.
+            good = GOOD in (a, b) or block.heading or bool(SENTENCE_END.search(block.text))
+        else:
+            good = b == GOOD and (block.heading or a == GOOD)
+        if block.heading:
+            good = good and not (region == "article" and dropped and not left)
+            dropped = left = False
+        elif region == "article":
+            dropped, left = dropped or not good, left or good
         if good:
-            kept.append(text)
-    return "\n".join(kept)
+            kept.append(block.text)
+    return "\n".join(reversed(kept))
 
 
 def nearest(judged: list[tuple[str, str]]) -> list[str]:

@@ -224,6 +224,25 @@ def test_main_text():
     assert [main_text(p) for p in ("", "<", "<p", "<!-- x")] == [""] * 4
 
 
+def test_link_lists_and_notices_go_within_an_article():
+    more = "<h2>More stories</h2><ul><li><a href='/1'>More story one</a></li><li><a href='/2'>More story two</a></li></ul>"
+    page = (
+        "<article><h1>Title</h1><p><a href='/c'>The whole report is here.</a></p><p>Short.</p><div><a href='/a'>Home</a> <a href='/b'>News</a></div>"
+        "<p>He read the <a href='/d'>privacy policy</a> and the news"
+        " to the end, then he left the house.</p><div>This site uses cookies to improve your visit.</div><p>End.</p>"
+        f"{more}<h2>Sources</h2><p>One book.</p>{more}</article>"
+    )
+    assert main_text(page).split("\n") == [
+        "Title",
+        "The whole report is here.",
+        "Short.",
+        "He read the privacy policy and the news to the end, then he left the house.",
+        "End.",
+        "Sources",
+        "One book.",
+    ]
+
+
 @pytest.mark.parametrize(
     "frame",
     [
