@@ -69,7 +69,7 @@ WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U000200
 WIDE_LETTERS = 3
 # What a site tells its visitors, which is never part of an article. Terms and licences may
 # be, as they can belong to the text.
-SITE_NOTICE = re.compile(r"[^.!?]{0,60}(?:uses? cookies|enable javascript)[^.!?]*", re.I)
+SITE_NOTICES = ("use cookies", "uses cookies", "enable javascript")
 SENTENCE_END = re.compile(r"[.!?:;…。！？؟।][\"'”’»)\]]*$")
 GOOD, OPEN, BAD = "good", "open", "bad"
 
@@ -186,7 +186,11 @@ def stop_word_share(text: str) -> float:
 
 def is_notice(text: str) -> bool:
     """Whether most of the text is a site's notice to its visitors."""
-    return 2 * len(SITE_NOTICE.sub("", text)) < len(text)
+    text = text.lower()
+    if not any(notice in text for notice in SITE_NOTICES):
+        return False
+    sentences = re.split("[.!?]", text)
+    return 2 * sum(len(s) for s in sentences if any(notice in s for notice in SITE_NOTICES)) > len(text)
 
 
 def listed_links(blocks: list[Block]) -> list[bool]:
