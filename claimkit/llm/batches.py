@@ -27,12 +27,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``limit`` bytes of text.
+    """Cut record batches so that each slice holds about ``limit`` bytes of text, where
+    ``column`` holds the texts or, as numbers, their sizes.
 
     A row is never cut: a longer text makes a slice of its own.
     """
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+        texts = batch.column(column)
+        sizes = texts if pa.types.is_integer(texts.type) else pa.compute.binary_length(texts)
+        sizes = pa.compute.fill_null(sizes, 0).to_pylist()
         start = size = 0
         for row, n in enumerate(sizes):
             if size and size + n > limit:

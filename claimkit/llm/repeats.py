@@ -40,6 +40,7 @@ PLACE = np.uint64(24)
 PLACES = np.uint64((1 << 24) - 1)
 FACTOR = 0x5851F42D4C957F2D
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64), 5)
+PACKING = "zstd"
 RUN = "key long, s int, n int, p int, head long, body long"
 
 
@@ -154,10 +155,10 @@ def all_runs(rows: DataFrame, length: int) -> DataFrame:
     """The runs of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=PIECE):
+        for batch in text_slices(batches, "size", PIECE):
             pieces, keys, shift = [], [], []
             size = 0
-            for key, text in zip(batch.column("key").to_pylist(), text_bytes(batch)):
+            for key, text in zip(batch.column("key").to_pylist(), unpacked(batch)):
                 for at in range(0, max(1, len(text) - length + 1), PIECE):
                     pieces.append(text[at : at + PIECE + length - 1])
                     keys.append(key)
@@ -169,7 +170,7 @@ def all_runs(rows: DataFrame, length: int) -> DataFrame:
             if pieces:
                 yield _run_batch(np.array(keys), np.array(shift), anchored_runs(pieces, length))
 
-    return rows.select("key", "text").mapInArrow(run, RUN)
+    return rows.select("key", "size", "packed").mapInArrow(run, RUN)
 
 
 def finer_runs(rows: DataFrame, open_runs: DataFrame, step: int, length: int) -> DataFrame:
@@ -178,9 +179,9 @@ def finer_runs(rows: DataFrame, open_runs: DataFrame, step: int, length: int) ->
     joined = join_texts(rows, by_text).where("runs is not null")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=PIECE // 2):
+        for batch in text_slices(batches, "size", PIECE // 2):
             pieces, table, size = [], [], 0
-            for key, text, runs in zip(batch.column("key").to_pylist(), text_bytes(batch), batch.column("runs")):
+            for key, text, runs in zip(batch.column("key").to_pylist(), unpacked(batch), batch.column("runs")):
                 for r in runs.as_py():
                     s, n, p = r["s"], r["n"], r["p"]
                     pieces.append(text[s : s + n - 1 + length])
@@ -196,14 +197,38 @@ def finer_runs(rows: DataFrame, open_runs: DataFrame, step: int, length: int) ->
         keys, shift, n, anchor = np.array(table, np.int64).T
         return _run_batch(keys, shift, split_runs(pieces, n, anchor, step, length))
 
-    return joined.select("key", "text", "runs").mapInArrow(run, RUN)
+    return joined.select("key", "size", "packed", "runs").mapInArrow(run, RUN)
+
+
+def packed(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``size`` in bytes and its ``packed`` form. Texts packed one
+    by one take two thirds of the disk that Spark's own compression needs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts = text_bytes(batch)
+            columns = [
+                batch.column("id"),
+                batch.column("key"),
+                pa.array([len(text) for text in texts], pa.int32()),
+                pa.array([pa.compress(text, PACKING, asbytes=True) for text in texts], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "size", "packed"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.select("id", "key", "text").mapInArrow(run, f"id {kind}, key long, size int, packed binary")
+
+
+def unpacked(batch: pa.RecordBatch) -> list[bytes]:
+    sizes, texts = batch.column("size").to_pylist(), batch.column("packed").to_pylist()
+    return [pa.decompress(text, size, PACKING, asbytes=True) if size else b"" for size, text in zip(sizes, texts)]
 
 
 def by_key(rows: DataFrame) -> DataFrame:
-    """Deal the texts out by key and keep them so: they move once, and what is joined to
-    them later comes to where they are."""
+    """Deal the packed texts out by key and keep them so: they move once, and what is
+    joined to them later comes to where they are."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, "key").persist(StorageLevel.DISK_ONLY)
+    return packed(rows).repartition(parts, "key").persist(StorageLevel.DISK_ONLY)
 
 
 def join_texts(rows: DataFrame, by_text: DataFrame) -> DataFrame:
@@ -325,9 +350,9 @@ def remove_repeats(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, "size"):
             removed, spans, kept = [], [], []
-            for text, cuts in zip(text_bytes(batch), batch.column("cuts").to_pylist()):
+            for text, cuts in zip(unpacked(batch), batch.column("cuts").to_pylist()):
                 parts, end, count = [], 0, 0
                 for cut in cuts or ():
                     if cut["s"] > end or not count:
@@ -352,7 +377,7 @@ def remove_repeats(
     kind = rows.schema["id"].dataType.simpleString()
     return (
         join_texts(rows, ranges)
-        .select("id", "text", "cuts")
+        .select("id", "size", "packed", "cuts")
         .mapInArrow(run, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
         .withColumnRenamed("id", id_column)
     )
