@@ -10,6 +10,8 @@ quarantine table by a second query over the same source.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,10 @@ from pyspark.sql.types import StructType
 
 from ..sources.landing import require_columns, tag_files
 
+# Rows that one task sorts by partition before it writes them, as bytes of the
+# compressed shuffle. In memory they take about twenty times as much.
+SORTED_BYTES = "16m"
+
 
 @dataclass
 class LandingStreams:
@@ -34,6 +40,24 @@ class LandingStreams:
         self.quarantined.stop()
 
 
+@contextmanager
+def sorted_in_parts(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside deal rebalanced rows out in parts of ``SORTED_BYTES``. A
+    query keeps the settings of its start, so the session gets its own back at once."""
+    wanted = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SORTED_BYTES,
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def stream_land(
     spark: SparkSession,
     source: str,
@@ -66,6 +90,10 @@ def stream_land(
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start(path)
 
-    landed = start(tagged.filter(F.col("ym").isNotNull()), target, "landed", ["uf", "ym"])
+    # The file sink sorts each task's rows by partition. Without the shuffle, a task
+    # would hold all rows of its part of a file, which grows with the files.
+    named = tagged.filter(F.col("ym").isNotNull()).hint("rebalance", "uf", "ym")
+    with sorted_in_parts(spark):
+        landed = start(named, target, "landed", ["uf", "ym"])
     quarantined = start(tagged.filter(F.col("ym").isNull()).drop("uf", "ym"), quarantine, "quarantine", [])
     return LandingStreams(landed=landed, quarantined=quarantined)

@@ -45,6 +45,21 @@ def test_landing_fails_on_a_missing_column(spark):
         land_claims(raw, "RD", f"{_scratch()}/landed")
 
 
+def test_stream_landing_brings_a_partition_together(spark):
+    """Rows of one state and month that arrive in several files are written as one."""
+    base = _scratch()
+    raw = _rd(spark, ["RDCE2101.dbc"] * 40)
+    raw.repartition(4).write.parquet(f"{base}/source")
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    stream_land(
+        spark, f"{base}/source", raw.schema, "RD", f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
+    ).await_termination()
+    landed = spark.read.parquet(f"{base}/table")
+    assert landed.count() == 40
+    assert len(landed.inputFiles()) == 1
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == advisory
+
+
 def test_stream_landing_restarts_without_loss_or_doubles(spark):
     base = _scratch()
     source = f"{base}/in"
