@@ -75,3 +75,10 @@ def test_establishment_filter_is_pushed_into_the_scan(spark, folder):
     assert "CNES" in pushed
     read_schema = scans[0].metadata().get("ReadSchema").get()
     assert "VAL_TOT" in read_schema and "SEXO" not in read_schema
+
+
+def test_levels_are_summed_up_where_the_establishment_is(spark, small_dir):
+    """The 16 rows made of each sum are not shuffled before they are summed up again."""
+    plan = jobs.production_totals_by_level(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(place_level" in line]
+    assert exchanges and not [line for line in exchanges if "PA_CODUNI" in line]
