@@ -77,6 +77,17 @@ def test_establishment_filter_is_pushed_into_the_scan(spark, folder):
     assert "VAL_TOT" in read_schema and "SEXO" not in read_schema
 
 
+@pytest.mark.parametrize("job", [jobs.enrich_outpatient, jobs.enrich_services])
+def test_labelling_code_is_small_enough_to_be_compiled(spark, small_dir, job):
+    """The JVM interprets methods of over 8,000 bytes, which is several times slower."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = job(spark, small_dir)._jdf.queryExecution().debug().codegenToSeq()
+        assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_levels_are_summed_up_where_the_establishment_is(spark, small_dir):
     """The 16 rows made of each sum are not shuffled before they are summed up again."""
     plan = jobs.production_totals_by_level(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
